@@ -168,3 +168,44 @@ def model_inputs(training: DataFrame) -> DataFrame:
         F.array(*[F.col(c).cast("double") for c in FEATURES]).alias("features"),
         F.col("FutureCLV_Log").alias("label"),
     )
+
+
+def customer_country(clean: DataFrame, anchors: Anchors) -> DataFrame:
+    """Each past customer's most frequent country, trimmed and lower-cased; ties to the first name.
+
+    Counting by (customer, country) is combined map-side, so a customer with
+    many lines adds one row per country and task to the shuffle.
+    """
+    country = F.lower(F.trim(F.col("Country")))
+    counts = (
+        clean.filter(F.col("InvoiceDate").isNotNull() & past_condition(anchors))
+        .select("CustomerID", country.alias("country"))
+        .filter(F.col("country").isNotNull())
+        .groupBy("CustomerID", "country")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return counts.groupBy("CustomerID").agg(
+        F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("country"))).getField("country").alias("country")
+    )
+
+
+def retention_by_country(training: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per country (null included): customers, retained, retention_pct, spend and future spend."""
+    return (
+        training.join(countries, "CustomerID", "left")
+        .groupBy("country")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.count_if(F.col("FutureCLV") > 0).alias("retained"),
+            F.sum("MonetaryValue").alias("monetary_value"),
+            F.sum("FutureCLV").alias("future_clv"),
+        )
+        .select(
+            "country",
+            "customers",
+            "retained",
+            (F.lit(100.0) * F.col("retained") / F.col("customers")).alias("retention_pct"),
+            "monetary_value",
+            "future_clv",
+        )
+    )

@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendcast.operators import cleaning, features, periods
+from spendcast.operators import backtest, cleaning, features, periods, sketches
 from spendcast.sources import tables
 
 HORIZON_MONTHS = 3
@@ -114,3 +114,31 @@ def features_at_fixed_cutoff(spark: SparkSession, tables_dir: str, cutoff: dt.da
     """Training table at a cutoff the user gives instead of one derived from the data."""
     clean = _clean(spark, tables_dir)
     return features.training_table(clean, periods.fixed_anchors(cutoff))
+
+
+def retention_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retention and spend of past customers by their most frequent country."""
+    clean, anchors = clean_and_anchor(spark, tables_dir)
+    training = features.training_table(clean, anchors)
+    return features.retention_by_country(training, features.customer_country(clean, anchors))
+
+
+def monthly_cutoff_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training tables at cutoffs 3 to 12 months before the latest date, each with a 3-month window."""
+    return backtest.backtest_tables(_clean(spark, tables_dir), first_k=3, last_k=12, horizon=3)
+
+
+def horizon_sweep_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retention rate for future windows of one, three and six months."""
+    return backtest.horizon_retention(_clean(spark, tables_dir), [1, 3, 6])
+
+
+def approx_customer_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct customers among clean lines (HyperLogLog++)."""
+    return sketches.approx_customer_count(_clean(spark, tables_dir))
+
+
+def approx_customer_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct past invoices per customer (HyperLogLog++)."""
+    clean, anchors = clean_and_anchor(spark, tables_dir)
+    return sketches.approx_customer_frequency(clean, anchors)
