@@ -35,10 +35,6 @@ def assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="error")
 
 
-def _features_as_double(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c).cast("double").alias(c) if c in FEATURES else F.col(c) for c in df.columns])
-
-
 def _stable(train: DataFrame, partitions: int, key: str = "CustomerID") -> DataFrame:
     """Fixed partitioning and order, so that seeded sampling repeats exactly."""
     return train.repartition(partitions, key).sortWithinPartitions(key)
@@ -62,7 +58,7 @@ def fit_linear(train: DataFrame, label: str = LABEL) -> PipelineModel:
         fitIntercept=True,
         standardization=False,
     )
-    return Pipeline(stages=[assembler(), lr]).fit(_features_as_double(train))
+    return Pipeline(stages=[assembler(), lr]).fit(train)
 
 
 def fit_forest(
@@ -70,7 +66,7 @@ def fit_forest(
     label: str = LABEL,
     num_trees: int = 100,
     seed: int = 42,
-    max_depth: int = 10,
+    max_depth: int = 5,
     max_bins: int = 64,
     partitions: int = 8,
 ) -> PipelineModel:
@@ -89,13 +85,13 @@ def fit_forest(
         maxBins=max_bins,
         impurity="variance",
     )
-    stable = _stable(_features_as_double(train), partitions)
+    stable = _stable(train, partitions)
     return Pipeline(stages=[assembler(), rf]).fit(stable)
 
 
 def predict(model: PipelineModel, customers: DataFrame, output: str = "prediction") -> DataFrame:
     """Append the prediction in currency, ``exp(log prediction) - 1``, unclipped."""
-    scored = model.transform(_features_as_double(customers))
+    scored = model.transform(customers)
     return scored.withColumn(output, F.expm1("log_prediction")).drop("features", "log_prediction")
 
 

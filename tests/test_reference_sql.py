@@ -8,7 +8,8 @@ import pytest
 from conftest import assert_same_rows, data_dir, duck_for
 from spendcast.plans import customer_tables as ct
 from spendcast.plans import customer_tables_sql as cq
-from spendcast.plans import modeling, segments
+from spendcast.plans import ingest, modeling, segments
+from spendcast.plans import ingest_sql as iq
 from spendcast.plans import segments_sql as sq
 
 CASES = [
@@ -41,6 +42,9 @@ CASES = [
     ("report_export", segments.report_export, sq.SEGMENT_SUMMARY_SQL),
     ("prediction_metrics", modeling.prediction_metrics, sq.PREDICTION_METRICS_SQL),
     ("prediction_metrics_log_scale", modeling.prediction_metrics_log_scale, sq.PREDICTION_METRICS_LOG_SCALE_SQL),
+    ("parse_invoice_dates", ingest.parse_invoice_dates, iq.PARSE_INVOICE_DATES_SQL),
+    ("workbook_ingest", ingest.workbook_ingest, iq.WORKBOOK_INGEST_SQL),
+    ("workbook_quarantine", ingest.workbook_quarantine, iq.WORKBOOK_QUARANTINE_SQL),
 ]
 
 ORDERED = {"segment_distribution", "segment_summary", "segment_outcomes", "report_export", "feature_preview"}
