@@ -120,6 +120,32 @@ def training_table(clean: DataFrame, anchors: Anchors, aov: str = "line") -> Dat
     )
 
 
+def training_table_from_invoices(parts: DataFrame, anchors: Anchors, aov: str = "line") -> DataFrame:
+    """Training table from invoice-level sums (CustomerID, InvoiceNo, InvoiceDate, lines, revenue).
+
+    Gives the same rows as ``training_table`` on the lines the sums came from;
+    used where invoice sums are kept instead of lines.
+    """
+    date = F.col("InvoiceDate")
+    past = past_condition(anchors)
+    future = future_condition(anchors)
+    activity = parts.filter(date.isNotNull()).groupBy("CustomerID").agg(
+        F.min(F.when(past, date)).alias("first_past"),
+        F.max(F.when(past, date)).alias("last_past"),
+        F.count_distinct(F.when(past, F.col("InvoiceNo"))).alias("Frequency"),
+        F.sum(F.when(past, F.col("revenue"))).alias("past_revenue"),
+        F.coalesce(F.sum(F.when(past, F.col("lines"))), F.lit(0)).alias("past_lines"),
+        F.sum(F.when(future, F.col("revenue"))).alias("future_revenue"),
+    )
+    future_clv = F.coalesce(F.col("future_revenue").cast("double"), F.lit(0.0))
+    return (
+        features_from_activity(activity, snapshot_frame(parts, anchors), aov)
+        .withColumn("FutureCLV", future_clv)
+        .withColumn("FutureCLV_Log", F.log1p(F.col("FutureCLV")))
+        .select(*TRAINING_COLUMNS)
+    )
+
+
 def future_value(clean: DataFrame, anchors: Anchors, price_scale: int = 4) -> DataFrame:
     """FutureCLV per customer with at least one future line."""
     return (
