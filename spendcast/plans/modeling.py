@@ -31,17 +31,19 @@ def split_customers(training: DataFrame) -> DataFrame:
     return split.holdout_split(training, TEST_FRACTION, SEED)
 
 
-def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each training customer marked train or test; exactly ceil(0.2 n) test, seed 42."""
-    return split_customers(training_table(spark, tables_dir)).select("CustomerID", "split")
-
-
 def _prepared(spark: SparkSession, tables_dir: str, job: str) -> tuple[DataFrame, str]:
+    """The split training table, built once and read back from storage for the passes that follow."""
     work = run_dir(spark, job)
     training = materialized_training_table(spark, tables_dir, work)
     return split_customers(training), work
 
 
+def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each training customer marked train or test; exactly ceil(0.2 n) test, seed 42."""
+    data, _ = _prepared(spark, tables_dir, "holdout_split")
+    return data.select("CustomerID", "split")
+
+
 def linear_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares fit on train customers; every customer's spend predicted in currency."""
     data, _ = _prepared(spark, tables_dir, "linear_predictions")
@@ -74,13 +76,17 @@ def forest_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.predict(model, data).select("CustomerID", "split", "FutureCLV", "prediction")
 
 
-def fit_forest_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Fit the forest on train customers and save it; returns where it was saved."""
-    data, work = _prepared(spark, tables_dir, "fit_forest_model")
+def _fit_and_save(spark: SparkSession, tables_dir: str, job: str) -> tuple[str, int, DataFrame]:
+    data, work = _prepared(spark, tables_dir, job)
     model = models.fit_forest(data.filter(F.col("split") == "train"))
-    path = model_dir or f"{work}/forest_model"
+    path = f"{work}/forest_model"
     models.save_model(model, path)
-    trees = len(model.stages[-1].trees)
+    return path, len(model.stages[-1].trees), data
+
+
+def fit_forest_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the forest on train customers and save it; returns where it was saved."""
+    path, trees, _ = _fit_and_save(spark, tables_dir, "fit_forest_model")
     return spark.createDataFrame([(path, trees)], "model_path string, trees int")
 
 
@@ -93,9 +99,8 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the fitted forest, reload it, and score every training customer with it."""
-    saved = fit_forest_model(spark, tables_dir).first()
-    model = models.load_model(saved["model_path"])
-    customers = training_table(spark, tables_dir)
+    path, _, customers = _fit_and_save(spark, tables_dir, "score_saved_model")
+    model = models.load_model(path)
     return models.predict(model, customers, output="PredictedCLV").select("CustomerID", "PredictedCLV")
 
 
