@@ -73,11 +73,21 @@ def line_revenue() -> Column:
     return (F.col("Quantity") * F.col("UnitPrice")).cast("double")
 
 
-def exact_revenue(price_scale: int = 4) -> Column:
-    """Line revenue as an exact decimal, for sums that must not depend on row order.
+# Prices are held to this many decimal places in money sums (prices here carry three).
+PRICE_SCALE = 4
 
-    Float sums change with partitioning; decimal sums do not. The unit price is
-    rounded to ``price_scale`` places first (prices here carry three).
+
+def exact_revenue() -> Column:
+    """Line revenue as an exact whole number of 1/10**PRICE_SCALE currency units.
+
+    Float sums change with partitioning and decimal sums of this width run as
+    object arithmetic; sums of longs are exact, fast and raise on overflow
+    under ANSI mode. The unit price is rounded to PRICE_SCALE places first.
     """
-    price = F.col("UnitPrice").cast(f"decimal(18,{price_scale})")
-    return F.col("Quantity").cast("decimal(18,0)") * price
+    units = F.round(F.col("UnitPrice") * F.lit(10**PRICE_SCALE)).cast("long")
+    return F.col("Quantity") * units
+
+
+def money(units: Column) -> Column:
+    """A sum of ``exact_revenue`` units as a currency double (correctly rounded)."""
+    return units.cast("double") / F.lit(float(10**PRICE_SCALE))

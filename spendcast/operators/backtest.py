@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.functions.rules import exact_revenue
+from spendcast.functions.rules import exact_revenue, money
 from spendcast.functions.timecalc import months_before, ntz_literal, plus_one_day, whole_days
 
 
@@ -48,7 +48,6 @@ def backtest_tables(
     first_k: int = 3,
     last_k: int = 12,
     horizon: int = 3,
-    price_scale: int = 4,
 ) -> DataFrame:
     """One row per (cutoff, customer with a past line) for cutoffs first_k..last_k months back."""
     latest, cutoffs = monthly_cutoffs(clean, last_k)
@@ -59,7 +58,7 @@ def backtest_tables(
     date = F.col("InvoiceDate")
     lines = clean.filter(date.isNotNull()).select(
         "CustomerID", "InvoiceNo", date.alias("d"), interval_index(date, cutoffs).alias("j"),
-        exact_revenue(price_scale).alias("rev"),
+        exact_revenue().alias("rev"),
     )
     invoices = lines.groupBy("CustomerID", "InvoiceNo", "j").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -103,7 +102,7 @@ def backtest_tables(
         .filter(F.col("past_lines") > 0)
     )
     snapshots = per_cutoff.groupBy("k").agg(plus_one_day(F.max("last_past")).alias("snapshot"))
-    monetary = F.col("past_rev").cast("double")
+    monetary = money(F.col("past_rev"))
     return (
         per_cutoff.join(F.broadcast(snapshots), "k")
         .join(F.broadcast(cut_table), "k")
@@ -115,7 +114,7 @@ def backtest_tables(
             F.col("Frequency").cast("long").alias("Frequency"),
             monetary.alias("MonetaryValue"),
             (monetary / F.col("past_lines")).alias("AOV"),
-            F.coalesce(F.col("future_rev").cast("double"), F.lit(0.0)).alias("FutureCLV"),
+            F.coalesce(money(F.col("future_rev")), F.lit(0.0)).alias("FutureCLV"),
         )
     )
 

@@ -7,8 +7,8 @@ one distinct count pre-aggregates at (customer, invoice) level before the
 per-customer shuffle, so a customer holding a large share of all lines is
 spread over many tasks instead of landing in one.
 
-Money is summed as an exact decimal and turned into a double at the end, so
-results do not depend on partitioning or row order.
+Money is summed exactly, as whole numbers of small currency units, and turned
+into a double at the end, so results do not depend on partitioning or row order.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.functions.rules import exact_revenue
+from spendcast.functions.rules import exact_revenue, money
 from spendcast.functions.timecalc import plus_one_day, whole_days
 from spendcast.operators.periods import Anchors, future_condition, past_condition
 
@@ -24,21 +24,16 @@ FEATURE_COLUMNS = ["CustomerID", "Recency", "TenureDays", "Frequency", "Monetary
 TRAINING_COLUMNS = FEATURE_COLUMNS + ["FutureCLV", "FutureCLV_Log"]
 
 
-def customer_activity(
-    clean: DataFrame,
-    anchors: Anchors,
-    include_future: bool = True,
-    price_scale: int = 4,
-) -> DataFrame:
+def customer_activity(clean: DataFrame, anchors: Anchors, include_future: bool = True) -> DataFrame:
     """Per customer with a dated clean line: past and future aggregates.
 
     Columns: CustomerID, first_past, last_past, Frequency, past_revenue
-    (decimal), past_lines, future_revenue (decimal), future_lines.
+    (exact units), past_lines, future_revenue (exact units), future_lines.
     """
     date = F.col("InvoiceDate")
     past = past_condition(anchors)
     future = future_condition(anchors)
-    rev = exact_revenue(price_scale)
+    rev = exact_revenue()
     lines = clean.filter(date.isNotNull())
     if not include_future:
         lines = lines.filter(past)
@@ -77,7 +72,7 @@ def features_from_activity(activity: DataFrame, snapshot: DataFrame, aov: str =
     ``aov="line"`` is spend per line (what the original scoring used);
     ``aov="order"`` is spend per distinct invoice, null without one.
     """
-    monetary = F.col("past_revenue").cast("double")
+    monetary = money(F.col("past_revenue"))
     if aov == "line":
         aov_col = monetary / F.col("past_lines")
     elif aov == "order":
@@ -111,7 +106,7 @@ def training_table(clean: DataFrame, anchors: Anchors, aov: str = "line") -> Dat
     Customers seen only in the future window are left out.
     """
     activity = customer_activity(clean, anchors, include_future=True)
-    future = F.coalesce(F.col("future_revenue").cast("double"), F.lit(0.0))
+    future = F.coalesce(money(F.col("future_revenue")), F.lit(0.0))
     return (
         features_from_activity(activity, snapshot_frame(clean, anchors), aov)
         .withColumn("FutureCLV", future)
@@ -137,7 +132,7 @@ def training_table_from_invoices(parts: DataFrame, anchors: Anchors, aov: str =
         F.coalesce(F.sum(F.when(past, F.col("lines"))), F.lit(0)).alias("past_lines"),
         F.sum(F.when(future, F.col("revenue"))).alias("future_revenue"),
     )
-    future_clv = F.coalesce(F.col("future_revenue").cast("double"), F.lit(0.0))
+    future_clv = F.coalesce(money(F.col("future_revenue")), F.lit(0.0))
     return (
         features_from_activity(activity, snapshot_frame(parts, anchors), aov)
         .withColumn("FutureCLV", future_clv)
@@ -146,12 +141,12 @@ def training_table_from_invoices(parts: DataFrame, anchors: Anchors, aov: str =
     )
 
 
-def future_value(clean: DataFrame, anchors: Anchors, price_scale: int = 4) -> DataFrame:
+def future_value(clean: DataFrame, anchors: Anchors) -> DataFrame:
     """FutureCLV per customer with at least one future line."""
     return (
         clean.filter(future_condition(anchors))
         .groupBy("CustomerID")
-        .agg(F.sum(exact_revenue(price_scale)).cast("double").alias("FutureCLV"))
+        .agg(money(F.sum(exact_revenue())).alias("FutureCLV"))
     )
 
 
@@ -161,7 +156,7 @@ def future_only_customers(clean: DataFrame, anchors: Anchors) -> DataFrame:
     return activity.filter((F.col("past_lines") == 0) & (F.col("future_lines") > 0)).select(
         "CustomerID",
         F.col("future_lines").alias("future_lines"),
-        F.col("future_revenue").cast("double").alias("FutureCLV"),
+        money(F.col("future_revenue")).alias("FutureCLV"),
     )
 
 

@@ -119,7 +119,7 @@ def _with_first_invoice_flags(clean: DataFrame, key: list[str], distinct_col: st
         .dropDuplicates([*key, distinct_col])
         .select(
             *key, F.lit(0).alias("_line"), F.lit(1).alias("_first"),
-            F.lit(None).cast("decimal(38,4)").alias("_rev"), F.lit(None).cast("timestamp_ntz").alias("InvoiceDate"),
+            F.lit(None).cast("long").alias("_rev"), F.lit(None).cast("timestamp_ntz").alias("InvoiceDate"),
         )
     )
     return lines.unionByName(firsts)
@@ -127,12 +127,12 @@ def _with_first_invoice_flags(clean: DataFrame, key: list[str], distinct_col: st
 
 def customer_totals(lines: DataFrame) -> DataFrame:
     """Streaming per-customer totals: lines, distinct invoices, revenue, first and last purchase."""
-    clean = cleaning.clean_transactions(lines).withColumn("_rev", rules.exact_revenue().cast("decimal(38,4)"))
+    clean = cleaning.clean_transactions(lines).withColumn("_rev", rules.exact_revenue())
     both = _with_first_invoice_flags(clean, ["CustomerID"], "InvoiceNo")
     return both.groupBy("CustomerID").agg(
         F.sum("_line").cast("long").alias("lines"),
         F.sum("_first").cast("long").alias("invoices"),
-        F.sum("_rev").cast("double").alias("revenue"),
+        rules.money(F.sum("_rev")).alias("revenue"),
         F.min("InvoiceDate").alias("first_purchase"),
         F.max("InvoiceDate").alias("last_purchase"),
     )
@@ -144,13 +144,13 @@ def daily_revenue(lines: DataFrame) -> DataFrame:
         cleaning.clean_transactions(lines)
         .filter(F.col("InvoiceDate").isNotNull())
         .withColumn("invoice_day", F.to_date("InvoiceDate"))
-        .withColumn("_rev", rules.exact_revenue().cast("decimal(38,4)"))
+        .withColumn("_rev", rules.exact_revenue())
         .withColumn("_customer", F.col("CustomerID"))
     )
     both = _with_first_invoice_flags(clean, ["invoice_day"], "_customer")
     return both.groupBy("invoice_day").agg(
         F.sum("_line").cast("long").alias("lines"),
-        F.sum("_rev").cast("double").alias("revenue"),
+        rules.money(F.sum("_rev")).alias("revenue"),
         F.sum("_first").cast("long").alias("customers"),
     )
 
@@ -183,7 +183,7 @@ def invoice_parts(clean: DataFrame) -> DataFrame:
     return (
         clean.filter(F.col("InvoiceDate").isNotNull())
         .groupBy("CustomerID", "InvoiceNo", "InvoiceDate")
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum(rules.exact_revenue()).cast("decimal(38,4)").alias("revenue"))
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum(rules.exact_revenue()).alias("revenue"))
     )
 
 
