@@ -2,11 +2,13 @@
 
 Rebuilding the table once per cutoff would read every line once per cutoff.
 Instead each line is placed in the interval between consecutive monthly
-cutoffs it falls in; one aggregation by (customer, interval) and one by
-(customer, invoice) give everything, and each cutoff's features are sums,
-minima and maxima over whole intervals. An invoice counts toward a cutoff's
-Frequency if its earliest line lies before that cutoff, which is the same as
-counting distinct invoice numbers among that cutoff's past lines.
+cutoffs it falls in. Lines are summed per (customer, invoice, interval); a
+window over each invoice marks the interval it first appears in; a second
+aggregation per (customer, interval) gives a small table, materialized once,
+from which each cutoff's features are sums, minima and maxima over whole
+intervals. An invoice counts toward a cutoff's Frequency if its earliest line
+lies before that cutoff, which is the same as counting distinct invoice
+numbers among that cutoff's past lines.
 
 With cutoffs c_k = latest - k months (c_0 = latest), a date d has interval
 j = the largest k in 1..K with d < c_k, or 0 if none. Then d is before c_k
@@ -18,11 +20,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendcast.functions.rules import exact_revenue, money
-from spendcast.functions.timecalc import months_before, ntz_literal, plus_one_day, whole_days
+from spendcast.functions.timecalc import months_before, ntz_literal, whole_days
+from spendcast.session import materialize
 
 
 def monthly_cutoffs(clean: DataFrame, max_months: int) -> tuple[dt.datetime | None, list[dt.datetime | None]]:
@@ -66,24 +69,32 @@ def backtest_tables(
         F.min("d").alias("min_d"),
         F.max("d").alias("max_d"),
     )
-    per_interval = invoices.groupBy("CustomerID", "j").agg(
-        F.sum("lines").alias("lines"),
-        F.sum("rev").alias("rev"),
-        F.min("min_d").alias("min_d"),
-        F.max("max_d").alias("max_d"),
-    )
-    first_seen = (
-        invoices.filter(F.col("InvoiceNo").isNotNull())
-        .groupBy("CustomerID", "InvoiceNo")
-        .agg(F.max("j").alias("j"))
+    # An invoice first appears in its largest interval (its earliest date).
+    per_invoice = Window.partitionBy("CustomerID", "InvoiceNo")
+    first_seen = F.col("InvoiceNo").isNotNull() & (F.col("j") == F.max("j").over(per_invoice))
+    intervals = materialize(
+        invoices.withColumn("_first", first_seen.cast("long"))
         .groupBy("CustomerID", "j")
-        .agg(F.count(F.lit(1)).alias("new_invoices"))
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.sum("rev").alias("rev"),
+            F.min("min_d").alias("min_d"),
+            F.max("max_d").alias("max_d"),
+            F.sum("_first").alias("new_invoices"),
+        )
     )
-    intervals = per_interval.join(first_seen, ["CustomerID", "j"], "left").fillna(0, ["new_invoices"])
     ks = list(range(first_k, last_k + 1))
-    cut_table = spark.createDataFrame(
-        [(k, cutoffs[k].strftime("%Y-%m-%d %H:%M:%S.%f")) for k in ks], "k int, cutoff string"
-    ).withColumn("cutoff", F.col("cutoff").cast("timestamp_ntz"))
+    # Snapshot per cutoff: the last date before it plus one day, from per-interval maxima.
+    interval_max = {r["j"]: r["m"] for r in intervals.groupBy("j").agg(F.max("max_d").alias("m")).collect()}
+    targets = []
+    for k in ks:
+        before = [m for j, m in interval_max.items() if j >= k and m is not None]
+        snapshot = max(before) + dt.timedelta(days=1) if before else None
+        targets.append((k, cutoffs[k].strftime("%Y-%m-%d %H:%M:%S.%f"),
+                        snapshot.strftime("%Y-%m-%d %H:%M:%S.%f") if snapshot else None))
+    cut_table = spark.createDataFrame(targets, "k int, cutoff string, snapshot string").select(
+        "k", F.col("cutoff").cast("timestamp_ntz").alias("cutoff"), F.col("snapshot").cast("timestamp_ntz").alias("snapshot")
+    )
     j, k = F.col("j"), F.col("k")
     past = j >= k
     future = (j >= k - horizon) & (j <= k - 1)
@@ -101,11 +112,9 @@ def backtest_tables(
         )
         .filter(F.col("past_lines") > 0)
     )
-    snapshots = per_cutoff.groupBy("k").agg(plus_one_day(F.max("last_past")).alias("snapshot"))
     monetary = money(F.col("past_rev"))
     return (
-        per_cutoff.join(F.broadcast(snapshots), "k")
-        .join(F.broadcast(cut_table), "k")
+        per_cutoff.join(F.broadcast(cut_table), "k")
         .select(
             "cutoff",
             "CustomerID",

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions.rules import exact_revenue, money
-from spendcast.functions.timecalc import plus_one_day, whole_days
+from spendcast.functions.timecalc import ntz_literal, plus_one_day, whole_days
 from spendcast.operators.periods import Anchors, future_condition, past_condition
+from spendcast.session import materialize
 
 FEATURE_COLUMNS = ["CustomerID", "Recency", "TenureDays", "Frequency", "MonetaryValue", "AOV"]
 TRAINING_COLUMNS = FEATURE_COLUMNS + ["FutureCLV", "FutureCLV_Log"]
@@ -61,13 +62,13 @@ def snapshot_frame(clean: DataFrame, anchors: Anchors) -> DataFrame:
     )
 
 
-def _with_snapshot(activity: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Attach the one-row snapshot to every customer (a broadcast of one row)."""
-    return activity.crossJoin(F.broadcast(snapshot))
+def snapshot_value(activity: DataFrame):
+    """The snapshot date (last past purchase of anyone plus one day) of a materialized activity table."""
+    return activity.agg(F.max("last_past").alias("_last")).select(plus_one_day(F.col("_last")).alias("s")).first()["s"]
 
 
-def features_from_activity(activity: DataFrame, snapshot: DataFrame, aov: str = "line") -> DataFrame:
-    """Feature columns for customers with a past line.
+def features_from_activity(activity: DataFrame, snapshot: Column, aov: str = "line") -> DataFrame:
+    """Feature columns for customers with a past line; ``snapshot`` is the snapshot date.
 
     ``aov="line"`` is spend per line (what the original scoring used);
     ``aov="order"`` is spend per distinct invoice, null without one.
@@ -79,42 +80,56 @@ def features_from_activity(activity: DataFrame, snapshot: DataFrame, aov: str =
         aov_col = F.when(F.col("Frequency") > 0, monetary / F.col("Frequency"))
     else:
         raise ValueError(f"aov must be 'line' or 'order', not {aov!r}")
-    return (
-        _with_snapshot(activity, snapshot)
-        .filter(F.col("past_lines") > 0)
-        .select(
-            "CustomerID",
-            whole_days(F.col("last_past"), F.col("_snapshot")).alias("Recency"),
-            whole_days(F.col("first_past"), F.col("last_past")).alias("TenureDays"),
-            F.col("Frequency").cast("long").alias("Frequency"),
-            monetary.alias("MonetaryValue"),
-            aov_col.cast("double").alias("AOV"),
-            "future_revenue",
-        )
+    return activity.filter(F.col("past_lines") > 0).select(
+        "CustomerID",
+        whole_days(F.col("last_past"), snapshot).alias("Recency"),
+        whole_days(F.col("first_past"), F.col("last_past")).alias("TenureDays"),
+        F.col("Frequency").cast("long").alias("Frequency"),
+        monetary.alias("MonetaryValue"),
+        aov_col.cast("double").alias("AOV"),
+        "future_revenue",
     )
 
 
+def _features(activity: DataFrame, aov: str) -> tuple[DataFrame, object]:
+    """Materialize the customer aggregate once, take the snapshot from it, derive features."""
+    activity = materialize(activity)
+    snapshot = snapshot_value(activity)
+    return features_from_activity(activity, ntz_literal(snapshot), aov), snapshot
+
+
 def customer_features(clean: DataFrame, anchors: Anchors, aov: str = "line") -> DataFrame:
     """Recency, TenureDays, Frequency, MonetaryValue and AOV per customer with a past line."""
     activity = customer_activity(clean, anchors, include_future=False)
-    return features_from_activity(activity, snapshot_frame(clean, anchors), aov).select(*FEATURE_COLUMNS)
+    return _features(activity, aov)[0].select(*FEATURE_COLUMNS)
 
 
-def training_table(clean: DataFrame, anchors: Anchors, aov: str = "line") -> DataFrame:
-    """Features plus FutureCLV (0 without future spend) and FutureCLV_Log = ln(1 + FutureCLV).
-
-    Customers seen only in the future window are left out.
-    """
-    activity = customer_activity(clean, anchors, include_future=True)
+def _with_target(feats: DataFrame) -> DataFrame:
     future = F.coalesce(money(F.col("future_revenue")), F.lit(0.0))
     return (
-        features_from_activity(activity, snapshot_frame(clean, anchors), aov)
-        .withColumn("FutureCLV", future)
+        feats.withColumn("FutureCLV", future)
         .withColumn("FutureCLV_Log", F.log1p(F.col("FutureCLV")))
         .select(*TRAINING_COLUMNS)
     )
 
 
+def training_table_and_snapshot(clean: DataFrame, anchors: Anchors, aov: str = "line"):
+    """The training table and its snapshot date."""
+    activity = customer_activity(clean, anchors, include_future=True)
+    feats, snapshot = _features(activity, aov)
+    return _with_target(feats), snapshot
+
+
+def training_table(clean: DataFrame, anchors: Anchors, aov: str = "line") -> DataFrame:
+    """Features plus FutureCLV (0 without future spend) and FutureCLV_Log = ln(1 + FutureCLV).
+
+    Customers seen only in the future window are left out. The lines are
+    scanned once: the per-customer aggregate is materialized and the
+    snapshot date is read off it.
+    """
+    return training_table_and_snapshot(clean, anchors, aov)[0]
+
+
 def training_table_from_invoices(parts: DataFrame, anchors: Anchors, aov: str = "line") -> DataFrame:
     """Training table from invoice-level sums (CustomerID, InvoiceNo, InvoiceDate, lines, revenue).
 
@@ -132,13 +147,7 @@ def training_table_from_invoices(parts: DataFrame, anchors: Anchors, aov: str =
         F.coalesce(F.sum(F.when(past, F.col("lines"))), F.lit(0)).alias("past_lines"),
         F.sum(F.when(future, F.col("revenue"))).alias("future_revenue"),
     )
-    future_clv = F.coalesce(money(F.col("future_revenue")), F.lit(0.0))
-    return (
-        features_from_activity(activity, snapshot_frame(parts, anchors), aov)
-        .withColumn("FutureCLV", future_clv)
-        .withColumn("FutureCLV_Log", F.log1p(F.col("FutureCLV")))
-        .select(*TRAINING_COLUMNS)
-    )
+    return _with_target(_features(activity, aov)[0])
 
 
 def future_value(clean: DataFrame, anchors: Anchors) -> DataFrame:

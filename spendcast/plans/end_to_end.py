@@ -84,12 +84,12 @@ def build_dataset(spark: SparkSession, lines: DataFrame, paths: RunPaths, horizo
         .first()
     )
     anchors = periods.Anchors(latest=head["latest"], cutoff=head["cutoff"])
-    sinks.write_parquet(features.training_table(clean, anchors), paths.training_table)
+    training, snapshot = features.training_table_and_snapshot(clean, anchors)
+    sinks.write_parquet(training, paths.training_table)
     table = spark.read.schema(TRAINING_TABLE).parquet(paths.training_table)
     retention = features.retention(table).first()
-    snap_row = features.snapshot_frame(clean, anchors).first()
     report = spark.createDataFrame(
-        [(head["clean_lines"], anchors.latest, anchors.cutoff, snap_row["_snapshot"],
+        [(head["clean_lines"], anchors.latest, anchors.cutoff, snapshot,
           retention["customers"], retention["retained"], retention["retention_pct"], retention["lost_pct"])],
         T.StructType([
             T.StructField("clean_lines", T.LongType()),

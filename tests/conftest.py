@@ -1,26 +1,16 @@
-"""Shared fixtures: one local Spark session, table folders and DuckDB views.
+"""Shared fixtures: one local Spark session and a work folder.
 
 The folder holding sf0.001, sf0.01 and sf0.1 comes from the TEST_DATA_DIR
-environment variable.
+environment variable (see sqlcheck.data_dir).
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import math
-import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLE_NAMES = ["invoice_lines", "sheet_rows", "tier_playbook", "customer_scores", "model_predictions"]
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -43,63 +33,3 @@ def work_dir(spark):
     from spendcast.session import run_dir
 
     return run_dir(spark, "tests")
-
-
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for name in TABLE_NAMES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return round(v, 6) if abs(v) < 1e6 else float(f"{v:.9e}")
-    if isinstance(v, list):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def _sort_key(row):
-    return tuple((0, "") if v is None else (1, str(_norm(v))) for v in row)
-
-
-def values_close(a, b, rel=1e-9, abs_tol=1e-6) -> bool:
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, list) or isinstance(b, list):
-        return len(a) == len(b) and all(values_close(x, y, rel, abs_tol) for x, y in zip(a, b))
-    if isinstance(a, float) or isinstance(b, float):
-        a, b = float(a), float(b)
-        if math.isnan(a) or math.isnan(b):
-            return math.isnan(a) and math.isnan(b)
-        if math.isinf(a) or math.isinf(b):
-            return a == b
-        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
-    if isinstance(a, dt.datetime) and isinstance(b, dt.datetime):
-        return a.replace(tzinfo=None) == b.replace(tzinfo=None)
-    return a == b
-
-
-def assert_same_rows(spark_df, con, sql: str, ordered: bool = False) -> None:
-    """The Spark result equals the DuckDB result as a multiset of rows (by column name)."""
-    cols, expected = duck_rows(con, sql)
-    actual_df = spark_df.select(*cols)
-    actual = [tuple(r) for r in actual_df.collect()]
-    assert len(actual) == len(expected), f"row count {len(actual)} != {len(expected)}"
-    if not ordered:
-        actual = sorted(actual, key=_sort_key)
-        expected = sorted(expected, key=_sort_key)
-    for got, want in zip(actual, expected):
-        for name, a, b in zip(cols, got, want):
-            assert values_close(a, b), f"{name}: {a!r} != {b!r} in {got} vs {want}"

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck_for
+from sqlcheck import assert_same_rows, data_dir, duck_for
 from spendcast.plans import customer_tables as ct
 from spendcast.plans import customer_tables_sql as cq
 from spendcast.plans import ingest, modeling, segments
