@@ -1,9 +1,9 @@
-"""Approximate distinct counts with HyperLogLog++.
+"""Approximate distinct counts with HyperLogLog sketches.
 
-Each task keeps a fixed-size sketch per group and sketches merge exactly, so
-an estimate needs no shuffle of the counted values: a global count is one
-pass, and a per-customer count shuffles one sketch per customer and task
-instead of every (customer, invoice) pair.
+Each task keeps a sketch per group and sketches merge exactly, so an
+estimate needs no shuffle of the counted values: a global count is one pass,
+and a per-customer count shuffles one sketch per customer and task instead
+of every (customer, invoice) pair.
 """
 
 from __future__ import annotations
@@ -19,9 +19,16 @@ def approx_customer_count(clean: DataFrame, rsd: float = 0.004) -> DataFrame:
     return clean.agg(F.approx_count_distinct("CustomerID", rsd).cast("double").alias("customers_est"))
 
 
-def approx_customer_frequency(clean: DataFrame, anchors: Anchors, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct past invoices per customer with a past line."""
+def approx_customer_frequency(clean: DataFrame, anchors: Anchors, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct past invoices per customer with a past line.
+
+    Uses the DataSketches HLL sketch: a customer with few invoices keeps a
+    short list of hashed values (exact up to hash collisions and a few bytes
+    each), and only customers with many invoices grow a register array of
+    2**lg_config_k entries (relative standard error about 1.04 / 2**(lg/2),
+    0.8% at 14).
+    """
     past = clean.filter(F.col("InvoiceDate").isNotNull() & past_condition(anchors))
     return past.groupBy("CustomerID").agg(
-        F.approx_count_distinct("InvoiceNo", rsd).cast("double").alias("frequency_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("InvoiceNo", lg_config_k)).cast("double").alias("frequency_est")
     )
