@@ -14,9 +14,17 @@ from pyspark.sql import functions as F
 from spendcast.operators.periods import Anchors, past_condition
 
 
-def approx_customer_count(clean: DataFrame, rsd: float = 0.004) -> DataFrame:
-    """Estimated number of distinct customers; relative standard deviation ``rsd``."""
-    return clean.agg(F.approx_count_distinct("CustomerID", rsd).cast("double").alias("customers_est"))
+def approx_customer_count(clean: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Estimated number of distinct customers.
+
+    A DataSketches HLL sketch with 2**16 registers has a relative standard
+    error of about 0.4%, and is exact up to hash collisions for small counts.
+    The sketch is one binary buffer per task, so it stays cheap to generate
+    code for and to merge.
+    """
+    return clean.agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("CustomerID", lg_config_k)).cast("double").alias("customers_est")
+    )
 
 
 def approx_customer_frequency(clean: DataFrame, anchors: Anchors, lg_config_k: int = 14) -> DataFrame:

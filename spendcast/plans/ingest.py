@@ -2,13 +2,14 @@
 
 Typed lines and quarantined rows are written to the shared folder with
 overwrite, so rerunning after a stop leaves each worksheet row written once.
+The rows are de-duplicated and typed once and both outputs are cut from that.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendcast.session import run_dir
+from spendcast.session import materialize, run_dir
 from spendcast.sources import sinks, tables, workbooks
 
 
@@ -26,7 +27,7 @@ def workbook_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Type worksheet rows into invoice lines; write the lines and the quarantine; read the lines back."""
     rows = tables.sheet_rows(spark, tables_dir)
     path = out_dir or run_dir(spark, "workbook_ingest")
-    typed = workbooks.typed_lines(rows)
-    sinks.write_parquet(typed, f"{path}/lines")
-    sinks.write_parquet(workbooks.quarantine(rows), f"{path}/quarantine")
+    parsed = materialize(workbooks.parsed_rows(rows))
+    sinks.write_parquet(workbooks.typed_lines(rows, parsed), f"{path}/lines")
+    sinks.write_parquet(workbooks.quarantine(rows, parsed), f"{path}/quarantine")
     return spark.read.parquet(f"{path}/lines")

@@ -75,15 +75,23 @@ def parse_invoice_dates(sheet_rows: DataFrame) -> DataFrame:
     )
 
 
-def typed_lines(sheet_rows: DataFrame) -> DataFrame:
+def parsed_rows(sheet_rows: DataFrame) -> DataFrame:
+    """Data rows with every cell typed and the first failing column (``_reason``), if any."""
+    return _parsed(data_rows(sheet_rows))
+
+
+def typed_lines(sheet_rows: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Data rows whose cells all type, as invoice lines."""
-    return _parsed(data_rows(sheet_rows)).filter(F.col("_reason").isNull()).select(*TYPED_COLUMNS)
+    parsed = parsed if parsed is not None else parsed_rows(sheet_rows)
+    return parsed.filter(F.col("_reason").isNull()).select(*TYPED_COLUMNS)
 
 
-def quarantine(sheet_rows: DataFrame) -> DataFrame:
+def quarantine(sheet_rows: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Data rows with a cell that does not type: the first failing column and its raw text."""
-    parsed = _parsed(data_rows(sheet_rows)).filter(F.col("_reason").isNotNull())
+    parsed = parsed if parsed is not None else parsed_rows(sheet_rows)
     raw = F.lit(None).cast("string")
     for name in CHECKED:
         raw = F.when(F.col("_reason") == name, F.col(f"_raw_{name}")).otherwise(raw)
-    return parsed.select("file_name", "row_no", F.col("_reason").alias("reason"), raw.alias("value"))
+    return parsed.filter(F.col("_reason").isNotNull()).select(
+        "file_name", "row_no", F.col("_reason").alias("reason"), raw.alias("value")
+    )
