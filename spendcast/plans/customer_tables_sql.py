@@ -204,3 +204,13 @@ SELECT CustomerID,
   FutureCLV_Log AS label
 FROM training
 """
+
+HOLDOUT_SPLIT_SQL = f"""
+WITH {CLEAN_LINES_CTE}, {ANCHORS_CTE}, {FEATURES_CTE},
+keyed AS (
+  SELECT CustomerID, CAST(('0x' || substr(md5('42:' || CAST(CustomerID AS VARCHAR)), 1, 15)) AS BIGINT) AS h
+  FROM training
+),
+ranked AS (SELECT CustomerID, row_number() OVER (ORDER BY h, CustomerID) AS r, count(*) OVER () AS n FROM keyed)
+SELECT CustomerID, CASE WHEN r <= ceil(0.2 * n) THEN 'test' ELSE 'train' END AS split FROM ranked
+"""

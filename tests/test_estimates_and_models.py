@@ -93,3 +93,14 @@ def test_saved_model_scores_every_customer(spark):
     scored = modeling.score_saved_model(spark, folder)
     assert scored.count() == ct.training_table(spark, folder).count()
     assert scored.filter(F.col("PredictedCLV").isNull()).count() == 0
+
+
+def test_linear_coefficients_fit_all_customers(spark):
+    folder = data_dir("sf0.01")
+    terms = {r["term"]: r["coefficient"] for r in modeling.linear_coefficients(spark, folder).collect()}
+    rows = ct.training_table(spark, folder).collect()
+    x = np.array([[1.0] + [float(r[c]) for c in FEATURES] for r in rows])
+    y = np.array([r["FutureCLV_Log"] for r in rows])
+    beta, *_ = np.linalg.lstsq(x, y, rcond=None)
+    ours = np.array([terms["intercept"]] + [terms[c] for c in FEATURES])
+    assert np.allclose(x @ ours, x @ beta, rtol=1e-6, atol=1e-6)

@@ -8,7 +8,7 @@ import pytest
 from sqlcheck import assert_same_rows, data_dir, duck_for
 from spendcast.plans import customer_tables as ct
 from spendcast.plans import customer_tables_sql as cq
-from spendcast.plans import ingest, modeling, segments
+from spendcast.plans import end_to_end, ingest, modeling, segments
 from spendcast.plans import ingest_sql as iq
 from spendcast.plans import segments_sql as sq
 
@@ -25,8 +25,11 @@ CASES = [
     ("customer_features_order_aov", ct.customer_features_order_aov, cq.CUSTOMER_FEATURES_ORDER_AOV_SQL),
     ("future_value", ct.future_value, cq.FUTURE_VALUE_SQL),
     ("training_table", ct.training_table, cq.TRAINING_TABLE_SQL),
+    ("customer_value_dataset", end_to_end.customer_value_dataset, cq.TRAINING_TABLE_SQL),
+    ("customer_export", end_to_end.customer_export, cq.TRAINING_TABLE_SQL),
     ("retention_rate", ct.retention_rate, cq.RETENTION_RATE_SQL),
     ("model_inputs", ct.model_inputs, cq.MODEL_INPUTS_SQL),
+    ("holdout_split", modeling.holdout_split, cq.HOLDOUT_SPLIT_SQL),
     ("features_at_fixed_cutoff", ct.features_at_fixed_cutoff, cq.FEATURES_AT_FIXED_CUTOFF_SQL),
     ("retention_by_country", ct.retention_by_country, cq.RETENTION_BY_COUNTRY_SQL),
     ("horizon_sweep_retention", ct.horizon_sweep_retention, cq.HORIZON_SWEEP_RETENTION_SQL),
