@@ -1,17 +1,19 @@
 """Exactly-once loading of invoice-line export files into one line table.
 
 Each export file is one Parquet file. The line table is partitioned by the
-export's file name and written with dynamic partition overwrite, so loading
-a file again replaces its own partition and never adds rows: a file is in
-the table whole or not at all, and a restart that reloads a file is
-harmless. A ledger of loaded files lets a restart skip them without reading
-them. Files whose schema does not match the declared one are not loaded and
-are listed in a rejects ledger instead.
+export's file name and only ever appended to. A file counts as loaded when
+the ledger lists it or when its partition is already in the table (a stop
+between the table write and the ledger update), so a restart skips it and
+never adds its rows twice. A file's partition appears in the table only when
+its write job commits, so a file is in the table whole or not at all. Files
+whose schema does not match the declared one are not loaded and are listed
+in the ledger as rejected.
 """
 
 from __future__ import annotations
 
 import os
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,22 @@ def _read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame | None:
         raise
 
 
+def loaded_partitions(spark: SparkSession, table_path: str) -> set[str]:
+    """Export file names that already have a partition in the line table."""
+    try:
+        files = spark.read.parquet(table_path).inputFiles()
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return set()
+        raise
+    names = set()
+    for path in files:
+        for part in path.split("/"):
+            if part.startswith("export_file="):
+                names.add(unquote(part[len("export_file="):]))
+    return names
+
+
 def schema_problem(found: T.StructType, declared: T.StructType = INVOICE_LINES) -> str | None:
     """Why a file's schema does not match the declared one, or None if it does."""
     have = {f.name: f.dataType for f in found.fields}
@@ -51,9 +69,9 @@ def ingest_exports(
 ) -> dict[str, list[str]]:
     """Load the export files not yet in the ledger; return the files loaded, skipped and rejected."""
     ledger = _read_ledger(spark, ledger_path)
-    done = set()
+    done = loaded_partitions(spark, table_path)
     if ledger is not None:
-        done = {r["export_file"] for r in ledger.filter(F.col("status") == "loaded").select("export_file").collect()}
+        done |= {r["export_file"] for r in ledger.filter(F.col("status") == "loaded").select("export_file").collect()}
     pending = [f for f in export_files if os.path.basename(f) not in done]
     accepted, rejected = [], []
     for path in pending:
@@ -63,19 +81,14 @@ def ingest_exports(
         lines = spark.read.schema(schema).parquet(*[p for p, _ in accepted]).select(
             *LINE_COLUMNS, F.col("_metadata.file_name").alias("export_file")
         )
-        (
-            lines.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("export_file")
-            .parquet(table_path)
-        )
+        lines.write.mode("append").partitionBy("export_file").parquet(table_path)
     entries = [(os.path.basename(p), "loaded", None) for p, _ in accepted]
     entries += [(os.path.basename(p), "rejected", why) for p, why in rejected]
     if entries:
         spark.createDataFrame(entries, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(ledger_path)
     return {
         "loaded": [os.path.basename(p) for p, _ in accepted],
-        "skipped": [f for f in export_files if os.path.basename(f) in done],
+        "skipped": [os.path.basename(f) for f in export_files if os.path.basename(f) in done],
         "rejected": [os.path.basename(p) for p, _ in rejected],
     }
 
