@@ -16,6 +16,8 @@ number of partitions and sorted within them before fitting.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
@@ -61,6 +63,11 @@ def fit_linear(train: DataFrame, label: str = LABEL) -> PipelineModel:
     return Pipeline(stages=[assembler(), lr]).fit(train)
 
 
+def forest_partitions(rows: int, rows_per_partition: int = 50_000, most: int = 4096) -> int:
+    """Partitions for fitting: a function of the row count, so a rerun on the same data repeats."""
+    return max(1, min(most, math.ceil(rows / rows_per_partition)))
+
+
 def fit_forest(
     train: DataFrame,
     label: str = LABEL,
@@ -68,10 +75,17 @@ def fit_forest(
     seed: int = 42,
     max_depth: int = 5,
     max_bins: int = 64,
-    partitions: int = 8,
+    partitions: int | None = None,
 ) -> PipelineModel:
-    """Random forest regressor: bootstrap samples, all features per split, variance impurity."""
-    _require_rows(train)
+    """Random forest regressor: bootstrap samples, all features per split, variance impurity.
+
+    Each tree level is one pass over the data that aggregates split
+    statistics per partition, so the partition count follows the row count
+    (``forest_partitions``) unless given.
+    """
+    rows = train.count()
+    if rows == 0:
+        raise EmptyTrainingSetError("no training rows; is the history shorter than the horizon?")
     rf = RandomForestRegressor(
         featuresCol="features",
         labelCol=label,
@@ -84,8 +98,9 @@ def fit_forest(
         maxDepth=max_depth,
         maxBins=max_bins,
         impurity="variance",
+        maxMemoryInMB=512,
     )
-    stable = _stable(train, partitions)
+    stable = _stable(train, partitions or forest_partitions(rows))
     return Pipeline(stages=[assembler(), rf]).fit(stable)
 
 
