@@ -128,6 +128,25 @@ def backtest_tables(
     )
 
 
+def retention_by_cutoff(tables: DataFrame) -> DataFrame:
+    """Per cutoff of a backtest: customers, retained (FutureCLV > 0), retention_pct, mean FutureCLV."""
+    return (
+        tables.groupBy("cutoff")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.count_if(F.col("FutureCLV") > 0).alias("retained"),
+            F.avg("FutureCLV").alias("mean_future_clv"),
+        )
+        .select(
+            "cutoff",
+            "customers",
+            "retained",
+            (F.lit(100.0) * F.col("retained") / F.col("customers")).alias("retention_pct"),
+            "mean_future_clv",
+        )
+    )
+
+
 def horizon_retention(clean: DataFrame, horizons: list[int]) -> DataFrame:
     """Retention for several future-window lengths from one per-customer aggregate.
 

@@ -128,6 +128,11 @@ def monthly_cutoff_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backtest.backtest_tables(_clean(spark, tables_dir), first_k=3, last_k=12, horizon=3)
 
 
+def backtest_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retention at each of ten monthly cutoffs: the walk-forward trend of the model target."""
+    return backtest.retention_by_cutoff(monthly_cutoff_backtest(spark, tables_dir))
+
+
 def horizon_sweep_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retention rate for future windows of one, three and six months."""
     return backtest.horizon_retention(_clean(spark, tables_dir), [1, 3, 6])

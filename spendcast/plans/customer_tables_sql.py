@@ -214,3 +214,11 @@ keyed AS (
 ranked AS (SELECT CustomerID, row_number() OVER (ORDER BY h, CustomerID) AS r, count(*) OVER () AS n FROM keyed)
 SELECT CustomerID, CASE WHEN r <= ceil(0.2 * n) THEN 'test' ELSE 'train' END AS split FROM ranked
 """
+
+BACKTEST_RETENTION_SQL = f"""
+WITH bt AS ({MONTHLY_CUTOFF_BACKTEST_SQL})
+SELECT cutoff, count(*) AS customers, count(*) FILTER (WHERE FutureCLV > 0) AS retained,
+  100.0 * count(*) FILTER (WHERE FutureCLV > 0) / count(*) AS retention_pct,
+  avg(FutureCLV) AS mean_future_clv
+FROM bt GROUP BY cutoff
+"""

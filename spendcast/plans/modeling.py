@@ -76,6 +76,11 @@ def forest_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.predict(model, data).select("CustomerID", "split", "FutureCLV", "prediction")
 
 
+def forest_holdout_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MAE, RMSE and R2 in currency of the forest on the test customers."""
+    return _test_metrics(forest_predictions(spark, tables_dir), "Random Forest")
+
+
 def _fit_and_save(spark: SparkSession, tables_dir: str, job: str) -> tuple[str, int, DataFrame]:
     data, work = _prepared(spark, tables_dir, job)
     model = models.fit_forest(data.filter(F.col("split") == "train"))

@@ -80,6 +80,14 @@ def test_forest_predictions_in_label_range_and_metrics_bounds(spark):
     assert row["RMSE"] >= row["MAE"] >= 0
 
 
+def test_forest_holdout_metrics_bounds(spark):
+    folder = data_dir("sf0.01")
+    row = modeling.forest_holdout_metrics(spark, folder).first()
+    customers = ct.training_table(spark, folder).count()
+    assert row["Model"] == "Random Forest" and row["n"] == math.ceil(0.2 * customers)
+    assert row["RMSE"] >= row["MAE"] >= 0
+
+
 def test_feature_importance_sums_to_one(spark):
     rows = modeling.feature_importance(spark, data_dir("sf0.01")).collect()
     assert [r["Feature"] for r in rows] and sorted(r["Feature"] for r in rows) == sorted(FEATURES)

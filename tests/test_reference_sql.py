@@ -34,6 +34,7 @@ CASES = [
     ("retention_by_country", ct.retention_by_country, cq.RETENTION_BY_COUNTRY_SQL),
     ("horizon_sweep_retention", ct.horizon_sweep_retention, cq.HORIZON_SWEEP_RETENTION_SQL),
     ("monthly_cutoff_backtest", ct.monthly_cutoff_backtest, cq.MONTHLY_CUTOFF_BACKTEST_SQL),
+    ("backtest_retention", ct.backtest_retention, cq.BACKTEST_RETENTION_SQL),
     ("value_segments", segments.value_segments, sq.VALUE_SEGMENTS_SQL),
     ("tier_edges", segments.tier_edges, sq.TIER_EDGES_SQL),
     ("segment_distribution", segments.segment_distribution, sq.SEGMENT_DISTRIBUTION_SQL),
