@@ -70,7 +70,7 @@ def snapshot_value(activity: DataFrame):
 def features_from_activity(activity: DataFrame, snapshot: Column, aov: str = "line") -> DataFrame:
     """Feature columns for customers with a past line; ``snapshot`` is the snapshot date.
 
-    ``aov="line"`` is spend per line (what the original scoring used);
+    ``aov="line"`` is spend per line (the default, used by the models);
     ``aov="order"`` is spend per distinct invoice, null without one.
     """
     monetary = money(F.col("past_revenue"))
