@@ -114,9 +114,7 @@ def train_models(spark: SparkSession, table: DataFrame, paths: RunPaths, forest_
     linear = models.fit_linear(train)
     forest = models.fit_forest(train, **(forest_params or {}))
     models.save_model(forest, paths.forest_model)
-    preds = models.predict(linear, test, "p_linear").join(
-        models.predict(forest, test, "p_forest").select("CustomerID", "p_forest"), "CustomerID"
-    )
+    preds = models.predict(forest, models.predict(linear, test, "p_linear"), "p_forest")
     long = preds.select(
         "FutureCLV",
         F.explode(

@@ -112,3 +112,15 @@ def test_linear_coefficients_fit_all_customers(spark):
     beta, *_ = np.linalg.lstsq(x, y, rcond=None)
     ours = np.array([terms["intercept"]] + [terms[c] for c in FEATURES])
     assert np.allclose(x @ ours, x @ beta, rtol=1e-6, atol=1e-6)
+
+
+def test_model_comparison_matches_single_model_metrics(spark):
+    from spendcast.plans import end_to_end
+
+    folder = data_dir("sf0.01")
+    compared = {r["Model"]: r for r in end_to_end.train_and_compare_models(spark, folder).collect()}
+    singles = [modeling.linear_metrics(spark, folder).first(), modeling.forest_holdout_metrics(spark, folder).first()]
+    for single in singles:
+        row = compared[single["Model"]]
+        for name in ("MAE", "RMSE", "R2"):
+            assert row[name] == pytest.approx(single[name], rel=1e-9), (single["Model"], name)
