@@ -50,7 +50,7 @@ def parse_timestamp(text: Column) -> Column:
     """
 
     def part(pattern: str, idx: int) -> Column:
-        return F.regexp_extract(text, pattern, idx).cast("int")
+        return F.regexp_extract(text, pattern, idx).try_cast("int")
 
     iso = F.try_make_timestamp_ntz(
         part(_ISO_TEXT, 1), part(_ISO_TEXT, 2), part(_ISO_TEXT, 3),

@@ -199,3 +199,19 @@ def test_split_sizes_and_stability(spark, n, test_rows):
     tests_b = {r["CustomerID"] for r in b.filter("split = 'test'").collect()}
     assert len(tests_a) == test_rows
     assert tests_a == tests_b
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    from sqlcheck import data_dir
+    from spendcast.plans import customer_tables as ct
+
+    folder = data_dir("sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = (ct.time_anchors(spark, folder).first(), sorted(map(tuple, ct.training_table(spark, folder).collect())))
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        ny = (ct.time_anchors(spark, folder).first(), sorted(map(tuple, ct.training_table(spark, folder).collect())))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == ny
