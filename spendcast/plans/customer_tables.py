@@ -21,6 +21,7 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_and_anchor(spark: SparkSession, tables_dir: str, horizon_months: int = HORIZON_MONTHS):
+    """Clean lines and their anchors (not a job: returns a pair)."""
     clean = _clean(spark, tables_dir)
     return clean, periods.resolve_anchors(clean, horizon_months)
 
@@ -139,11 +140,11 @@ def horizon_sweep_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_customer_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct customers among clean lines (HyperLogLog++)."""
+    """Estimated distinct customers among clean lines (HyperLogLog sketch)."""
     return sketches.approx_customer_count(_clean(spark, tables_dir))
 
 
 def approx_customer_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct past invoices per customer (HyperLogLog++)."""
+    """Estimated distinct past invoices per customer (HyperLogLog sketch)."""
     clean, anchors = clean_and_anchor(spark, tables_dir)
     return sketches.approx_customer_frequency(clean, anchors)
