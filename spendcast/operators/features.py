@@ -200,35 +200,53 @@ def model_inputs(training: DataFrame) -> DataFrame:
     )
 
 
-def customer_country(clean: DataFrame, anchors: Anchors) -> DataFrame:
-    """Each past customer's most frequent country, trimmed and lower-cased; ties to the first name.
-
-    Counting by (customer, country) is combined map-side, so a customer with
-    many lines adds one row per country and task to the shuffle.
+def retention_by_country(clean: DataFrame, anchors: Anchors) -> DataFrame:
+    """Per country (null included): customers, retained, retention_pct, spend and future spend.
+
+    A customer's country is the most frequent trimmed, lower-cased Country
+    over its past lines (nulls ignored, ties to the first name). Everything
+    else needed here (past lines, past and future spend) adds up across a
+    customer's country spellings, so one aggregation by (customer, country),
+    rolled up per customer, gives both the sums and the country: one scan,
+    no join. Both steps combine map-side, so a customer with many lines adds
+    one row per country and task to each shuffle.
     """
-    country = F.lower(F.trim(F.col("Country")))
-    counts = (
-        clean.filter(F.col("InvoiceDate").isNotNull() & past_condition(anchors))
-        .select("CustomerID", country.alias("country"))
-        .filter(F.col("country").isNotNull())
+    date = F.col("InvoiceDate")
+    past = past_condition(anchors)
+    future = future_condition(anchors)
+    rev = exact_revenue()
+    per_country = (
+        clean.filter(date.isNotNull())
+        .withColumn("country", F.lower(F.trim(F.col("Country"))))
         .groupBy("CustomerID", "country")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(
+            F.count_if(past).alias("past_lines"),
+            F.sum(F.when(past, rev)).alias("past_rev"),
+            F.sum(F.when(future, rev)).alias("future_rev"),
+        )
     )
-    return counts.groupBy("CustomerID").agg(
-        F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("country"))).getField("country").alias("country")
+    ranked = F.when(
+        F.col("country").isNotNull() & (F.col("past_lines") > 0),
+        F.struct((-F.col("past_lines")).alias("neg_lines"), F.col("country")),
     )
-
-
-def retention_by_country(training: DataFrame, countries: DataFrame) -> DataFrame:
-    """Per country (null included): customers, retained, retention_pct, spend and future spend."""
+    customers = (
+        per_country.groupBy("CustomerID")
+        .agg(
+            F.sum("past_lines").alias("past_lines"),
+            F.sum("past_rev").alias("past_rev"),
+            F.sum("future_rev").alias("future_rev"),
+            F.min(ranked).getField("country").alias("country"),
+        )
+        .filter(F.col("past_lines") > 0)
+    )
+    future_units = F.coalesce(F.col("future_rev"), F.lit(0))
     return (
-        training.join(countries, "CustomerID", "left")
-        .groupBy("country")
+        customers.groupBy("country")
         .agg(
             F.count(F.lit(1)).alias("customers"),
-            F.count_if(F.col("FutureCLV") > 0).alias("retained"),
-            F.sum("MonetaryValue").alias("monetary_value"),
-            F.sum("FutureCLV").alias("future_clv"),
+            F.count_if(future_units > 0).alias("retained"),
+            money(F.sum("past_rev")).alias("monetary_value"),
+            money(F.sum(future_units)).alias("future_clv"),
         )
         .select(
             "country",

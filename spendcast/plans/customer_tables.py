@@ -120,8 +120,7 @@ def features_at_fixed_cutoff(spark: SparkSession, tables_dir: str, cutoff: dt.da
 def retention_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retention and spend of past customers by their most frequent country."""
     clean, anchors = clean_and_anchor(spark, tables_dir)
-    training = features.training_table(clean, anchors)
-    return features.retention_by_country(training, features.customer_country(clean, anchors))
+    return features.retention_by_country(clean, anchors)
 
 
 def monthly_cutoff_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
