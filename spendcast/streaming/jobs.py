@@ -28,6 +28,22 @@ from spendcast.operators import cleaning, features, periods
 from spendcast.sources.schemas import INVOICE_LINES, LINE_COLUMNS, TRAINING_TABLE
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off the JVM heap) unless the session chose a provider.
+
+    The running totals keep one entry per (customer, invoice) and per
+    customer for all history, which outgrows executor memory on large data.
+    The setting applies to queries started afterwards and is recorded in
+    their checkpoints.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if not spark.conf.get(key, None):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 8) -> DataFrame:
     """Export files landing in ``landing_dir`` as a stream of invoice lines."""
     return (
@@ -157,6 +173,7 @@ def daily_revenue(lines: DataFrame) -> DataFrame:
 
 def start_updates(totals: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
     """Emit changed rows each batch into a per-batch folder (a change log of the totals)."""
+    use_rocksdb_state(totals.sparkSession)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
