@@ -181,20 +181,3 @@ def segment_outcomes(tiered: DataFrame) -> DataFrame:
             "mean_future_clv",
         )
     )
-
-
-__all__ = [
-    "QUARTILES",
-    "RepeatedEdgesError",
-    "approx_tier_edges",
-    "assign_segments",
-    "attach_playbook",
-    "edges_frame",
-    "playbook_by_tier",
-    "segment_distribution",
-    "segment_of",
-    "segment_outcomes",
-    "segment_summary",
-    "tier_edges",
-    "tier_rank",
-]
