@@ -63,7 +63,7 @@ def fit_linear(train: DataFrame, label: str = LABEL) -> PipelineModel:
     return Pipeline(stages=[assembler(), lr]).fit(train)
 
 
-def forest_partitions(rows: int, rows_per_partition: int = 50_000, most: int = 4096) -> int:
+def forest_partitions(rows: int, rows_per_partition: int = 4_000, most: int = 4096) -> int:
     """Partitions for fitting: a function of the row count, so a rerun on the same data repeats."""
     return max(1, min(most, math.ceil(rows / rows_per_partition)))
 
