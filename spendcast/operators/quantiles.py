@@ -8,7 +8,8 @@ at given ranks with a fixed number of small jobs instead:
 2. one pass counts the rows per bucket (a few thousand counts reach the
    driver), which locates the bucket and the offset of each wanted rank;
 3. only the buckets holding wanted ranks are reduced to (value, count) pairs,
-   and a window partitioned by bucket walks their running counts.
+   and a window partitioned by bucket walks their running counts; a wanted
+   bucket that is still too large is split again the same way.
 
 Ties collapse into one (value, count) pair, so a score repeated by a third of
 all customers costs one row. The result is exact; the sketch only decides how
@@ -59,11 +60,17 @@ def exact_order_stats(
     ranks: list[int],
     bounds: list[float] | None = None,
     buckets: int = 1024,
+    max_rows: int = 2_000_000,
+    depth: int = 0,
 ) -> dict[int, float]:
     """Values at the given 0-based ranks of ``column`` in ascending order.
 
     ``values`` must hold only usable (non-null, non-NaN) values in ``column``.
     ``bounds`` are bucket boundaries from ``_bucket_bounds``; computed if absent.
+    A target bucket with more than ``max_rows`` rows is split again with its
+    own sketch (up to three levels), so no single task ranks more than about
+    ``max_rows`` values however large the input; a bucket that stays large
+    is dominated by a few tied values, which collapse into a few pairs.
     """
     wanted = sorted(set(ranks))
     if not wanted:
@@ -86,17 +93,28 @@ def exact_order_stats(
     for r in wanted:
         idx = bisect.bisect_right(starts, r) - 1
         targets.append((order[idx], r - starts[idx], r))
-    target_df = values.sparkSession.createDataFrame(targets, "_bucket long, _offset long, _rank long")
-    target_buckets = sorted({t[0] for t in targets})
-    pairs = bucketed.filter(F.col("_bucket").isin(target_buckets)).groupBy("_bucket", column).count()
-    w = Window.partitionBy("_bucket").orderBy(column).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = pairs.withColumn("_upto", F.sum("count").over(w)).withColumn(
-        "_from", F.col("_upto") - F.col("count")
-    )
-    picked = running.join(F.broadcast(target_df), "_bucket").filter(
-        (F.col("_offset") >= F.col("_from")) & (F.col("_offset") < F.col("_upto"))
-    )
-    return {r["_rank"]: r[column] for r in picked.select("_rank", column).collect()}
+    found: dict[int, float] = {}
+    small = []
+    for bucket in sorted({t[0] for t in targets}):
+        inside = [t for t in targets if t[0] == bucket]
+        if counts[bucket] > max_rows and depth < 3:
+            rows = bucketed.filter(F.col("_bucket") == bucket).select(column)
+            local = exact_order_stats(
+                rows, column, [t[1] for t in inside], buckets=buckets, max_rows=max_rows, depth=depth + 1
+            )
+            found.update({t[2]: local[t[1]] for t in inside})
+        else:
+            small.extend(inside)
+    if small:
+        target_df = values.sparkSession.createDataFrame(small, "_bucket long, _offset long, _rank long")
+        pairs = bucketed.filter(F.col("_bucket").isin(sorted({t[0] for t in small}))).groupBy("_bucket", column).count()
+        w = Window.partitionBy("_bucket").orderBy(column).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        running = pairs.withColumn("_upto", F.sum("count").over(w)).withColumn("_from", F.col("_upto") - F.col("count"))
+        picked = running.join(F.broadcast(target_df), "_bucket").filter(
+            (F.col("_offset") >= F.col("_from")) & (F.col("_offset") < F.col("_upto"))
+        )
+        found.update({r["_rank"]: r[column] for r in picked.select("_rank", column).collect()})
+    return found
 
 
 def exact_quantiles(values: DataFrame, column: str, probs: list[float], buckets: int = 1024) -> list[float] | None:

@@ -155,6 +155,17 @@ def test_exact_quantiles_match_numpy(spark):
     assert got == pytest.approx(list(np.quantile(values, probs)), rel=1e-12)
 
 
+def test_exact_order_stats_refines_large_buckets(spark):
+    rng = np.random.default_rng(11)
+    values = np.round(rng.exponential(50, 3000), 1)
+    values[:700] = 3.0  # a heavy tie inside one bucket
+    df = spark.createDataFrame([(float(v),) for v in values], "score double")
+    ranks = [0, 1, 699, 1500, 2222, 2999]
+    got = quantiles.exact_order_stats(df, "score", ranks, buckets=4, max_rows=100)
+    ordered = np.sort(values)
+    assert {r: got[r] for r in ranks} == {r: float(ordered[r]) for r in ranks}
+
+
 def test_approx_edges_within_rank_error(spark):
     rng = np.random.default_rng(3)
     values = np.sort(rng.normal(0, 1, 20000))
