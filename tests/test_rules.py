@@ -208,8 +208,9 @@ def test_split_sizes_and_stability(spark, n, test_rows):
     b = split.holdout_split(df.repartition(7).orderBy(F.rand(1)))
     tests_a = {r["CustomerID"] for r in a.filter("split = 'test'").collect()}
     tests_b = {r["CustomerID"] for r in b.filter("split = 'test'").collect()}
+    tests_c = {r["CustomerID"] for r in split.holdout_split(df, max_rows=2).filter("split = 'test'").collect()}
     assert len(tests_a) == test_rows
-    assert tests_a == tests_b
+    assert tests_a == tests_b == tests_c
 
 
 def test_results_do_not_depend_on_session_time_zone(spark):
