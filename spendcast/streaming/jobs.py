@@ -82,6 +82,11 @@ def clean_lines_result(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, f"{out_dir}/clean", schema).select(*LINE_COLUMNS, "Revenue")
 
 
+def quarantine_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    schema = T.StructType(INVOICE_LINES.fields + [T.StructField("reason", T.StringType())])
+    return read_batches(spark, f"{out_dir}/quarantine", schema).select(*LINE_COLUMNS, "reason")
+
+
 # Late lines
 
 
