@@ -14,6 +14,7 @@ from spendcast.sources.schemas import FEATURES
 
 
 def _customers(spark, n, seed, label_fn):
+    """Made-up customers with random features and a label from ``label_fn``."""
     rng = np.random.default_rng(seed)
     rows = []
     for i in range(n):
