@@ -13,11 +13,13 @@ from pyspark.sql import types as T
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header, one file per partition, overwriting."""
+    """CSV with a header, one file per partition, overwriting; text is kept exactly, spaces included."""
     (
         df.write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         .csv(path)
     )
@@ -38,11 +40,18 @@ def write_single_csv(df: DataFrame, path: str, order_by: list[str] | None = None
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV written by ``write_csv`` back with declared types."""
+    """Read CSV written by ``write_csv`` back with declared types.
+
+    Quoted values may span lines; each written file is read by one task, and
+    files are read in parallel.
+    """
     return (
         spark.read.schema(schema)
+        .option("multiLine", True)
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         .option("mode", "FAILFAST")
         .csv(path)

@@ -62,3 +62,16 @@ def test_lost_ledger_does_not_load_twice(spark, work_dir):
     again = exports.ingest_exports(spark, [a], table, f"{folder}/ledger-2")
     assert again["loaded"] == []
     assert exports.read_line_table(spark, table).count() == 3
+
+
+def test_read_transactions_maps_names_and_formats(spark, work_dir):
+    from sqlcheck import data_dir
+    from spendcast.sources import sinks, tables
+
+    lines = tables.invoice_lines(spark, data_dir("sf0.01"))
+    renamed = lines.withColumnRenamed("InvoiceNo", "Invoice").withColumnRenamed("CustomerID", "Customer ID")
+    path = f"{work_dir}/transactions_csv"
+    sinks.write_csv(renamed, path)
+    back = tables.read_transactions(spark, path, "csv", {"Invoice": "InvoiceNo", "Customer ID": "CustomerID"})
+    assert back.schema == INVOICE_LINES
+    assert back.exceptAll(lines).count() == 0 and lines.exceptAll(back).count() == 0
