@@ -210,11 +210,13 @@ def invoice_parts(clean: DataFrame) -> DataFrame:
 
 
 def start_training_table(lines: DataFrame, out_dir: str, checkpoint: str, horizon_months: int = 3) -> StreamingQuery:
-    """After each batch, replace the training table with one over all lines arrived so far.
+    """After each batch, publish a new training table over all lines arrived so far.
 
     Each batch appends its invoice-level sums (replayable per batch id); the
     table is then rebuilt from those sums, which are far fewer than lines,
-    because a moving cutoff changes every customer's features.
+    because a moving cutoff changes every customer's features. Each version
+    goes to its own folder, so readers never see a table being rewritten;
+    ``training_table_result`` reads the newest one.
     """
     parts_dir = f"{out_dir}/invoice_parts"
 
@@ -224,10 +226,23 @@ def start_training_table(lines: DataFrame, out_dir: str, checkpoint: str, horizo
         parts = spark.read.parquet(parts_dir).drop("batch_id")
         anchors = periods.resolve_anchors(parts, horizon_months)
         table = features.training_table_from_invoices(parts, anchors)
-        table.write.mode("overwrite").parquet(f"{out_dir}/table")
+        table.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/table", batch_id))
 
     return lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).start()
 
 
+def latest_batch(spark: SparkSession, root: str) -> int | None:
+    """The newest batch id with a committed folder under ``root`` (from the file listing)."""
+    ids = [
+        int(part.split("=", 1)[1])
+        for path in spark.read.parquet(root).inputFiles()
+        for part in path.split("/")
+        if part.startswith("batch_id=")
+    ]
+    return max(ids) if ids else None
+
+
 def training_table_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(TRAINING_TABLE).parquet(f"{out_dir}/table")
+    """The newest published training table."""
+    newest = latest_batch(spark, f"{out_dir}/table")
+    return spark.read.schema(TRAINING_TABLE).parquet(_batch_path(f"{out_dir}/table", newest))
