@@ -156,42 +156,43 @@ def score_and_tier(spark: SparkSession, table: DataFrame, paths: RunPaths) -> Da
     return customers
 
 
-def _paths(spark: SparkSession, job: str) -> RunPaths:
-    return RunPaths(run_dir(spark, job))
+def _paths(spark: SparkSession, job: str, out_dir: str | None) -> RunPaths:
+    """Outputs under ``out_dir`` if given (a rerun there replaces them), else a fresh run folder."""
+    return RunPaths(out_dir or run_dir(spark, job))
 
 
-def customer_value_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+def customer_value_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Customer training table from invoice lines, written with its anchors and retention report."""
-    paths = _paths(spark, "customer_value_dataset")
+    paths = _paths(spark, "customer_value_dataset", out_dir)
     return build_dataset(spark, tables.invoice_lines(spark, tables_dir), paths)
 
 
-def customer_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+def customer_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The training table written as CSV with a header and read back with declared types."""
-    paths = _paths(spark, "customer_export")
+    paths = _paths(spark, "customer_export", out_dir)
     table = build_dataset(spark, tables.invoice_lines(spark, tables_dir), paths)
     sinks.write_csv(table, paths.training_csv)
     return sinks.read_csv(spark, paths.training_csv, TRAINING_TABLE)
 
 
-def train_and_compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_and_compare_models(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Linear model and forest fitted on 80% of customers and compared on the other 20%."""
-    paths = _paths(spark, "train_and_compare_models")
+    paths = _paths(spark, "train_and_compare_models", out_dir)
     table = build_dataset(spark, tables.invoice_lines(spark, tables_dir), paths)
     return train_models(spark, table, paths)
 
 
-def score_and_tier_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_and_tier_customers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every customer scored by the saved forest and placed in a value tier."""
-    paths = _paths(spark, "score_and_tier_customers")
+    paths = _paths(spark, "score_and_tier_customers", out_dir)
     table = build_dataset(spark, tables.invoice_lines(spark, tables_dir), paths)
     train_models(spark, table, paths)
     return score_and_tier(spark, table, paths).select("CustomerID", "PredictedCLV", "Segment")
 
 
-def clv_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clv_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole run: customer table, model comparison, forest scores, tiers, reports and model."""
-    paths = _paths(spark, "clv_end_to_end")
+    paths = _paths(spark, "clv_end_to_end", out_dir)
     table = build_dataset(spark, tables.invoice_lines(spark, tables_dir), paths)
     train_models(spark, table, paths)
     return score_and_tier(spark, table, paths)

@@ -124,3 +124,24 @@ def test_model_comparison_matches_single_model_metrics(spark):
         row = compared[single["Model"]]
         for name in ("MAE", "RMSE", "R2"):
             assert row[name] == pytest.approx(single[name], rel=1e-9), (single["Model"], name)
+
+
+def test_end_to_end_rerun_replaces_outputs(spark, work_dir):
+    import glob
+
+    from spendcast.plans import end_to_end
+
+    folder = data_dir("sf0.01")
+    out = f"{work_dir}/e2e-rerun"
+    first = end_to_end.clv_end_to_end(spark, folder, out_dir=out)
+    first_rows = sorted(map(tuple, first.collect()))
+    second = end_to_end.clv_end_to_end(spark, folder, out_dir=out)
+    assert sorted(map(tuple, second.collect())) == first_rows
+    paths = end_to_end.RunPaths(out)
+    for written in (paths.scored_customers, paths.model_results, paths.feature_importance, paths.tier_summary):
+        assert len(glob.glob(f"{written}/_SUCCESS")) == 1
+    assert len(glob.glob(f"{paths.tier_summary}/*.csv")) == 1
+    summary = spark.read.option("header", True).csv(paths.tier_summary).collect()
+    assert [r["Segment"] for r in summary] == ["Low", "Mid", "High", "VIP"]
+    results = spark.read.option("header", True).csv(paths.model_results).collect()
+    assert [r["Model"] for r in results] == ["Linear Regression", "Random Forest"]
