@@ -140,13 +140,18 @@ def train_models(spark: SparkSession, table: DataFrame, paths: RunPaths, forest_
     ]))
 
 
-def score_and_tier(spark: SparkSession, table: DataFrame, paths: RunPaths) -> DataFrame:
-    """Score every customer with the saved forest, tier them, write customers and the tier summary."""
+def score_and_tier(spark: SparkSession, table: DataFrame, paths: RunPaths, duplicates: str = "raise") -> DataFrame:
+    """Score every customer with the saved forest, tier them, write customers and the tier summary.
+
+    With ``duplicates="raise"`` repeated quartile edges (for example when a
+    quarter of customers are scored exactly 0) fail the run; ``"keep"``
+    gives tied scores the lowest tier that holds them.
+    """
     forest = models.load_model(paths.forest_model)
     scored = models.predict(forest, table, "PredictedCLV")
     sinks.write_parquet(scored, f"{paths.root}/scored_parquet")
     scored = spark.read.parquet(f"{paths.root}/scored_parquet")
-    tiered = tiers.assign_segments(scored, "PredictedCLV", duplicates="raise").select(*SCORED_COLUMNS)
+    tiered = tiers.assign_segments(scored, "PredictedCLV", duplicates=duplicates).select(*SCORED_COLUMNS)
     sinks.write_csv(tiered, paths.scored_customers)
     customers = sinks.read_csv(spark, paths.scored_customers, tiered.schema)
     summary = tiers.segment_summary(customers, score="PredictedCLV").withColumn(
@@ -182,17 +187,21 @@ def train_and_compare_models(spark: SparkSession, tables_dir: str, out_dir: str
     return train_models(spark, table, paths)
 
 
-def score_and_tier_customers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def score_and_tier_customers(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, duplicates: str = "raise"
+) -> DataFrame:
     """Every customer scored by the saved forest and placed in a value tier."""
     paths = _paths(spark, "score_and_tier_customers", out_dir)
     table = build_dataset(spark, tables.invoice_lines(spark, tables_dir), paths)
     train_models(spark, table, paths)
-    return score_and_tier(spark, table, paths).select("CustomerID", "PredictedCLV", "Segment")
+    return score_and_tier(spark, table, paths, duplicates).select("CustomerID", "PredictedCLV", "Segment")
 
 
-def clv_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def clv_end_to_end(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, duplicates: str = "raise"
+) -> DataFrame:
     """The whole run: customer table, model comparison, forest scores, tiers, reports and model."""
     paths = _paths(spark, "clv_end_to_end", out_dir)
     table = build_dataset(spark, tables.invoice_lines(spark, tables_dir), paths)
     train_models(spark, table, paths)
-    return score_and_tier(spark, table, paths)
+    return score_and_tier(spark, table, paths, duplicates)
