@@ -227,3 +227,15 @@ def test_results_do_not_depend_on_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc == ny
+
+
+def test_metrics_agree_with_regression_evaluator(spark):
+    from pyspark.ml.evaluation import RegressionEvaluator
+
+    rng = np.random.default_rng(5)
+    rows = [(float(y), float(y + rng.normal(0, 3))) for y in rng.exponential(10, 500)]
+    df = spark.createDataFrame(rows, "label double, prediction double")
+    ours = metrics.regression_metrics(df).first()
+    for name, key in (("mae", "MAE"), ("rmse", "RMSE"), ("r2", "R2")):
+        theirs = RegressionEvaluator(metricName=name).evaluate(df)
+        assert ours[key] == pytest.approx(theirs, rel=1e-9)
