@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions.rules import exact_revenue, money
-from spendcast.functions.timecalc import ntz_literal, plus_one_day, whole_days
+from spendcast.functions.timecalc import months_before, ntz_literal, plus_one_day, whole_days
 from spendcast.operators.periods import Anchors, future_condition, past_condition
 from spendcast.session import materialize
 from spendcast.sources.schemas import FEATURES
@@ -131,11 +131,24 @@ def training_table(clean: DataFrame, anchors: Anchors, aov: str = "line") -> Dat
     return training_table_and_snapshot(clean, anchors, aov)[0]
 
 
-def training_table_from_invoices(parts: DataFrame, anchors: Anchors, aov: str = "line") -> DataFrame:
-    """Training table from invoice-level sums (CustomerID, InvoiceNo, InvoiceDate, lines, revenue).
+def invoice_parts(clean: DataFrame) -> DataFrame:
+    """Clean lines summed per (customer, invoice, date): lines and exact revenue units.
+
+    Every customer-table figure is a sum, minimum, maximum or distinct count
+    over these rows, so the lines need to be read only once. Lines of one
+    invoice share a date, so this is roughly one row per invoice, and the
+    shuffle is combined map-side. Undated lines stay as their own groups so
+    that counts of clean lines still add up.
+    """
+    return clean.groupBy("CustomerID", "InvoiceNo", "InvoiceDate").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(exact_revenue()).alias("revenue")
+    )
 
-    Gives the same rows as ``training_table`` on the lines the sums came from;
-    used where invoice sums are kept instead of lines.
+
+def training_table_from_invoices_and_snapshot(parts: DataFrame, anchors: Anchors, aov: str = "line"):
+    """Training table and snapshot date from ``invoice_parts`` rows.
+
+    Gives the same rows as ``training_table`` on the lines the sums came from.
     """
     date = F.col("InvoiceDate")
     past = past_condition(anchors)
@@ -148,7 +161,32 @@ def training_table_from_invoices(parts: DataFrame, anchors: Anchors, aov: str =
         F.coalesce(F.sum(F.when(past, F.col("lines"))), F.lit(0)).alias("past_lines"),
         F.sum(F.when(future, F.col("revenue"))).alias("future_revenue"),
     )
-    return _with_target(_features(activity, aov)[0])
+    feats, snapshot = _features(activity, aov)
+    return _with_target(feats), snapshot
+
+
+def training_table_from_invoices(parts: DataFrame, anchors: Anchors, aov: str = "line") -> DataFrame:
+    """Training table from ``invoice_parts`` rows."""
+    return training_table_from_invoices_and_snapshot(parts, anchors, aov)[0]
+
+
+def single_scan_training_table(clean: DataFrame, horizon_months: int = 3, aov: str = "line"):
+    """Training table, anchors, snapshot and clean line count from one scan of the lines.
+
+    The lines are summed per (customer, invoice, date) and materialized; the
+    anchors and the customer aggregate are then computed from that much
+    smaller table. One scan of the lines replaces two (anchors first, then
+    the aggregate), at the cost of a shuffle of invoice-level rows.
+    """
+    parts = materialize(invoice_parts(clean))
+    head = (
+        parts.agg(F.sum("lines").alias("clean_lines"), F.max("InvoiceDate").alias("latest"))
+        .withColumn("cutoff", months_before(F.col("latest"), horizon_months))
+        .first()
+    )
+    anchors = Anchors(latest=head["latest"], cutoff=head["cutoff"])
+    table, snapshot = training_table_from_invoices_and_snapshot(parts, anchors, aov)
+    return table, anchors, snapshot, head["clean_lines"] or 0
 
 
 def future_value(clean: DataFrame, anchors: Anchors) -> DataFrame:

@@ -93,9 +93,8 @@ def future_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Features, future spend (0 if none) and its log, one row per past customer."""
-    clean, anchors = clean_and_anchor(spark, tables_dir)
-    return features.training_table(clean, anchors)
+    """Features, future spend (0 if none) and its log, one row per past customer (one scan of the lines)."""
+    return features.single_scan_training_table(_clean(spark, tables_dir), HORIZON_MONTHS)[0]
 
 
 def retention_rate(spark: SparkSession, tables_dir: str) -> DataFrame:

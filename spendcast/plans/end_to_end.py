@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendcast.functions.timecalc import months_before
-from spendcast.operators import cleaning, features, metrics, models, periods, split, tiers
+from spendcast.operators import cleaning, features, metrics, models, split, tiers
 from spendcast.session import run_dir
 from spendcast.sources import sinks, tables
 from spendcast.sources.schemas import TRAINING_TABLE
@@ -78,18 +77,12 @@ class RunPaths:
 def build_dataset(spark: SparkSession, lines: DataFrame, paths: RunPaths, horizon_months: int = 3) -> DataFrame:
     """Write the customer training table and a one-row report; return the table as written."""
     clean = cleaning.clean_transactions(lines)
-    head = (
-        clean.agg(F.count(F.lit(1)).alias("clean_lines"), F.max("InvoiceDate").alias("latest"))
-        .withColumn("cutoff", months_before(F.col("latest"), horizon_months))
-        .first()
-    )
-    anchors = periods.Anchors(latest=head["latest"], cutoff=head["cutoff"])
-    training, snapshot = features.training_table_and_snapshot(clean, anchors)
+    training, anchors, snapshot, clean_lines = features.single_scan_training_table(clean, horizon_months)
     sinks.write_parquet(training, paths.training_table)
     table = spark.read.schema(TRAINING_TABLE).parquet(paths.training_table)
     retention = features.retention(table).first()
     report = spark.createDataFrame(
-        [(head["clean_lines"], anchors.latest, anchors.cutoff, snapshot,
+        [(clean_lines, anchors.latest, anchors.cutoff, snapshot,
           retention["customers"], retention["retained"], retention["retention_pct"], retention["lost_pct"])],
         T.StructType([
             T.StructField("clean_lines", T.LongType()),

@@ -200,15 +200,6 @@ def current_rows(spark: SparkSession, out_dir: str, key: str, schema) -> DataFra
 # Training table kept current
 
 
-def invoice_parts(clean: DataFrame) -> DataFrame:
-    """Clean dated lines summed per (customer, invoice, date): the table the training table needs."""
-    return (
-        clean.filter(F.col("InvoiceDate").isNotNull())
-        .groupBy("CustomerID", "InvoiceNo", "InvoiceDate")
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum(rules.exact_revenue()).alias("revenue"))
-    )
-
-
 def start_training_table(lines: DataFrame, out_dir: str, checkpoint: str, horizon_months: int = 3) -> StreamingQuery:
     """After each batch, publish a new training table over all lines arrived so far.
 
@@ -222,9 +213,10 @@ def start_training_table(lines: DataFrame, out_dir: str, checkpoint: str, horizo
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        invoice_parts(cleaning.clean_transactions(batch)).write.mode("overwrite").parquet(_batch_path(parts_dir, batch_id))
+        parts = features.invoice_parts(cleaning.clean_transactions(batch))
+        parts.write.mode("overwrite").parquet(_batch_path(parts_dir, batch_id))
         parts = spark.read.parquet(parts_dir).drop("batch_id")
-        anchors = periods.resolve_anchors(parts, horizon_months)
+        anchors = periods.resolve_anchors(parts.filter(F.col("InvoiceDate").isNotNull()), horizon_months)
         table = features.training_table_from_invoices(parts, anchors)
         table.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/table", batch_id))
 
