@@ -70,15 +70,15 @@ def future_only_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recency, tenure, invoice count, spend and mean line spend per past customer."""
-    clean, anchors = clean_and_anchor(spark, tables_dir)
-    return features.customer_features(clean, anchors)
+    """Recency, tenure, invoice count, spend and mean line spend per past customer (one scan)."""
+    table = features.single_scan_training_table(_clean(spark, tables_dir), HORIZON_MONTHS)[0]
+    return table.select(*features.FEATURE_COLUMNS)
 
 
 def customer_features_order_aov(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Customer features with spend per invoice as AOV."""
-    clean, anchors = clean_and_anchor(spark, tables_dir)
-    return features.customer_features(clean, anchors, aov="order")
+    """Customer features with spend per invoice as AOV (one scan)."""
+    table = features.single_scan_training_table(_clean(spark, tables_dir), HORIZON_MONTHS, aov="order")[0]
+    return table.select(*features.FEATURE_COLUMNS)
 
 
 def feature_preview(spark: SparkSession, tables_dir: str) -> DataFrame:

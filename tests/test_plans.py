@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 
 from sqlcheck import data_dir
+from spendcast.operators import cleaning, features
 from spendcast.plans import customer_tables as ct
 from spendcast.plans import segments
+from spendcast.sources import tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -18,7 +20,8 @@ def plan_text(df, capsys) -> str:
 
 
 def test_cleaning_and_pruning_reach_the_scan(spark, capsys):
-    text = plan_text(ct.customer_features(spark, data_dir("sf0.01")), capsys)
+    clean = cleaning.clean_transactions(tables.invoice_lines(spark, data_dir("sf0.01")))
+    text = plan_text(features.invoice_parts(clean), capsys)
     text += plan_text(ct.future_value(spark, data_dir("sf0.01")), capsys)
     for pushed in ("IsNotNull(CustomerID)", "GreaterThan(Quantity,0)", "GreaterThan(UnitPrice,0.0)"):
         assert pushed in text
