@@ -1,8 +1,9 @@
 """Training tables at several monthly cutoffs from one pass over the lines.
 
 Rebuilding the table once per cutoff would read every line once per cutoff.
-Instead each line is placed in the interval between consecutive monthly
-cutoffs it falls in. Lines are summed per (customer, invoice, interval); a
+Instead the lines are read once into invoice-level sums, and each sum is
+placed in the interval between consecutive monthly cutoffs it falls in.
+They are summed per (customer, invoice, interval); a
 window over each invoice marks the interval it first appears in; a second
 aggregation per (customer, interval) gives a small table, materialized once,
 from which each cutoff's features are sums, minima and maxima over whole
@@ -23,7 +24,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendcast.functions.rules import exact_revenue, money
+from spendcast.functions.rules import money
+from spendcast.operators.features import invoice_parts
 from spendcast.functions.timecalc import months_before, ntz_literal, whole_days
 from spendcast.session import materialize
 
@@ -52,19 +54,24 @@ def backtest_tables(
     last_k: int = 12,
     horizon: int = 3,
 ) -> DataFrame:
-    """One row per (cutoff, customer with a past line) for cutoffs first_k..last_k months back."""
-    latest, cutoffs = monthly_cutoffs(clean, last_k)
+    """One row per (cutoff, customer with a past line) for cutoffs first_k..last_k months back.
+
+    The lines are read once, into materialized invoice-level sums; the
+    cutoffs and everything after come from those.
+    """
+    parts = materialize(invoice_parts(clean))
+    latest, cutoffs = monthly_cutoffs(parts, last_k)
     spark = clean.sparkSession
     columns = "cutoff timestamp_ntz, CustomerID bigint, Recency bigint, TenureDays bigint, Frequency bigint, MonetaryValue double, AOV double, FutureCLV double"
     if latest is None:
         return spark.createDataFrame([], columns)
     date = F.col("InvoiceDate")
-    lines = clean.filter(date.isNotNull()).select(
+    dated = parts.filter(date.isNotNull()).select(
         "CustomerID", "InvoiceNo", date.alias("d"), interval_index(date, cutoffs).alias("j"),
-        exact_revenue().alias("rev"),
+        "lines", F.col("revenue").alias("rev"),
     )
-    invoices = lines.groupBy("CustomerID", "InvoiceNo", "j").agg(
-        F.count(F.lit(1)).alias("lines"),
+    invoices = dated.groupBy("CustomerID", "InvoiceNo", "j").agg(
+        F.sum("lines").alias("lines"),
         F.sum("rev").alias("rev"),
         F.min("d").alias("min_d"),
         F.max("d").alias("max_d"),
@@ -151,14 +158,16 @@ def horizon_retention(clean: DataFrame, horizons: list[int]) -> DataFrame:
     """Retention for several future-window lengths from one per-customer aggregate.
 
     A customer is in the past of cutoff c if its first dated clean line is
-    before c, and retained if its last one is at or after c.
+    before c, and retained if its last one is at or after c. The lines are
+    read once, into materialized invoice-level sums.
     """
     spark = clean.sparkSession
-    latest, cutoffs = monthly_cutoffs(clean, max(horizons))
+    parts = materialize(invoice_parts(clean))
+    latest, cutoffs = monthly_cutoffs(parts, max(horizons))
     schema = "horizon_months int, cutoff timestamp_ntz, customers bigint, retained bigint, retention_pct double"
     if latest is None:
         return spark.createDataFrame([(h, None, 0, 0, None) for h in horizons], schema)
-    span = clean.filter(F.col("InvoiceDate").isNotNull()).groupBy("CustomerID").agg(
+    span = parts.filter(F.col("InvoiceDate").isNotNull()).groupBy("CustomerID").agg(
         F.min("InvoiceDate").alias("first_d"), F.max("InvoiceDate").alias("last_d")
     )
     aggs = []
