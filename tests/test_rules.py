@@ -239,3 +239,16 @@ def test_metrics_agree_with_regression_evaluator(spark):
     for name, key in (("mae", "MAE"), ("rmse", "RMSE"), ("r2", "R2")):
         theirs = RegressionEvaluator(metricName=name).evaluate(df)
         assert ours[key] == pytest.approx(theirs, rel=1e-9)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_single_scan_equals_two_pass_training_table(spark, scale):
+    from sqlcheck import data_dir
+    from spendcast.sources import tables
+
+    clean = cleaning.clean_transactions(tables.invoice_lines(spark, data_dir(scale)))
+    single, anchors, _, clean_lines = features.single_scan_training_table(clean)
+    assert anchors == periods.resolve_anchors(clean)
+    assert clean_lines == clean.count()
+    two_pass = features.training_table(clean, anchors)
+    assert sorted(map(tuple, single.collect())) == sorted(map(tuple, two_pass.collect()))
