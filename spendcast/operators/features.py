@@ -198,12 +198,28 @@ def future_value(clean: DataFrame, anchors: Anchors) -> DataFrame:
     )
 
 
-def future_only_customers(clean: DataFrame, anchors: Anchors) -> DataFrame:
-    """Customers with future lines but no past line: left out of the training table."""
-    activity = customer_activity(clean, anchors, include_future=True)
-    return activity.filter((F.col("past_lines") == 0) & (F.col("future_lines") > 0)).select(
+def future_only_customers(clean: DataFrame, anchors: Anchors | None = None, horizon_months: int = 3) -> DataFrame:
+    """Customers with future lines but no past line: left out of the training table.
+
+    Read from materialized invoice-level sums, so the lines are scanned once;
+    the anchors come from the same sums unless given.
+    """
+    parts = materialize(invoice_parts(clean)).filter(F.col("InvoiceDate").isNotNull())
+    if anchors is None:
+        head = parts.agg(F.max("InvoiceDate").alias("latest")).withColumn(
+            "cutoff", months_before(F.col("latest"), horizon_months)
+        ).first()
+        anchors = Anchors(latest=head["latest"], cutoff=head["cutoff"])
+    past = past_condition(anchors)
+    future = future_condition(anchors)
+    activity = parts.groupBy("CustomerID").agg(
+        F.sum(F.when(past, F.col("lines"))).alias("past_lines"),
+        F.sum(F.when(future, F.col("lines"))).alias("future_lines"),
+        F.sum(F.when(future, F.col("revenue"))).alias("future_revenue"),
+    )
+    return activity.filter(F.col("past_lines").isNull() & (F.col("future_lines") > 0)).select(
         "CustomerID",
-        F.col("future_lines").alias("future_lines"),
+        F.col("future_lines").cast("long").alias("future_lines"),
         money(F.col("future_revenue")).alias("FutureCLV"),
     )
 

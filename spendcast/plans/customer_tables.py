@@ -64,9 +64,8 @@ def temporal_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def future_only_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Customers who buy only in the future window."""
-    clean, anchors = clean_and_anchor(spark, tables_dir)
-    return features.future_only_customers(clean, anchors)
+    """Customers who buy only in the future window (one scan of the lines)."""
+    return features.future_only_customers(_clean(spark, tables_dir), horizon_months=HORIZON_MONTHS)
 
 
 def customer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
