@@ -253,30 +253,35 @@ def model_inputs(training: DataFrame) -> DataFrame:
     )
 
 
-def retention_by_country(clean: DataFrame, anchors: Anchors) -> DataFrame:
+def retention_by_country(clean: DataFrame, anchors: Anchors | None = None, horizon_months: int = 3) -> DataFrame:
     """Per country (null included): customers, retained, retention_pct, spend and future spend.
 
     A customer's country is the most frequent trimmed, lower-cased Country
-    over its past lines (nulls ignored, ties to the first name). Everything
-    else needed here (past lines, past and future spend) adds up across a
-    customer's country spellings, so one aggregation by (customer, country),
-    rolled up per customer, gives both the sums and the country: one scan,
-    no join. Both steps combine map-side, so a customer with many lines adds
-    one row per country and task to each shuffle.
+    over its past lines (nulls ignored, ties to the first name). The lines
+    are read once, into materialized sums per (customer, invoice, date,
+    country), from which the anchors come unless given. Everything needed
+    (past lines, past and future spend) adds up across a customer's country
+    spellings, so one aggregation by (customer, country), rolled up per
+    customer, gives both the sums and the country, with no join. Both steps
+    combine map-side, so a customer with many lines adds one row per country
+    and task to each shuffle.
     """
-    date = F.col("InvoiceDate")
+    parts = materialize(
+        clean.withColumn("country", F.lower(F.trim(F.col("Country"))))
+        .groupBy("CustomerID", "InvoiceNo", "InvoiceDate", "country")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum(exact_revenue()).alias("revenue"))
+    ).filter(F.col("InvoiceDate").isNotNull())
+    if anchors is None:
+        head = parts.agg(F.max("InvoiceDate").alias("latest")).withColumn(
+            "cutoff", months_before(F.col("latest"), horizon_months)
+        ).first()
+        anchors = Anchors(latest=head["latest"], cutoff=head["cutoff"])
     past = past_condition(anchors)
     future = future_condition(anchors)
-    rev = exact_revenue()
-    per_country = (
-        clean.filter(date.isNotNull())
-        .withColumn("country", F.lower(F.trim(F.col("Country"))))
-        .groupBy("CustomerID", "country")
-        .agg(
-            F.count_if(past).alias("past_lines"),
-            F.sum(F.when(past, rev)).alias("past_rev"),
-            F.sum(F.when(future, rev)).alias("future_rev"),
-        )
+    per_country = parts.groupBy("CustomerID", "country").agg(
+        F.coalesce(F.sum(F.when(past, F.col("lines"))), F.lit(0)).alias("past_lines"),
+        F.sum(F.when(past, F.col("revenue"))).alias("past_rev"),
+        F.sum(F.when(future, F.col("revenue"))).alias("future_rev"),
     )
     ranked = F.when(
         F.col("country").isNotNull() & (F.col("past_lines") > 0),

@@ -116,9 +116,8 @@ def features_at_fixed_cutoff(spark: SparkSession, tables_dir: str, cutoff: dt.da
 
 
 def retention_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Retention and spend of past customers by their most frequent country."""
-    clean, anchors = clean_and_anchor(spark, tables_dir)
-    return features.retention_by_country(clean, anchors)
+    """Retention and spend of past customers by their most frequent country (one scan)."""
+    return features.retention_by_country(_clean(spark, tables_dir), horizon_months=HORIZON_MONTHS)
 
 
 def monthly_cutoff_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
