@@ -6,11 +6,17 @@ environment variable (see sqlcheck.data_dir).
 
 from __future__ import annotations
 
+import os
+import sys
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+if REPO not in sys.path:
+    sys.path.insert(0, REPO)
+
 
 @pytest.fixture(scope="session")
 def spark():
