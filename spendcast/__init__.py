@@ -16,6 +16,7 @@ Layout:
 - ``plans``: whole jobs over a folder of tables, one function per job.
 - ``streaming``: Structured Streaming versions of the cleaning and
   aggregation jobs.
+- ``cli``: run one job from the command line and write its result.
 """
 
 __version__ = "0.1.0"
