@@ -1,4 +1,4 @@
-"""Session helpers: a local session for development and the shared work folder.
+"""Session helpers: the shared work folder and tables kept there between steps.
 
 Jobs that write files (exports, models, streaming checkpoints) put them under
 the folder named by ``spark.checkpoint.dir``. On a cluster that setting points
@@ -13,18 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
-
-def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "spendcast") -> SparkSession:
-    """A local session with settings suited to small development runs."""
-    return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .getOrCreate()
-    )
+#: Folders that materialize() made in this process.
+_made: list[str] = []
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -48,18 +38,30 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/spendcast/{job}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` use the shared folder too."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/rdd-checkpoints")
+def materialize(df: DataFrame, job: str = "steps") -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared folder and read it from there.
+
+    For derived tables that later steps read several times: what lies behind
+    them is computed once, the lineage is cut, later steps read only the
+    columns they use, and a lost executor costs a re-read, not a recompute.
+    The table stays until ``clean_up`` is called, since results may read it.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, job)
+    df.write.parquet(path)
+    _made.append(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+def clean_up(spark: SparkSession) -> int:
+    """Delete the tables that ``materialize`` wrote in this process; returns how many.
 
-    For small derived tables (one row per customer, or fewer) that later
-    steps read several times: the lines behind them are scanned once, the
-    lineage is cut, and a lost executor costs a re-read, not a recompute.
+    Call it once the results of the finished jobs have been written: a
+    DataFrame that still reads such a table fails afterwards.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    removed = 0
+    while _made:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_made.pop())
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        removed += bool(fs.delete(path, True))
+    return removed
