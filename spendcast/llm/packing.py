@@ -33,8 +33,8 @@ from spendcast.session import materialize
 SEQUENCE_LENGTH = 1024
 END_ID = 2
 #: Groups of large lengths; lengths up to SMALL_SHARE of a sequence are small.
-GROUPS = 96
-SMALL_SHARE = 1 / 10
+GROUPS = 500
+SMALL_SHARE = 0.45
 RANKED_TOGETHER = 50_000
 
 Run = tuple[int, int, int, int, int]

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.llm import jaccard_join, mixing, packing, substring_dedup
+from spendcast.llm import chat, jaccard_join, language_id, licences, mixing, packing, quality, substring_dedup, toxicity, vector_dedup
 
 #: The ASCII white space that separates words.
 SPACES = " \t\n\x0b\f\r"
@@ -48,3 +51,55 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents drawn for a mixture of half the corpus' size, without their texts."""
     docs = _table(spark, tables_dir, "documents")
     return mixing.mix_sources(docs, LEVELS, WEIGHTS, share=0.5, max_epochs=4, seed=1).drop("text")
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of every document and whether it is kept."""
+    return quality.judge_quality(_table(spark, tables_dir, "documents"))
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices of every document: places, labels and how complete the best notice is."""
+    return licences.scan_licences(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def _remainder(parts: int) -> Column:
+    """A fixed split of the documents into ``parts`` by their ids."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predicted language of every document; a fifth of them is never learned from."""
+    docs = _table(spark, tables_dir, "documents").withColumn("held_out", _remainder(5) == 0)
+    found = language_id.identify_languages(docs.select("doc_id", "text", "held_out"), docs.where("not held_out").select("text", "lang"))
+    return found.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Formats conversations (conv_id, turn, role, text) and reads turns and learned text back from the result."""
+    written = chat.format_reply_trees(chat.threads(conversations))
+
+    @F.pandas_udf("n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+    def read_back(texts: pd.Series, learned: pd.Series) -> pd.DataFrame:
+        out = []
+        for text, spans in zip(texts, learned):
+            turns = chat.read_turns(text)
+            said = "".join(f"{role}\n{body}\n" for role, body in turns)
+            loss = "".join(chat.unescape(text[s["start"] : s["end"]]) for s in spans)
+            digests = [hashlib.sha256(x.encode("utf-8", "surrogatepass")).hexdigest() for x in (said, loss)]
+            out.append((len(turns), digests[0], len(loss), digests[1], len(text)))
+        return pd.DataFrame(out, columns=["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
+
+    return written.select(F.col("tree").alias("conv_id"), read_back("formatted", "learned").alias("read")).select("conv_id", "read.*")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity score of every document; a quarter of them is never learned from."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text").withColumn("held_out", _remainder(4) == 2)
+    labels = _table(spark, tables_dir, "labels").where(_remainder(4) != 2)
+    return toxicity.score_toxicity(docs, labels).select("doc_id", "held_out", "score", "predicted")
+
+
+def linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per embedding, how many others are near-equal to it and which one stands for its group."""
+    return vector_dedup.link_vectors(_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"), threshold=0.9)
