@@ -7,6 +7,8 @@ at shared storage every executor can reach; the library only reads it.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,16 +22,17 @@ _made: list[str] = []
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises if the session does not name one: writing to a machine-local
-    folder would lose data when an executor is lost.
+    A local session that names none gets a fresh temporary folder. On a
+    cluster that would lose data when an executor is lost, so there it raises.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at shared storage before running jobs that write"
-        )
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at shared storage before running jobs that write"
+            )
+        path = tempfile.mkdtemp(prefix="spendcast-")
+        spark.conf.set(CHECKPOINT_CONF, path)
     return path.rstrip("/")
 
 
