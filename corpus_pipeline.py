@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.llm import jaccard_join, mixing, packing, quality, substring_dedup
-from spendcast.llm.queries import LEVELS, WEIGHTS
+from spendcast.llm.queries import WEIGHTS, source_levels
 from spendcast.session import materialize
 
 
@@ -32,7 +32,7 @@ def cut_shared_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Draws documents by the target weights of domains, languages and sources; some are drawn more than once."""
-    return mixing.mix_sources(docs, LEVELS, WEIGHTS, share=0.8, max_epochs=4, seed=1).select(*docs.columns)
+    return mixing.mix_sources(docs, source_levels(), WEIGHTS, share=0.8, max_epochs=4, seed=1).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

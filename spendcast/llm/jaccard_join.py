@@ -8,8 +8,8 @@ rest exactly. All orders put shingles that many documents hold last, which keeps
 the lists of documents per token short.
 
 Only groups are wanted, so not every pair is compared: documents with equal sets
-count as one, each document is first compared with the smallest id that shares a
-minimum hash with it, and the prefix join then looks only for links between
+count as one, each document is first compared with the smallest id that shares
+two minimum hashes with it, and the prefix join then looks only for links between
 groups that these comparisons left apart.
 """
 
@@ -30,9 +30,10 @@ from spendcast.session import materialize
 COMMON_SHINGLES = 100_000
 #: Bits of the filter that keeps texts without a candidate partner out of the shuffle (1 MB; full bits change no result).
 FILTER_BITS = 1 << 23
-LEADERS = 4
+#: Keys that find a first partner for each document; each joins the minimum hashes of two orders.
+KEYS = 4
 
-_SEEDS = mix(np.arange(1, LEADERS + 3, dtype=np.uint64))
+_SEEDS = mix(np.arange(1, 2 * KEYS + 3, dtype=np.uint64))
 
 
 def shingle_sets(texts: list[str | None], n: int) -> list[np.ndarray]:
@@ -76,7 +77,7 @@ def _common_shingles(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per document: set size, a fingerprint of the set, minimum hashes, and its prefixes under two orders."""
+    """Per document: set size, a fingerprint of the set, keys, and its prefixes under two orders."""
     common, heat = _common_shingles(docs, n)
 
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -89,7 +90,8 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
                     continue
                 same = np.array([tokens.sum(dtype=np.uint64), mix(tokens).sum(dtype=np.uint64)]).tobytes()
                 hashed = [mix(tokens ^ seed) for seed in _SEEDS]
-                mins = [int(h.min().view(np.int64)) for h in hashed[2:]]
+                mins = np.array([h.min() for h in hashed[2:]])
+                keys = mix(mins[::2] * np.uint64(3) + mins[1::2]).view(np.int64)
                 level = np.zeros(size, dtype=np.uint64)
                 if len(common):
                     near = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
@@ -99,40 +101,49 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
                     tokens[np.argpartition((h >> np.uint64(6)) | (level << np.uint64(58)), length - 1)[:length]].view(np.int64)
                     for h in hashed[:2]
                 )
-                out.append((doc, size, same, mins, first, second))
-            yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "same", "mins", "first", "second"])
+                out.append((doc, size, same, keys, first, second))
+            yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "same", "keys", "first", "second"])
 
-    schema = "doc_id long, n_shingles long, same binary, mins array<long>, first array<long>, second array<long>"
+    schema = "doc_id long, n_shingles long, same binary, keys array<long>, first array<long>, second array<long>"
     return docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInPandas(sign, schema)
 
 
-def _listed(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``ids``, and a few more: a bitmap of fixed size stands for the ids."""
+def _sizes_allow(x: Column, y: Column, percent: int) -> Column:
+    """Whether sets of these sizes can be similar enough."""
+    return F.least(x, y) * 100 >= F.greatest(x, y) * percent
 
-    def place(doc_id: Column) -> Column:
-        return F.pmod(F.xxhash64(doc_id.cast("long")), F.lit(FILTER_BITS))
+
+def _listed(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    """The rows whose ``column`` is among ``values`` (one column), and a few more.
+
+    A bitmap of fixed size stands for the values, so other rows need not be shuffled to find out.
+    """
+
+    def place(value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(FILTER_BITS))
 
     maps = (
-        ids.select(place(F.col("doc_id")).alias("at"))
+        values.select(place(F.col(values.columns[0])).alias("at"))
         .groupBy(F.bitmap_bucket_number("at").alias("bucket"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
     )
-    rows = docs.select(F.col("doc_id").cast("long"), "text").withColumn("at", place(F.col("doc_id")))
-    rows = rows.join(F.broadcast(maps), F.bitmap_bucket_number("at") == F.col("bucket"))
+    placed = rows.withColumn("at", place(F.col(column)))
+    placed = placed.join(F.broadcast(maps), F.bitmap_bucket_number("at") == F.col("bucket"))  # FILTER_BITS in all
     byte = "conv(hex(substring(bits, cast(bitmap_bit_position(at) div 8 as int) + 1, 1)), 16, 10)"
     held = F.expr(f"shiftright(cast({byte} as int), cast(bitmap_bit_position(at) % 8 as int)) & 1 = 1")
-    return rows.where(held).select("doc_id", "text")
+    return placed.where(held).select(*rows.columns)
 
 
-def _linked(pairs: DataFrame, signed: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough: prefixes under both orders first, then the exact overlap."""
-    side = signed.select("doc_id", "n_shingles", "first", "second")
+    pairs = materialize(pairs, "jaccard_join")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    side = _listed(signatures.select("doc_id", "n_shingles", "first", "second"), "doc_id", ids).dropDuplicates(["doc_id"])
     left = side.select(F.col("doc_id").alias("a"), *[F.col(c).alias(f"a_{c}") for c in side.columns[1:]])
     right = side.select(F.col("doc_id").alias("b"), *[F.col(c).alias(f"b_{c}") for c in side.columns[1:]])
     likely = materialize(
         pairs.join(left, "a")
         .join(right, "b")
-        .where(F.least("a_n_shingles", "b_n_shingles") * 100 >= F.greatest("a_n_shingles", "b_n_shingles") * percent)
         .where(F.arrays_overlap("a_first", "b_first") & F.arrays_overlap("a_second", "b_second"))
         .select("a", "b")
         .distinct(),
@@ -145,7 +156,8 @@ def _linked(pairs: DataFrame, signed: DataFrame, docs: DataFrame, n: int, percen
             yield pd.DataFrame({"doc_id": frame["doc_id"], "shingles": found})
 
     ids = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    held = materialize(_listed(docs, ids).mapInPandas(sets, "doc_id long, shingles binary"), "jaccard_join")
+    texts = _listed(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", ids)
+    held = materialize(texts.mapInPandas(sets, "doc_id long, shingles binary"), "jaccard_join")
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -164,16 +176,18 @@ def _linked(pairs: DataFrame, signed: DataFrame, docs: DataFrame, n: int, percen
     )
 
 
-def _between_groups(signed: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _between_groups(signatures: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of documents in different groups that share a prefix token under the first order.
 
     In each token's list the members of one group, the largest there, are not
     compared with each other, so a token that a large group of near copies
     shares costs its other documents times the list.
     """
-    rows = signed.select("doc_id", "n_shingles", F.explode("first").alias("token")).join(groups, "doc_id")
+    rows = signatures.select("doc_id", "n_shingles", "first").dropDuplicates(["doc_id"]).join(groups, "doc_id")
+    rows = materialize(rows, "jaccard_join").select("doc_id", "n_shingles", "group", F.explode("first").alias("token"))
     several = rows.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    rows = materialize(rows.join(several.select("token"), "token"), "jaccard_join")
+    several = materialize(several.select("token"), "jaccard_join")
+    rows = materialize(_listed(rows, "token", several).join(several, "token"), "jaccard_join")
     sizes = rows.groupBy("token", "group").agg(F.count("*").alias("members"))
     largest = sizes.groupBy("token").agg(F.max_by("group", F.struct("members", "group")).alias("largest"))
     minor = rows.join(largest, "token").where("group <> largest")
@@ -181,7 +195,7 @@ def _between_groups(signed: DataFrame, groups: DataFrame, percent: int) -> DataF
     return (
         minor.join(rows, "token")
         .where("m_group <> group and (group = largest or m_doc_id < doc_id)")
-        .where(F.least("m_n_shingles", "n_shingles") * 100 >= F.greatest("m_n_shingles", "n_shingles") * percent)
+        .where(_sizes_allow(F.col("m_n_shingles"), F.col("n_shingles"), percent))
         .select(F.least("m_doc_id", "doc_id").alias("a"), F.greatest("m_doc_id", "doc_id").alias("b"))
         .distinct()
     )
@@ -201,19 +215,26 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     classes = materialize(
         signatures.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("first_id")), "jaccard_join"
     )
-    alone = signatures.join(classes, (F.col("doc_id") == F.col("first_id")) & (signatures["same"] == classes["same"]), "left_semi")
-    signed = materialize(alone.drop("same").dropDuplicates(["doc_id"]), "jaccard_join")
+    firsts = classes.select(F.col("same").alias("_same"), "first_id")
+    signed = signatures.select("doc_id", "n_shingles", "same", "keys").join(
+        firsts, (F.col("doc_id") == F.col("first_id")) & (F.col("same") == F.col("_same")), "left_semi"
+    )
+    signed = materialize(signed.drop("same").dropDuplicates(["doc_id"]), "jaccard_join")
 
-    keys = signed.select("doc_id", F.posexplode("mins").alias("k", "least"))
-    leaders = keys.groupBy("k", "least").agg(F.min("doc_id").alias("a"), F.count("*").alias("held")).where("held > 1")
-    stars = keys.join(leaders, ["k", "least"]).select("a", F.col("doc_id").alias("b")).where("a <> b").distinct()
-    near = materialize(_linked(stars, signed, docs, n, percent), "jaccard_join")
+    keys = signed.select("doc_id", "n_shingles", F.posexplode("keys").alias("k", "key"))
+    leaders = keys.groupBy("k", "key").agg(
+        F.min(F.struct("doc_id", "n_shingles")).alias("lead"), F.count("*").alias("held")
+    )
+    stars = keys.join(leaders.where("held > 1"), ["k", "key"]).where("doc_id <> lead.doc_id")
+    stars = stars.where(_sizes_allow(F.col("n_shingles"), F.col("lead.n_shingles"), percent))
+    stars = stars.select(F.col("lead.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
+    near = materialize(_linked(stars, signatures, docs, n, percent), "jaccard_join")
 
     grouped = connected_components(near).select(F.col("id").alias("doc_id"), "component")
     groups = signed.select("doc_id").join(grouped, "doc_id", "left")
     groups = materialize(groups.select("doc_id", F.coalesce("component", "doc_id").alias("group")), "jaccard_join")
-    apart = _between_groups(signed, groups, percent)
-    links = near.union(_linked(apart, signed, docs, n, percent))
+    apart = _between_groups(signatures, groups, percent)
+    links = near.union(_linked(apart, signatures, docs, n, percent))
 
     final = connected_components(links).select(F.col("id").alias("first_id"), "component")
     return (

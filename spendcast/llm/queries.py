@@ -36,21 +36,22 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 #: The mixture: mostly prose, and half of it English; sources of one language count alike.
-LEVELS = {
-    "domain": F.when(F.contains("text", F.lit(" | ")), "tables").otherwise("prose"),
-    "language": F.col("lang"),
-    "source": F.col("source"),
-}
 WEIGHTS = {
     "domain": {"prose": 0.9, "tables": 0.1},
     "language": {"en": 0.5, "de": 0.2, "fr": 0.15, "es": 0.15, "unknown": 0.01},
 }
 
 
+def source_levels() -> dict[str, Column]:
+    """The tree that the mixture's weights refer to."""
+    domain = F.when(F.contains("text", F.lit(" | ")), "tables").otherwise("prose")
+    return {"domain": domain, "language": F.col("lang"), "source": F.col("source")}
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents drawn for a mixture of half the corpus' size, without their texts."""
     docs = _table(spark, tables_dir, "documents")
-    return mixing.mix_sources(docs, LEVELS, WEIGHTS, share=0.5, max_epochs=4, seed=1).drop("text")
+    return mixing.mix_sources(docs, source_levels(), WEIGHTS, share=0.5, max_epochs=4, seed=1).drop("text")
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
