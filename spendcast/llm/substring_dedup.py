@@ -76,9 +76,9 @@ def prefix_part(words: np.ndarray, at: np.ndarray, frequent: np.ndarray, n: int,
 def repeated_windows(docs: DataFrame, n: int) -> DataFrame:
     """(doc_id, windows): per document, packed hashes of its ``n``-word runs that a smaller doc_id holds too.
 
-    One document may have several rows. Only one shuffle: within a batch each
-    distinct run is sent once, with its smallest document, so a passage that a
-    third of all documents share reaches its part once per batch.
+    Within a batch each distinct run is sent once, with its smallest document, so
+    a passage that a third of all documents share reaches its part once per
+    batch. What a part finds goes back in packs, one for each group of documents.
     """
     total, frequent = frequent_words(docs)
     parts = max(1, -(-total // PART_SUFFIXES))
@@ -127,15 +127,22 @@ def repeated_windows(docs: DataFrame, n: int) -> DataFrame:
             found_doc.append(doc)
             found_run.append(run)
         doc, run = np.concatenate(found_doc), np.concatenate(found_run)
+        return rows(doc % parts, doc, run, True)
+
+    def gather(frame: pd.DataFrame) -> pd.DataFrame:
+        doc = np.repeat(
+            np.frombuffer(b"".join(frame["docs"]), dtype=np.int64), np.frombuffer(b"".join(frame["lengths"]), dtype=np.int32)
+        )
         order = np.argsort(doc, kind="stable")
-        doc, run = doc[order], run[order]
+        doc, run = doc[order], np.frombuffer(b"".join(frame["runs"]), dtype=np.uint64)[order]
         at = _runs(doc)
         packs = [run[a:b].tobytes() for a, b in zip(at, np.append(at[1:], len(doc)))]
         return pd.DataFrame({"doc_id": doc[at], "windows": packs})
 
     sent = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
-    sent = sent.mapInPandas(suffixes, "part long, settled boolean, docs binary, lengths binary, runs binary")
-    return sent.groupBy("part").applyInPandas(subtree, "doc_id long, windows binary")
+    packs = "part long, settled boolean, docs binary, lengths binary, runs binary"
+    found = sent.mapInPandas(suffixes, packs).groupBy("part").applyInPandas(subtree, packs)
+    return found.groupBy("part").applyInPandas(gather, "doc_id long, windows binary")
 
 
 def cut_words(text: str, repeated: np.ndarray, n: int) -> tuple[str, int, int]:
@@ -171,16 +178,16 @@ def cut_repeated_passages(docs: DataFrame, n: int = 13) -> DataFrame:
     cut. Copies of one row (same doc_id) are cut alike. An empty table gives
     an empty one.
     """
-    found = repeated_windows(docs, n).groupBy("doc_id").agg(F.collect_list("windows").alias("windows"))
+    found = repeated_windows(docs, n)
 
     @F.pandas_udf("text string, n_words long, n_removed long")
     def cut(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
         out = []
-        for text, packs in zip(texts, repeated):
-            if packs is None or not len(packs):
+        for text, runs in zip(texts, repeated):
+            if runs is None:
                 out.append((text, len((text or "").encode("utf-8", "surrogatepass").split()), 0))
             else:
-                out.append(cut_words(text, np.frombuffer(b"".join(packs), dtype=np.uint64), n))
+                out.append(cut_words(text, np.frombuffer(runs, dtype=np.uint64), n))
         return pd.DataFrame(out, columns=["text", "n_words", "n_removed"])
 
     rows = packed(docs).join(found, F.col("doc.doc_id") == found.doc_id, "left")
