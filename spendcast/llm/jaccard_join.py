@@ -2,9 +2,9 @@
 
 If two sets have Jaccard similarity ``t`` or more, then under any common order
 of the tokens their first ``size - ceil(t * size) + 1`` tokens share one. The
-join takes candidates from such prefixes under one order, keeps those that
-share a prefix token under a second order too, and counts the overlap of the
-rest exactly. All orders put shingles that many documents hold last, which keeps
+join takes candidates from such prefixes under one order, keeps those whose
+prefixes under both orders share a token and leave enough room for the others,
+and counts the overlap of the rest exactly. All orders put shingles that many documents hold last, which keeps
 the lists of documents per token short.
 
 Only groups are wanted, so not every pair is compared: documents with equal sets
@@ -77,7 +77,10 @@ def _common_shingles(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per document: set size, a fingerprint of the set, keys, and its prefixes under two orders."""
+    """Per document: set size, a fingerprint of the set, keys, and its prefixes under two orders.
+
+    A prefix holds the places of its tokens in the order, which stand for the tokens.
+    """
     common, heat = _common_shingles(docs, n)
 
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -98,7 +101,7 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
                     level = np.where(common[near] == tokens, heat[near], np.uint64(0))
                 length = size - -(-percent * size // 100) + 1
                 first, second = (
-                    tokens[np.argpartition((h >> np.uint64(6)) | (level << np.uint64(58)), length - 1)[:length]].view(np.int64)
+                    np.sort(np.partition((h >> np.uint64(6)) | (level << np.uint64(58)), length - 1)[:length]).view(np.int64)
                     for h in hashed[:2]
                 )
                 out.append((doc, size, same, keys, first, second))
@@ -108,6 +111,20 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInPandas(sign, schema)
 
 
+def may_overlap(x_size: int, y_size: int, x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether sets of these sizes can be similar enough, given their sorted prefixes under one order.
+
+    Up to the place where the shorter prefix ends both sets are known, and so is
+    which tokens there one set has and the other lacks.
+    """
+    end = min(x[-1], y[-1])
+    x, y = x[: np.searchsorted(x, end, "right")], y[: np.searchsorted(y, end, "right")]
+    both = np.sort(np.concatenate((x, y)))
+    shared = int((both[1:] == both[:-1]).sum())
+    most = shared + min(x_size - len(x), y_size - len(y))
+    return shared > 0 and 100 * most >= percent * (x_size + y_size - most)
+
+
 def _sizes_allow(x: Column, y: Column, percent: int) -> Column:
     """Whether sets of these sizes can be similar enough."""
     return F.least(x, y) * 100 >= F.greatest(x, y) * percent
@@ -141,10 +158,16 @@ def _linked(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, n: int, pe
     side = _listed(signatures.select("doc_id", "n_shingles", "first", "second"), "doc_id", ids).dropDuplicates(["doc_id"])
     left = side.select(F.col("doc_id").alias("a"), *[F.col(c).alias(f"a_{c}") for c in side.columns[1:]])
     right = side.select(F.col("doc_id").alias("b"), *[F.col(c).alias(f"b_{c}") for c in side.columns[1:]])
+
+    def overlap_possible(x_sizes: pd.Series, y_sizes: pd.Series, x_prefixes: pd.Series, y_prefixes: pd.Series) -> pd.Series:
+        return pd.Series([may_overlap(*pair, percent) for pair in zip(x_sizes, y_sizes, x_prefixes, y_prefixes)], dtype=bool)
+
+    possible = F.pandas_udf(overlap_possible, "boolean")
     likely = materialize(
         pairs.join(left, "a")
         .join(right, "b")
-        .where(F.arrays_overlap("a_first", "b_first") & F.arrays_overlap("a_second", "b_second"))
+        .where(possible("a_n_shingles", "b_n_shingles", "a_first", "b_first"))
+        .where(possible("a_n_shingles", "b_n_shingles", "a_second", "b_second"))
         .select("a", "b")
         .distinct(),
         "jaccard_join",
