@@ -52,12 +52,12 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, length: int = SE
     (of the ids as little-endian unsigned 32-bit numbers). Only the first piece
     of a document may be shorter than the others. A null text is an empty one.
     """
-    from spendcast.llm.tokens import Encoder
+    from spendcast.llm.tokens import shared_encoder
 
     model = docs.sparkSession.sparkContext.broadcast(Path(tokenizer or default_tokenizer()).read_text(encoding="utf-8"))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(model.value)
+        encoder = shared_encoder(model.value)
         for frame in frames_of(frames):
             out = []
             for doc, ids in zip(frame["doc_id"], encoder.encode(frame["text"].tolist())):

@@ -16,7 +16,19 @@ from spendcast.llm.texthash import SLICE, span_hashes, spaces
 
 #: White space beyond ASCII: texts that hold any are encoded in one go.
 _OTHER_SPACES = re.compile("[\x1c-\x1f\x85\xa0  -     　]")
-_POOL = 4_000_000
+#: Distinct parts whose ids are kept.
+_KEPT = 1_000_000
+
+_encoders: dict[int, Encoder] = {}
+
+
+def shared_encoder(model: str) -> Encoder:
+    """This process' encoder for a tokenizer; later tasks go on with the parts it has seen."""
+    key = hash(model)
+    if key not in _encoders:
+        _encoders.clear()
+        _encoders[key] = Encoder(model)
+    return _encoders[key]
 
 
 class Encoder:
@@ -66,7 +78,7 @@ class Encoder:
         return out
 
     def _group(self, group: list[tuple[int, bytes]], out: list[np.ndarray]) -> None:
-        if self.used > _POOL:
+        if len(self.seen) > _KEPT:
             self._clear()
         raw = b"".join(r for _, r in group)
         data = np.frombuffer(raw, dtype=np.uint8)
