@@ -27,7 +27,7 @@ from spendcast.llm.texthash import mix, pieces, text_words, windows
 from spendcast.session import materialize
 
 #: At most so many common shingles are ordered by their counts; the rest count as rare, which changes no result.
-COMMON_SHINGLES = 100_000
+COMMON_SHINGLES = 200_000
 #: Bits of the filter that keeps texts without a candidate partner out of the shuffle (1 MB; full bits change no result).
 FILTER_BITS = 1 << 23
 #: Keys that find a first partner for each document; each joins the minimum hashes of two orders.
@@ -66,10 +66,10 @@ def _common_shingles(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
             tokens = np.sort(np.concatenate(shingle_sets(frame["text"].tolist(), n)))
             at = np.flatnonzero(np.concatenate(([len(tokens) > 0], tokens[1:] != tokens[:-1])))
             times = np.diff(np.append(at, len(tokens)))
-            yield pd.DataFrame({"token": tokens[at][times > 2].view(np.int64), "times": times[times > 2]})
+            yield pd.DataFrame({"token": tokens[at][times > 1].view(np.int64), "times": times[times > 1]})
 
     counts = docs.select("text").where("text is not null").mapInPandas(count, "token long, times long")
-    sums = counts.groupBy("token").agg(F.sum("times").alias("times")).where("times > 20")
+    sums = counts.groupBy("token").agg(F.sum("times").alias("times")).where("times > 10")
     top = sums.orderBy(F.desc("times"), "token").limit(COMMON_SHINGLES).toPandas().sort_values("token")
     tokens = top["token"].to_numpy(dtype=np.int64).view(np.uint64)
     order = np.argsort(tokens)
@@ -215,13 +215,18 @@ def _between_groups(signatures: DataFrame, groups: DataFrame, percent: int) -> D
     largest = sizes.groupBy("token").agg(F.max_by("group", F.struct("members", "group")).alias("largest"))
     minor = rows.join(largest, "token").where("group <> largest")
     minor = minor.select("token", "largest", *[F.col(c).alias(f"m_{c}") for c in ("doc_id", "n_shingles", "group")])
-    return (
+    pairs = (
         minor.join(rows, "token")
         .where("m_group <> group and (group = largest or m_doc_id < doc_id)")
         .where(_sizes_allow(F.col("m_n_shingles"), F.col("n_shingles"), percent))
-        .select(F.least("m_doc_id", "doc_id").alias("a"), F.greatest("m_doc_id", "doc_id").alias("b"))
-        .distinct()
+        .groupBy(F.least("m_doc_id", "doc_id").alias("a"), F.greatest("m_doc_id", "doc_id").alias("b"))
+        .agg(F.count("*").alias("shared"), F.sum(F.col("n_shingles") + F.col("m_n_shingles")).alias("sizes"), F.max(F.greatest("m_n_shingles", "n_shingles")).alias("larger"))
     )
+    # One of the two prefixes is known whole, so besides the tokens shared there the sets can share
+    # only what follows it: for the larger set, ceil(percent / 100 * size) - 1 tokens.
+    most = F.col("shared") + F.floor((F.col("larger") * percent + 99) / 100) - 1
+    both = F.col("sizes") / F.col("shared")
+    return pairs.where(100 * most >= percent * (both - most)).select("a", "b")
 
 
 def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
