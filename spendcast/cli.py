@@ -12,8 +12,14 @@ from __future__ import annotations
 import argparse
 import inspect
 
+import os
+import sys
+
 from pyspark.sql import SparkSession
 
+if __package__ in (None, ""):  # started as a file
+    sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
 from spendcast.plans import customer_tables, end_to_end, ingest, modeling, segments
 
 MODULES = [customer_tables, modeling, segments, ingest, end_to_end]

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 # Spreadsheet serial days count from this wall-clock origin.
 SERIAL_EPOCH = "1899-12-30 00:00:00"
+# The serial day after 9999-12-31.
+SERIAL_DAYS = 2958466
 
 _INT_TEXT = r"^[+-]?[0-9]+(\.0+)?$"
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_ISO_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_ISO_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])$"
 _DMY_TEXT = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
 _SERIAL_TEXT = r"^[0-9]+(\.[0-9]+)?$"
 
@@ -46,28 +48,19 @@ def parse_timestamp(text: Column) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss``, ``dd/MM/yyyy HH:mm`` or a serial day number.
 
     Impossible dates (31/02) give null, as does any other shape. A serial
-    number's fraction is the time of day, rounded to the nearest second.
+    number's fraction is the time of day, rounded to the nearest second; one
+    after 9999-12-31 gives null.
     """
 
-    def part(pattern: str, idx: int) -> Column:
-        return F.regexp_extract(text, pattern, idx).try_cast("int")
-
-    iso = F.try_make_timestamp_ntz(
-        part(_ISO_TEXT, 1), part(_ISO_TEXT, 2), part(_ISO_TEXT, 3),
-        part(_ISO_TEXT, 4), part(_ISO_TEXT, 5), part(_ISO_TEXT, 6).cast("decimal(16,6)"),
-    )
-    dmy = F.try_make_timestamp_ntz(
-        part(_DMY_TEXT, 3), part(_DMY_TEXT, 2), part(_DMY_TEXT, 1),
-        part(_DMY_TEXT, 4), part(_DMY_TEXT, 5), F.lit(0).cast("decimal(16,6)"),
+    written = F.when(text.rlike(_ISO_TEXT), text).when(
+        text.rlike(_DMY_TEXT), F.regexp_replace(text, _DMY_TEXT, "$3-$2-$1 $4:$5:00")
     )
-    serial_seconds = F.round(text.try_cast("decimal(20,9)") * F.lit(86400)).cast("long")
+    seconds = F.round(text.try_cast("decimal(20,9)") * F.lit(86400)).cast("long")
     serial = F.lit(SERIAL_EPOCH).cast("timestamp_ntz") + F.make_dt_interval(
-        F.lit(0), F.lit(0), F.lit(0), serial_seconds.cast("decimal(18,6)")
+        F.lit(0), F.lit(0), F.lit(0), seconds.cast("decimal(18,6)")
     )
-    return (
-        F.when(text.rlike(_ISO_TEXT), iso)
-        .when(text.rlike(_DMY_TEXT), dmy)
-        .when(text.rlike(_SERIAL_TEXT), serial)
+    return F.when(text.rlike(_SERIAL_TEXT), F.when(seconds < SERIAL_DAYS * 86400, serial)).otherwise(
+        written.try_cast("timestamp_ntz")
     )
 
 

@@ -73,21 +73,19 @@ def line_revenue() -> Column:
     return (F.col("Quantity") * F.col("UnitPrice")).cast("double")
 
 
-# Prices are held to this many decimal places in money sums (prices here carry three).
-PRICE_SCALE = 4
+# Decimal places that money sums keep.
+MONEY_SCALE = 10
 
 
-def exact_revenue() -> Column:
-    """Line revenue as an exact whole number of 1/10**PRICE_SCALE currency units.
+def exact_revenue(scale: int = MONEY_SCALE) -> Column:
+    """Line revenue as a decimal of 38 digits, ``scale`` of them after the point.
 
-    Float sums change with partitioning and decimal sums of this width run as
-    object arithmetic; sums of longs are exact, fast and raise on overflow
-    under ANSI mode. The unit price is rounded to PRICE_SCALE places first.
+    Float sums change with partitioning; decimal sums do not, and they hold
+    totals up to 10**(38 - scale). A revenue that is no finite number is null.
     """
-    units = F.round(F.col("UnitPrice") * F.lit(10**PRICE_SCALE)).cast("long")
-    return F.col("Quantity") * units
+    return line_revenue().try_cast(f"decimal(38,{scale})")
 
 
-def money(units: Column) -> Column:
-    """A sum of ``exact_revenue`` units as a currency double (correctly rounded)."""
-    return units.cast("double") / F.lit(float(10**PRICE_SCALE))
+def money(total: Column) -> Column:
+    """A sum of ``exact_revenue`` as a currency double."""
+    return total.cast("double")

@@ -30,7 +30,7 @@ def customer_activity(clean: DataFrame, anchors: Anchors, include_future: bool =
     """Per customer with a dated clean line: past and future aggregates.
 
     Columns: CustomerID, first_past, last_past, Frequency, past_revenue
-    (exact units), past_lines, future_revenue (exact units), future_lines.
+    (exact), past_lines, future_revenue (exact), future_lines.
     """
     date = F.col("InvoiceDate")
     past = past_condition(anchors)
@@ -132,7 +132,7 @@ def training_table(clean: DataFrame, anchors: Anchors, aov: str = "line") -> Dat
 
 
 def invoice_parts(clean: DataFrame) -> DataFrame:
-    """Clean lines summed per (customer, invoice, date): lines and exact revenue units.
+    """Clean lines summed per (customer, invoice, date): lines and exact revenue.
 
     Every customer-table figure is a sum, minimum, maximum or distinct count
     over these rows, so the lines need to be read only once. Lines of one

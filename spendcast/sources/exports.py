@@ -1,19 +1,15 @@
 """Exactly-once loading of invoice-line export files into one line table.
 
-Each export file is one Parquet file. The line table is partitioned by the
-export's file name and only ever appended to. A file counts as loaded when
-the ledger lists it or when its partition is already in the table (a stop
-between the table write and the ledger update), so a restart skips it and
-never adds its rows twice. A file's partition appears in the table only when
-its write job commits, so a file is in the table whole or not at all. Files
-whose schema does not match the declared one are not loaded and are listed
-in the ledger as rejected.
+The line table is partitioned by the export file, named by its full path. Only
+the ledger says what is loaded: it is written after the lines, and a file it
+does not list is loaded with its partition replaced. So a stop at any point
+leaves no file out, no file twice and no file in part. Files whose schema does
+not match the declared one are not loaded and are listed as rejected.
 """
 
 from __future__ import annotations
 
-import os
-from urllib.parse import unquote
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,20 +29,11 @@ def _read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame | None:
         raise
 
 
-def loaded_partitions(spark: SparkSession, table_path: str) -> set[str]:
-    """Export file names that already have a partition in the line table."""
-    try:
-        files = spark.read.parquet(table_path).inputFiles()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return set()
-        raise
-    names = set()
-    for path in files:
-        for part in path.split("/"):
-            if part.startswith("export_file="):
-                names.add(unquote(part[len("export_file="):]))
-    return names
+def file_identity(spark: SparkSession, path: str) -> str:
+    """The full path of a file, written as Spark's ``_metadata.file_path`` writes it."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return re.sub("^file:/+", "/", fs.makeQualified(jvm_path).toUri().toString())
 
 
 def schema_problem(found: T.StructType, declared: T.StructType = INVOICE_LINES) -> str | None:
@@ -69,27 +56,29 @@ def ingest_exports(
 ) -> dict[str, list[str]]:
     """Load the export files not yet in the ledger; return the files loaded, skipped and rejected."""
     ledger = _read_ledger(spark, ledger_path)
-    done = loaded_partitions(spark, table_path)
+    done = set()
     if ledger is not None:
-        done |= {r["export_file"] for r in ledger.filter(F.col("status") == "loaded").select("export_file").collect()}
-    pending = [f for f in export_files if os.path.basename(f) not in done]
+        done = {r["export_file"] for r in ledger.filter(F.col("status") == "loaded").select("export_file").collect()}
+    names = {path: file_identity(spark, path) for path in export_files}
+    pending = [path for path in names if names[path] not in done]
     accepted, rejected = [], []
     for path in pending:
         problem = schema_problem(spark.read.parquet(path).schema, schema)
         (rejected if problem else accepted).append((path, problem))
     if accepted:
         lines = spark.read.schema(schema).parquet(*[p for p, _ in accepted]).select(
-            *LINE_COLUMNS, F.col("_metadata.file_name").alias("export_file")
+            *LINE_COLUMNS, F.regexp_replace("_metadata.file_path", "^file:/+", "/").alias("export_file")
         )
-        lines.write.mode("append").partitionBy("export_file").parquet(table_path)
-    entries = [(os.path.basename(p), "loaded", None) for p, _ in accepted]
-    entries += [(os.path.basename(p), "rejected", why) for p, why in rejected]
+        writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("export_file").parquet(table_path)
+    entries = [(names[p], "loaded", None) for p, _ in accepted]
+    entries += [(names[p], "rejected", why) for p, why in rejected]
     if entries:
         spark.createDataFrame(entries, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(ledger_path)
     return {
-        "loaded": [os.path.basename(p) for p, _ in accepted],
-        "skipped": [os.path.basename(f) for f in export_files if os.path.basename(f) in done],
-        "rejected": [os.path.basename(p) for p, _ in rejected],
+        "loaded": [p for p, _ in accepted],
+        "skipped": [p for p in names if names[p] in done],
+        "rejected": [p for p, _ in rejected],
     }
 
 

@@ -140,7 +140,7 @@ def _with_first_invoice_flags(clean: DataFrame, key: list[str], distinct_col: st
         .dropDuplicates([*key, distinct_col])
         .select(
             *key, F.lit(0).alias("_line"), F.lit(1).alias("_first"),
-            F.lit(None).cast("long").alias("_rev"), F.lit(None).cast("timestamp_ntz").alias("InvoiceDate"),
+            F.lit(None).cast(f"decimal(38,{rules.MONEY_SCALE})").alias("_rev"), F.lit(None).cast("timestamp_ntz").alias("InvoiceDate"),
         )
     )
     return lines.unionByName(firsts)

@@ -42,10 +42,10 @@ def test_each_file_loads_once(spark, work_dir):
     )
     table, ledger = f"{folder}/table", f"{folder}/ledger"
     first = exports.ingest_exports(spark, [a], table, ledger)
-    assert first["loaded"] == ["a.parquet"]
+    assert first["loaded"] == [a]
     second = exports.ingest_exports(spark, [a, b, bad], table, ledger)
-    assert second["loaded"] == ["b.parquet"] and second["skipped"] == ["a.parquet"]
-    assert second["rejected"] == ["bad.parquet"]
+    assert second["loaded"] == [b] and second["skipped"] == [a]
+    assert second["rejected"] == [bad]
     exports.ingest_exports(spark, [a, b], table, ledger)
     result = exports.read_line_table(spark, table)
     assert result.count() == 6
@@ -53,17 +53,33 @@ def test_each_file_loads_once(spark, work_dir):
     assert result.columns == INVOICE_LINES.fieldNames()
 
 
-def test_lost_ledger_does_not_load_twice(spark, work_dir):
+def test_only_the_ledger_counts(spark, work_dir):
     folder = f"{work_dir}/exports-ledger"
     os.makedirs(folder, exist_ok=True)
     a = _export(spark, folder, "a", _lines(3, "a.xlsx"))
     table = f"{folder}/table"
     exports.ingest_exports(spark, [a], table, f"{folder}/ledger-1")
+    # A partition that a stopped run left in part: one of the three lines.
+    part = spark.read.parquet(table).limit(1).collect()
+    rows = spark.createDataFrame(part, spark.read.parquet(table).schema)
+    rows.write.mode("overwrite").partitionBy("export_file").parquet(table)
     again = exports.ingest_exports(spark, [a], table, f"{folder}/ledger-2")
-    assert again["loaded"] == []
+    assert again["loaded"] == [a]
     assert exports.read_line_table(spark, table).count() == 3
 
 
+def test_files_of_one_name_in_two_folders(spark, work_dir):
+    folder = f"{work_dir}/exports-names"
+    for month in ("jan", "feb"):
+        os.makedirs(f"{folder}/{month}", exist_ok=True)
+    jan = _export(spark, f"{folder}/jan", "lines", _lines(3, "jan.xlsx"))
+    feb = _export(spark, f"{folder}/feb", "lines", _lines(2, "feb.xlsx"))
+    table, ledger = f"{folder}/table", f"{folder}/ledger"
+    exports.ingest_exports(spark, [jan], table, ledger)
+    assert exports.ingest_exports(spark, [jan, feb], table, ledger)["loaded"] == [feb]
+    assert exports.read_line_table(spark, table).count() == 5
+
+
 def test_read_transactions_maps_names_and_formats(spark, work_dir):
     from sqlcheck import data_dir
     from spendcast.sources import sinks, tables

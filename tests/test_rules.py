@@ -174,7 +174,7 @@ def test_approx_edges_within_rank_error(spark):
     n = len(values)
     for q, e in zip(tiers.QUARTILES, edges):
         rank = np.searchsorted(values, e)
-        assert abs(rank - q * (n - 1)) <= 0.001 * n + 1
+        assert abs(rank - q * (n - 1)) <= 0.001 * n
 
 
 METRIC_CASES = [
@@ -252,3 +252,18 @@ def test_single_scan_equals_two_pass_training_table(spark, scale):
     assert clean_lines == clean.count()
     two_pass = features.training_table(clean, anchors)
     assert sorted(map(tuple, single.collect())) == sorted(map(tuple, two_pass.collect()))
+
+
+@pytest.mark.parametrize("quantity,price,total", [(100_000, 0.00004, 4.0), (10**12, 1200.0, 1.2e15)])
+def test_money_sums_keep_small_prices_and_large_totals(spark, quantity, price, total):
+    from spendcast.functions.rules import exact_revenue, money
+
+    df = spark.createDataFrame([(quantity, price)], "Quantity long, UnitPrice double")
+    assert df.agg(money(F.sum(exact_revenue()))).first()[0] == total
+
+
+@pytest.mark.parametrize("text", ["20221001", "99999999999", "2022-01-01 10:00:60", "31/02/2022 10:00"])
+def test_unreadable_dates_are_null(spark, text):
+    from spendcast.functions.cells import parse_timestamp
+
+    assert spark.createDataFrame([(text,)], "t string").select(parse_timestamp(F.col("t"))).first()[0] is None
