@@ -20,9 +20,9 @@ from pyspark.sql import SparkSession
 if __package__ in (None, ""):  # started as a file
     sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from spendcast.plans import customer_tables, end_to_end, ingest, modeling, segments
+from spendcast.plans import customer_tables, end_to_end, ingest, loyalty, modeling, segments
 
-MODULES = [customer_tables, modeling, segments, ingest, end_to_end]
+MODULES = [customer_tables, modeling, segments, loyalty, ingest, end_to_end]
 
 
 def jobs() -> dict:

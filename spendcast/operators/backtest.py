@@ -159,17 +159,18 @@ def horizon_retention(clean: DataFrame, horizons: list[int]) -> DataFrame:
 
     A customer is in the past of cutoff c if its first dated clean line is
     before c, and retained if its last one is at or after c. The lines are
-    read once, into materialized invoice-level sums.
+    read once, into a materialized table of these two dates per customer.
     """
     spark = clean.sparkSession
-    parts = materialize(invoice_parts(clean))
-    latest, cutoffs = monthly_cutoffs(parts, max(horizons))
+    span = materialize(
+        clean.filter(F.col("InvoiceDate").isNotNull())
+        .groupBy("CustomerID")
+        .agg(F.min("InvoiceDate").alias("first_d"), F.max("InvoiceDate").alias("last_d"))
+    )
+    latest, cutoffs = monthly_cutoffs(span.select(F.col("last_d").alias("InvoiceDate")), max(horizons))
     schema = "horizon_months int, cutoff timestamp_ntz, customers bigint, retained bigint, retention_pct double"
     if latest is None:
         return spark.createDataFrame([(h, None, 0, 0, None) for h in horizons], schema)
-    span = parts.filter(F.col("InvoiceDate").isNotNull()).groupBy("CustomerID").agg(
-        F.min("InvoiceDate").alias("first_d"), F.max("InvoiceDate").alias("last_d")
-    )
     aggs = []
     for h in horizons:
         c = ntz_literal(cutoffs[h])

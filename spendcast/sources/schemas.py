@@ -59,7 +59,16 @@ MODEL_PREDICTIONS = T.StructType(
     ]
 )
 
+PRODUCT_COSTS = T.StructType(
+    [
+        T.StructField("StockCode", T.StringType()),
+        T.StructField("unit_cost", T.DoubleType()),
+        T.StructField("valid_from", T.TimestampNTZType()),
+    ]
+)
+
 TABLES = {
+    "product_costs": PRODUCT_COSTS,
     "invoice_lines": INVOICE_LINES,
     "sheet_rows": SHEET_ROWS,
     "tier_playbook": TIER_PLAYBOOK,

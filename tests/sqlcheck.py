@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLE_NAMES = ["invoice_lines", "sheet_rows", "tier_playbook", "customer_scores", "model_predictions"]
+TABLE_NAMES = ["invoice_lines", "sheet_rows", "tier_playbook", "customer_scores", "model_predictions", "product_costs"]
 
 
 def data_dir(scale: str) -> str:

@@ -8,7 +8,7 @@ import pytest
 from sqlcheck import assert_same_rows, data_dir, duck_for
 from spendcast.plans import customer_tables as ct
 from spendcast.plans import customer_tables_sql as cq
-from spendcast.plans import end_to_end, ingest, modeling, segments
+from spendcast.plans import end_to_end, ingest, loyalty, modeling, segments
 from spendcast.plans import ingest_sql as iq
 from spendcast.plans import segments_sql as sq
 
@@ -46,6 +46,9 @@ CASES = [
     ("report_export", segments.report_export, sq.SEGMENT_SUMMARY_SQL),
     ("prediction_metrics", modeling.prediction_metrics, sq.PREDICTION_METRICS_SQL),
     ("prediction_metrics_log_scale", modeling.prediction_metrics_log_scale, sq.PREDICTION_METRICS_LOG_SCALE_SQL),
+    ("cohort_retention", loyalty.cohort_retention, loyalty.COHORT_RETENTION_SQL),
+    ("purchase_gap_features", loyalty.purchase_gap_features, loyalty.PURCHASE_GAP_FEATURES_SQL),
+    ("profit_based_value", loyalty.profit_based_value, loyalty.PROFIT_BASED_VALUE_SQL),
     ("parse_invoice_dates", ingest.parse_invoice_dates, iq.PARSE_INVOICE_DATES_SQL),
     ("workbook_ingest", ingest.workbook_ingest, iq.WORKBOOK_INGEST_SQL),
     ("workbook_quarantine", ingest.workbook_quarantine, iq.WORKBOOK_QUARANTINE_SQL),
