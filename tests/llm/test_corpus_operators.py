@@ -229,3 +229,20 @@ def test_operators_keep_other_columns(spark, docs):
     named = docs.withColumns({c: F.lit("own") for c in ("doc", "found", "at", "windows", "bucket")})
     assert substring_dedup.cut_repeated_passages(named).where("windows = 'own' and doc = 'own'").count() == docs.count()
     assert mixing.mix_sources(named, {"language": F.col("lang")}, {}).where("bucket = 'own'").count() > 0
+
+
+def test_encoder_gives_the_tokenizers_ids_for_odd_texts():
+    from tokenizers import Tokenizer
+
+    from spendcast.llm.packing import default_tokenizer
+    from spendcast.llm.tokens import Encoder
+
+    with open(default_tokenizer(), encoding="utf-8") as file:
+        model = file.read()
+    plain = Tokenizer.from_str(model)
+    plain.encode_special_tokens = True
+    texts = ["", " ", "\n", "a", "  b  ", "x\n\n y\t", "é  ü <|endoftext|> 漢字 z", "a b c", None, "it's  1234 \r\n\r\n end ", " ".join(_prose(5, 3000))]
+    encoder = Encoder(model)
+    for _ in range(2):  # the second time all parts are known
+        for text, ids in zip(texts, encoder.encode(texts)):
+            assert ids.tolist() == plain.encode(text or "", add_special_tokens=False).ids
