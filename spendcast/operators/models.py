@@ -126,7 +126,7 @@ def feature_importance(model: PipelineModel) -> list[tuple[str, float]]:
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    model.write().save(path)
 
 
 def load_model(path: str) -> PipelineModel:

@@ -9,8 +9,9 @@
 
 Every stage reads its input from what the previous stage wrote, so a stage
 can be rerun alone, a lost executor only costs the current stage, and the
-lineage of the models never reaches back to the invoice lines. Every output
-is written with overwrite, so a rerun after a stop replaces it.
+lineage of the models never reaches back to the invoice lines. Every run
+writes all its outputs to a new folder, so a rerun after a stop never mixes with
+what the stopped run left; the newest folder sorts last.
 """
 
 from __future__ import annotations
@@ -133,21 +134,23 @@ def train_models(spark: SparkSession, table: DataFrame, paths: RunPaths, forest_
     ]))
 
 
-def score_and_tier(spark: SparkSession, table: DataFrame, paths: RunPaths, duplicates: str = "raise") -> DataFrame:
-    """Score every customer with the saved forest, tier them, write customers and the tier summary.
+def score_and_tier(
+    spark: SparkSession, table: DataFrame, paths: RunPaths, duplicates: str = "keep", model_path: str | None = None
+) -> DataFrame:
+    """Score every customer with a saved forest (by default this run's), tier them, write customers and the tier summary.
 
-    With ``duplicates="raise"`` repeated quartile edges (for example when a
-    quarter of customers are scored exactly 0) fail the run; ``"keep"``
-    gives tied scores the lowest tier that holds them.
+    Quartile edges repeat when, for example, a quarter of all customers are
+    scored exactly 0. Tied scores then get the lowest tier that holds them, and
+    a tier may stay empty; ``duplicates="raise"`` fails the run instead.
     """
-    forest = models.load_model(paths.forest_model)
+    forest = models.load_model(model_path or paths.forest_model)
     scored = models.predict(forest, table, "PredictedCLV")
     sinks.write_parquet(scored, f"{paths.root}/scored_parquet")
     scored = spark.read.parquet(f"{paths.root}/scored_parquet")
     tiered = tiers.assign_segments(scored, "PredictedCLV", duplicates=duplicates).select(*SCORED_COLUMNS)
     sinks.write_csv(tiered, paths.scored_customers)
     customers = sinks.read_csv(spark, paths.scored_customers, tiered.schema)
-    summary = tiers.segment_summary(customers, score="PredictedCLV").withColumn(
+    summary = tiers.segment_summary(tiered, score="PredictedCLV").withColumn(
         "_rank", tiers.tier_rank(F.col("Segment"))
     )
     sinks.write_single_csv(summary, paths.tier_summary, order_by=["_rank"], drop=["_rank"])
@@ -155,8 +158,8 @@ def score_and_tier(spark: SparkSession, table: DataFrame, paths: RunPaths, dupli
 
 
 def _paths(spark: SparkSession, job: str, out_dir: str | None) -> RunPaths:
-    """Outputs under ``out_dir`` if given (a rerun there replaces them), else a fresh run folder."""
-    return RunPaths(out_dir or run_dir(spark, job))
+    """A fresh folder for the run's outputs, in ``out_dir`` if given."""
+    return RunPaths(run_dir(spark, job, out_dir))
 
 
 def customer_value_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -181,17 +184,25 @@ def train_and_compare_models(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def score_and_tier_customers(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, duplicates: str = "raise"
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    duplicates: str = "keep",
+    model_path: str | None = None,
 ) -> DataFrame:
-    """Every customer scored by the saved forest and placed in a value tier."""
+    """Every customer scored by a saved forest and placed in a value tier.
+
+    ``model_path`` names a forest saved earlier; without it one is fitted and saved first.
+    """
     paths = _paths(spark, "score_and_tier_customers", out_dir)
     table = build_dataset(spark, tables.invoice_lines(spark, tables_dir), paths)
-    train_models(spark, table, paths)
-    return score_and_tier(spark, table, paths, duplicates).select("CustomerID", "PredictedCLV", "Segment")
+    if model_path is None:
+        train_models(spark, table, paths)
+    return score_and_tier(spark, table, paths, duplicates, model_path).select("CustomerID", "PredictedCLV", "Segment")
 
 
 def clv_end_to_end(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, duplicates: str = "raise"
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, duplicates: str = "keep"
 ) -> DataFrame:
     """The whole run: customer table, model comparison, forest scores, tiers, reports and model."""
     paths = _paths(spark, "clv_end_to_end", out_dir)

@@ -1,7 +1,7 @@
 """Jobs that load raw worksheet rows into typed invoice lines.
 
-Typed lines and quarantined rows are written to the shared folder with
-overwrite, so rerunning after a stop leaves each worksheet row written once.
+Typed lines and quarantined rows are written to a new folder for each run, so
+rerunning after a stop gives a table with each worksheet row once.
 The rows are de-duplicated and typed once and both outputs are cut from that.
 """
 
@@ -26,7 +26,7 @@ def workbook_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def workbook_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type worksheet rows into invoice lines; write the lines and the quarantine; read the lines back."""
     rows = tables.sheet_rows(spark, tables_dir)
-    path = out_dir or run_dir(spark, "workbook_ingest")
+    path = run_dir(spark, "workbook_ingest", out_dir)
     parsed = materialize(workbooks.parsed_rows(rows))
     sinks.write_parquet(workbooks.typed_lines(rows, parsed), f"{path}/lines")
     sinks.write_parquet(workbooks.quarantine(rows, parsed), f"{path}/quarantine")

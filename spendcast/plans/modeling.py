@@ -81,18 +81,13 @@ def forest_holdout_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _test_metrics(forest_predictions(spark, tables_dir), "Random Forest")
 
 
-def _fit_and_save(spark: SparkSession, tables_dir: str, job: str) -> tuple[str, int, DataFrame]:
-    data, work = _prepared(spark, tables_dir, job)
+def fit_forest_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the forest on train customers and save it; returns where it was saved."""
+    data, work = _prepared(spark, tables_dir, "fit_forest_model")
     model = models.fit_forest(data.filter(F.col("split") == "train"))
     path = f"{work}/forest_model"
     models.save_model(model, path)
-    return path, len(model.stages[-1].trees), data
-
-
-def fit_forest_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit the forest on train customers and save it; returns where it was saved."""
-    path, trees, _ = _fit_and_save(spark, tables_dir, "fit_forest_model")
-    return spark.createDataFrame([(path, trees)], "model_path string, trees int")
+    return spark.createDataFrame([(path, len(model.stages[-1].trees))], "model_path string, trees int")
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,10 +97,15 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(models.feature_importance(model), "Feature string, Importance double")
 
 
-def score_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Save the fitted forest, reload it, and score every training customer with it."""
-    path, _, customers = _fit_and_save(spark, tables_dir, "score_saved_model")
-    model = models.load_model(path)
+def score_saved_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every training customer scored by the forest that ``fit_forest_model`` saved at ``model_path``.
+
+    Without a path the forest is fitted and saved first, then loaded from there.
+    """
+    if model_path is None:
+        model_path = fit_forest_model(spark, tables_dir).first()["model_path"]
+    customers = materialized_training_table(spark, tables_dir, run_dir(spark, "score_saved_model"))
+    model = models.load_model(model_path)
     return models.predict(model, customers, output="PredictedCLV").select("CustomerID", "PredictedCLV")
 
 

@@ -80,7 +80,7 @@ def vip_action_list(spark: SparkSession, tables_dir: str, out_dir: str | None =
     result = vip.join(F.broadcast(action.select("Segment", "action")), "Segment", "left").select(
         "CustomerID", "score", "MonetaryValue", "Recency", "action"
     )
-    path = out_dir or run_dir(spark, "vip_action_list")
+    path = run_dir(spark, "vip_action_list", out_dir)
     sinks.write_csv(result, path)
     return sinks.read_csv(spark, path, result.schema)
 
@@ -97,7 +97,7 @@ def scored_customer_table(spark: SparkSession, tables_dir: str, out_dir: str | N
         "CustomerID", F.col("score").alias("PredictedCLV"), "Segment"
     )
     result = training_table(spark, tables_dir).join(tiered, "CustomerID", "left").select(*SCORED_COLUMNS)
-    path = out_dir or run_dir(spark, "scored_customer_table")
+    path = run_dir(spark, "scored_customer_table", out_dir)
     sinks.write_csv(result, path)
     return sinks.read_csv(spark, path, result.schema)
 
@@ -105,7 +105,7 @@ def scored_customer_table(spark: SparkSession, tables_dir: str, out_dir: str | N
 def report_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The tier summary written as one CSV file in tier order, and read back."""
     summary = segment_summary(spark, tables_dir)
-    path = out_dir or run_dir(spark, "report_export")
+    path = run_dir(spark, "report_export", out_dir)
     ranked = summary.withColumn("_rank", tiers.tier_rank(F.col("Segment")))
     sinks.write_single_csv(ranked, path, order_by=["_rank"], drop=["_rank"])
     return sinks.read_csv(spark, path, TIER_SUMMARY)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,9 +37,14 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared folder."""
-    return f"{shared_dir(spark)}/spendcast/{job}/{uuid.uuid4().hex}"
+def run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
+    """A fresh folder for one run of ``job``, in ``out_dir`` or else under the shared folder.
+
+    Its name starts with the time in UTC, so the newest run sorts last. Earlier
+    runs and anything else in ``out_dir`` stay untouched.
+    """
+    parent = out_dir.rstrip("/") if out_dir else f"{shared_dir(spark)}/spendcast/{job}"
+    return f"{parent}/run-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame, job: str = "steps") -> DataFrame:

@@ -1,9 +1,8 @@
 """Writers for result tables and their read-back.
 
 Customer-level tables are written in parallel, one file per partition.
-Reports (a handful of rows) are written as a single ordered file. Every
-write replaces earlier output at the same path, so a rerun after a stop
-leaves one complete copy.
+Reports (a handful of rows) are written as a single ordered file. A path that
+exists already is never replaced: the write fails instead.
 """
 
 from __future__ import annotations
@@ -13,10 +12,9 @@ from pyspark.sql import types as T
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header, one file per partition, overwriting; text is kept exactly, spaces included."""
+    """CSV with a header, one file per partition; text is kept exactly, spaces included."""
     (
-        df.write.mode("overwrite")
-        .option("header", True)
+        df.write.option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -58,5 +56,5 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).parquet(path)
+def write_parquet(df: DataFrame, path: str) -> None:
+    df.write.parquet(path)

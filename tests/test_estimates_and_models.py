@@ -126,18 +126,20 @@ def test_model_comparison_matches_single_model_metrics(spark):
             assert row[name] == pytest.approx(single[name], rel=1e-9), (single["Model"], name)
 
 
-def test_end_to_end_rerun_replaces_outputs(spark, work_dir):
+def test_end_to_end_rerun_writes_a_complete_new_folder(spark, tmp_path):
     import glob
 
     from spendcast.plans import end_to_end
 
     folder = data_dir("sf0.01")
-    out = f"{work_dir}/e2e-rerun"
-    first = end_to_end.clv_end_to_end(spark, folder, out_dir=out)
-    first_rows = sorted(map(tuple, first.collect()))
-    second = end_to_end.clv_end_to_end(spark, folder, out_dir=out)
-    assert sorted(map(tuple, second.collect())) == first_rows
-    paths = end_to_end.RunPaths(out)
+    (tmp_path / "notes.txt").write_text("kept")
+    first = end_to_end.clv_end_to_end(spark, folder, out_dir=str(tmp_path))
+    second = end_to_end.clv_end_to_end(spark, folder, out_dir=str(tmp_path))
+    assert sorted(map(tuple, second.collect())) == sorted(map(tuple, first.collect()))
+    assert (tmp_path / "notes.txt").read_text() == "kept"
+    runs = sorted(glob.glob(f"{tmp_path}/run-*"))
+    assert len(runs) == 2 and all(runs[1] in file for file in second.inputFiles())
+    paths = end_to_end.RunPaths(runs[1])
     for written in (paths.scored_customers, paths.model_results, paths.feature_importance, paths.tier_summary):
         assert len(glob.glob(f"{written}/_SUCCESS")) == 1
     assert len(glob.glob(f"{paths.tier_summary}/*.csv")) == 1
@@ -145,3 +147,37 @@ def test_end_to_end_rerun_replaces_outputs(spark, work_dir):
     assert [r["Segment"] for r in summary] == ["Low", "Mid", "High", "VIP"]
     results = spark.read.option("header", True).csv(paths.model_results).collect()
     assert [r["Model"] for r in results] == ["Linear Regression", "Random Forest"]
+
+
+def test_saved_forest_scores_in_a_fresh_process_without_fitting(spark):
+    import subprocess
+    import sys
+
+    from spendcast.plans import end_to_end
+
+    folder = data_dir("sf0.01")
+    saved = modeling.fit_forest_model(spark, folder).first()
+    assert saved["trees"] == 100
+    job = """
+import sys
+from pyspark.sql import SparkSession
+from spendcast.operators import models
+from spendcast.plans import modeling
+models.fit_forest = None
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+rows = modeling.score_saved_model(spark, sys.argv[1], sys.argv[2]).collect()
+print("SCORES", repr(sorted(map(tuple, rows))))
+"""
+    done = subprocess.run([sys.executable, "-c", job, folder, saved["model_path"]], capture_output=True, text=True, check=True)
+    tiered = end_to_end.score_and_tier_customers(spark, folder, model_path=saved["model_path"]).collect()
+    here = sorted((r["CustomerID"], r["PredictedCLV"]) for r in tiered)
+    assert done.stdout.split("SCORES ")[1].strip() == repr(here)
+    by_score = [r["Segment"] for r in sorted(tiered, key=lambda r: r["PredictedCLV"])]
+    assert by_score == sorted(by_score, key=["Low", "Mid", "High", "VIP"].index)
+
+
+def test_small_tables_with_repeated_tier_edges_run_through(spark):
+    from spendcast.plans import end_to_end
+
+    rows = end_to_end.clv_end_to_end(spark, data_dir("sf0.001")).collect()
+    assert rows and all(r["Segment"] in ("Low", "Mid", "High", "VIP") for r in rows)
