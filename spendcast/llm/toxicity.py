@@ -43,6 +43,7 @@ STANDS_FOR = {
 
 _SIGNS = "".join(STANDS_FOR)
 _DISGUISED = re.compile(rf"[{re.escape(_SIGNS)}]*[a-z][a-z{re.escape(_SIGNS)}]*")
+_LONG_RUN = re.compile(r"(.)\1{3,}", re.DOTALL)
 
 _LETTER = np.zeros(256, dtype=np.uint8)
 _LETTER[97:123] = _LETTER[65:91] = np.arange(1, 27)
@@ -79,55 +80,76 @@ def letter_model(docs: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True))
 
 
-def restore(word: str, model: np.ndarray) -> str:
-    """The likeliest plain spelling of a disguised word (lower case; spaces between letters already gone).
-
-    A sign stands for itself or a letter; a letter written three times or more stands for one or two.
-    """
-    best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+def _choices(word: str) -> list[list[str]]:
+    """What each character of a disguised word may stand for; "" where it may be a mere repeat."""
+    out = []
     for sign, run in groupby(word):
         length = len(list(run))
-        letters = STANDS_FOR.get(sign, sign)
-        times = range(1, 3) if length > 2 else (length,)
-        reached: dict[tuple[int, int], tuple[float, str]] = {}
-        for (x, y), (score, text) in best.items():
-            for letter in letters:
-                code = ord(letter) - 96
-                for n in times:
-                    a, b, total = x, y, score
-                    for _ in range(n):
-                        total += model[a, b, code]
-                        a, b = b, code
-                    if (a, b) not in reached or total > reached[a, b][0]:
-                        reached[a, b] = (total, text + letter * n)
-        best = reached
-    return max((score + model[x, y, 0], text) for (x, y), (score, text) in best.items())[1]
+        out += [[*STANDS_FOR.get(sign, sign), *([""] if length > 2 and k else [])] for k in range(length)]
+    return out
+
+
+def _step(reached: dict, choices: list[str], model: np.ndarray) -> dict:
+    """One step of the Viterbi algorithm: per last two letters, the best score and the spelling that leads there."""
+    out: dict = {}
+    for (x, y), (score, spelling) in reached.items():
+        for letter in choices:
+            state, total, longer = (x, y), score, spelling
+            if letter:
+                state = (y, int(_LETTER[ord(letter)]))
+                total, longer = score + model[x, y, state[1]], (spelling, letter)
+            if state not in out or total > out[state][0]:
+                out[state] = (total, longer)
+    return out
+
+
+def _best_end(reached: dict, model: np.ndarray) -> tuple[float, str]:
+    """Score and letters of the likeliest word that ends here."""
+    score, _, spelling = max((score + model[x, y, 0], (x, y), spelling) for (x, y), (score, spelling) in reached.items())
+    letters = []
+    while spelling:
+        spelling, letter = spelling
+        letters.append(letter)
+    return score, "".join(reversed(letters))
+
+
+def restore(word: str, model: np.ndarray) -> list[str]:
+    """The likeliest plain spellings of a disguised word (lower case).
+
+    A sign stands for a letter, and a letter written three times or more may stand for
+    fewer. Signs at the word's ends may also be no part of it ("1d10t!"), so there is a
+    spelling for each place where it can end, with and without the signs before it.
+    """
+    word = _LONG_RUN.sub(r"\1\1\1", word)
+    first, last = len(word) - len(word.lstrip(_SIGNS)), len(word.rstrip(_SIGNS))
+    choices = _choices(word)
+    found = set()
+    for begin in {0, first}:
+        reached = {(0, 0): (0.0, None)}
+        for i in range(begin, len(word)):
+            reached = _step(reached, choices[i], model)
+            if i + 1 >= last:
+                found.add(_best_end(reached, model)[1])
+    return sorted(found)
 
 
 def disguised_words(data: np.ndarray) -> list[tuple[int, str]]:
-    """Words of the bytes that look disguised, with their places: signs among letters, repeated or spaced letters."""
+    """Words of the bytes that may be disguised, with their places: with signs, letters three times in a row, or spaced letters.
+
+    Words are lower case, with one character per byte.
+    """
     letter = _LETTER[data] > 0
     sign = _IS_SIGN[data]
-    inner = np.zeros(len(data), dtype=bool)
-    inner[1:-1] = sign[1:-1] & letter[2:] & (letter[:-2] | ~_IN_WORD[data[:-2]])
-    folded = np.where(letter, _LETTER[data], 0)
-    inner[2:] |= letter[2:] & (folded[2:] == folded[1:-1]) & (folded[2:] == folded[:-2])
-    out, last = [], -1
     raw = data.tobytes()
-    stop = re.compile(rb"[\s,;?\"()]")
-    for at in np.flatnonzero(inner):
-        if at < last:
-            continue
-        begin = at
-        while begin and at - begin < 40 and not stop.match(raw, begin - 1):
-            begin -= 1
-        end = at
-        while end < len(raw) and end - at < 40 and not stop.match(raw, end):
-            end += 1
-        last = end
-        word = raw[begin:end].decode("utf-8", "replace").lower().strip(".:'*-_")
-        if _DISGUISED.fullmatch(word):
-            out.append((int(begin), word))
+    edges = np.flatnonzero(np.diff(np.concatenate(([False], letter | sign | (data >= 128), [False])).view(np.int8)))
+    starts, ends = edges[::2], edges[1::2]
+    marked = sign.copy()
+    folded = _LETTER[data]
+    marked[2:] |= letter[2:] & (folded[2:] == folded[1:-1]) & (folded[2:] == folded[:-2])
+    out = []
+    if len(starts):
+        both = np.logical_or.reduceat(letter, starts) & np.logical_or.reduceat(marked, starts)
+        out = [(a, raw[a:b].lower().decode("latin-1")) for a, b in zip(starts[both].tolist(), ends[both].tolist())]
     alone = np.zeros(len(data), dtype=bool)
     alone[1:-1] = (letter | sign)[1:-1] & ~(_IN_WORD[data[:-2]] | _IN_WORD[data[2:]])
     spaced = np.flatnonzero(alone[:-4] & alone[2:-2] & alone[4:]) if len(data) > 4 else []
@@ -145,7 +167,7 @@ def disguised_words(data: np.ndarray) -> list[tuple[int, str]]:
     return out
 
 
-def text_features(texts: list[str | None], model: np.ndarray, known: dict[str, str]) -> tuple[np.ndarray, np.ndarray]:
+def text_features(texts: list[str | None], model: np.ndarray, known: dict[str, list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the distinct words and stems of each text, restored words included: text number and hash."""
     data, begins = _joined(texts)
     places, hashes = [], []
@@ -161,15 +183,15 @@ def text_features(texts: list[str | None], model: np.ndarray, known: dict[str, s
     for a, b in slices(data):
         edges = np.flatnonzero(np.diff(np.concatenate(([False], _IN_WORD[data[a:b]], [False])).view(np.int8)))
         add(data[a:b], edges[::2] + a, edges[::2], edges[1::2])
-    restored = []
+    restored: list[tuple[int, bytes]] = []
     for at, word in disguised_words(data):
         if word not in known:
             if len(known) > 200_000:
                 known.clear()
-            known[word] = restore(word, model)
-        restored.append((at, known[word].encode()))
+            known[word] = [plain.encode("latin-1") for plain in restore(word, model)]
+        restored += [(at, plain) for plain in known[word]]
     if restored:
-        some = np.frombuffer(b" ".join(w for _, w in restored), dtype=np.uint8)
+        some = np.frombuffer(b" ".join([w for _, w in restored]), dtype=np.uint8)
         ends = np.cumsum([len(w) + 1 for _, w in restored]) - 1
         add(some, np.array([at for at, _ in restored]), ends - [len(w) for _, w in restored], ends)
     owner = np.searchsorted(begins, np.concatenate(places), side="right") - 1
@@ -183,7 +205,7 @@ class ToxicityModel:
     causes: np.ndarray
     background: float
 
-    def score(self, texts: list[str | None], known: dict[str, str]) -> np.ndarray:
+    def score(self, texts: list[str | None], known: dict[str, list[bytes]]) -> np.ndarray:
         """Probability that each text is toxic: that the background or one of its words makes it so."""
         clean = np.full(len(texts), math.log1p(-self.background))
         if len(self.features):
@@ -228,7 +250,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_P
     shared = docs.sparkSession.sparkContext.broadcast(letters)
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: dict[str, str] = {}
+        seen: dict[str, list[bytes]] = {}
         for frame in pieces(frames):
             owner, found = text_features(frame["text"].tolist(), shared.value, seen)
             order = np.argsort(owner, kind="stable")
@@ -269,7 +291,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known: dict[str, str] = {}
+        known: dict[str, list[bytes]] = {}
         for batch in batches:
             parts = [shared.value.score(p["text"].tolist(), known) for p in pieces(iter([batch.to_frame("text")]))]
             yield pd.Series(np.concatenate(parts) if parts else [], dtype=float)

@@ -225,6 +225,23 @@ def test_toxic_words_and_their_disguises(spark):
     assert toxicity.score_toxicity(known.limit(0), labels.limit(0)).count() == 0
 
 
+@pytest.fixture(scope="module")
+def toxic_words(spark):
+    """Scores texts after learning made-up insults, each in a quarter of the toxic texts, beside plain words with articles."""
+    insults = ["oridiot", "foolan", "ass", "stupor"]
+    rows = [(i, "you are a " + " a ".join(_prose(i, 30)) + (f" {insults[i // 3 % 4]}" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(240)]
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")
+    model = toxicity.learn_toxicity(spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string"), labels)
+    return lambda texts: (model.score(texts, {}) >= 0.3).tolist()
+
+
+def test_signs_side_by_side_and_at_the_end_are_read(toxic_words):
+    # Made-up disguises of the made-up insults.
+    disguised = ["orid10t", "f00lan", "a$$", "a$$!", "(a55)", "st" + "u" * 90 + "por", "you f00lan's", "\"5tup0r!!\""]
+    assert toxic_words(disguised) == [True] * len(disguised)
+    assert not any(toxic_words(["a$", "f00", "1055", "st" + "u" * 90, "$$$"]))
+
+
 def test_operators_keep_other_columns(spark, docs):
     named = docs.withColumns({c: F.lit("own") for c in ("doc", "found", "at", "windows", "bucket")})
     assert substring_dedup.cut_repeated_passages(named).where("windows = 'own' and doc = 'own'").count() == docs.count()
