@@ -35,6 +35,9 @@ ROUNDS = 100
 #: Stems are the first bytes of a word.
 STEMS = (4, 5)
 
+#: Readings of spaced letters count down to this log-likelihood below the best one.
+SPACED_MARGIN = 6.0
+
 #: What a sign in a disguised word may stand for, besides itself.
 STANDS_FOR = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
@@ -133,10 +136,54 @@ def restore(word: str, model: np.ndarray) -> list[str]:
     return sorted(found)
 
 
-def disguised_words(data: np.ndarray) -> list[tuple[int, str]]:
-    """Words of the bytes that may be disguised, with their places: with signs, letters three times in a row, or spaced letters.
+def restore_spaced(word: str, model: np.ndarray) -> list[str]:
+    """Plain words in a row of spaced letters ("a l o s e r"; lower case, without the spaces).
+
+    A word may end after each letter. The letters alone can't always tell "a loser" from
+    "aloser", so the words of all readings come back that are at most exp(SPACED_MARGIN)
+    times less likely than the likeliest.
+    """
+    choices = _choices(_LONG_RUN.sub(r"\1\1\1", word))
+    size = len(choices)
+
+    def with_gaps(reached: dict) -> dict:
+        out = dict(reached)
+        for (x, y), (score, _) in reached.items():
+            total = score + model[x, y, 0]
+            if y and ((y, 0) not in out or total > out[y, 0][0]):
+                out[y, 0] = (total, None)
+        return out
+
+    before = [{(0, 0): (0.0, None)}]
+    for some in choices:
+        before.append(with_gaps({k: (score, None) for k, (score, _) in _step(before[-1], some, model).items()}))
+    after = [{(x, y): model[x, y, 0] if y else 0.0 for x, y in before[-1]}]  # best score of the rest, from each state
+    for i in range(size - 1, -1, -1):
+        rest = {}
+        for state in before[i]:
+            ways = with_gaps(_step({state: (0.0, None)}, choices[i], model))
+            rest[state] = max(score + after[-1][k] for k, (score, _) in ways.items())
+        after.append(rest)
+    after.reverse()
+    least = after[0][0, 0] - SPACED_MARGIN
+    found = set()
+    for begin in range(size):
+        reached = {k: v for k, v in before[begin].items() if not k[1] and v[0] + after[begin][k] >= least}
+        for i in range(begin, size):
+            reached = {k: v for k, v in _step(reached, choices[i], model).items() if k[1] and v[0] + after[i + 1][k] >= least}
+            if not reached:
+                break
+            ending = {k: v for k, v in reached.items() if v[0] + model[k[0], k[1], 0] + after[i + 1][k[1], 0] >= least}
+            if ending:
+                found.add(_best_end(ending, model)[1])
+    return sorted(found)
+
+
+def disguised_words(data: np.ndarray) -> list[tuple[int, str, bool]]:
+    """Words of the bytes that may be disguised, with their places: with signs, or letters three times in a row.
 
-    Words are lower case, with one character per byte.
+    Rows of spaced letters come as one word each, marked True. Words are lower case,
+    with one character per byte.
     """
     letter = _LETTER[data] > 0
     sign = _IS_SIGN[data]
@@ -149,7 +196,7 @@ def disguised_words(data: np.ndarray) -> list[tuple[int, str]]:
     out = []
     if len(starts):
         both = np.logical_or.reduceat(letter, starts) & np.logical_or.reduceat(marked, starts)
-        out = [(a, raw[a:b].lower().decode("latin-1")) for a, b in zip(starts[both].tolist(), ends[both].tolist())]
+        out = [(a, raw[a:b].lower().decode("latin-1"), False) for a, b in zip(starts[both].tolist(), ends[both].tolist())]
     alone = np.zeros(len(data), dtype=bool)
     alone[1:-1] = (letter | sign)[1:-1] & ~(_IN_WORD[data[:-2]] | _IN_WORD[data[2:]])
     spaced = np.flatnonzero(alone[:-4] & alone[2:-2] & alone[4:]) if len(data) > 4 else []
@@ -158,12 +205,12 @@ def disguised_words(data: np.ndarray) -> list[tuple[int, str]]:
         if at < last:
             continue
         end = at
-        while end < len(data) and alone[end] and end - at < 80:
+        while end < len(data) and alone[end]:
             end += 2
         last = end
         word = raw[at:end:2].decode("ascii", "replace").lower()
         if _DISGUISED.fullmatch(word):
-            out.append((int(at), word))
+            out.append((int(at), word, True))
     return out
 
 
@@ -184,12 +231,13 @@ def text_features(texts: list[str | None], model: np.ndarray, known: dict[str, l
         edges = np.flatnonzero(np.diff(np.concatenate(([False], _IN_WORD[data[a:b]], [False])).view(np.int8)))
         add(data[a:b], edges[::2] + a, edges[::2], edges[1::2])
     restored: list[tuple[int, bytes]] = []
-    for at, word in disguised_words(data):
-        if word not in known:
+    for at, word, spaced in disguised_words(data):
+        key = " ".join(word) if spaced else word
+        if key not in known:
             if len(known) > 200_000:
                 known.clear()
-            known[word] = [plain.encode("latin-1") for plain in restore(word, model)]
-        restored += [(at, plain) for plain in known[word]]
+            known[key] = [plain.encode("latin-1") for plain in (restore_spaced if spaced else restore)(word, model)]
+        restored += [(at, plain) for plain in known[key]]
     if restored:
         some = np.frombuffer(b" ".join([w for _, w in restored]), dtype=np.uint8)
         ends = np.cumsum([len(w) + 1 for _, w in restored]) - 1

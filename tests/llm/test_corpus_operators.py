@@ -242,6 +242,13 @@ def test_signs_side_by_side_and_at_the_end_are_read(toxic_words):
     assert not any(toxic_words(["a$", "f00", "1055", "st" + "u" * 90, "$$$"]))
 
 
+def test_spaced_words_are_told_apart(toxic_words):
+    # Made-up disguises of the made-up insults.
+    disguised = ["you are a f o o l a n", "s t u p o r f o o l a n", "you a r e a s t u p o r", "a f 0 0 l a n"]
+    assert toxic_words(disguised) == [True] * len(disguised)
+    assert not any(toxic_words(["you a r e a", "a b c d e", "1 2 3 a"]))
+
+
 def test_operators_keep_other_columns(spark, docs):
     named = docs.withColumns({c: F.lit("own") for c in ("doc", "found", "at", "windows", "bucket")})
     assert substring_dedup.cut_repeated_passages(named).where("windows = 'own' and doc = 'own'").count() == docs.count()
