@@ -154,9 +154,13 @@ def _core_estimates(rows: DataFrame) -> DataFrame:
     """Centre, precision and scale per group, from the texts that lie closest together.
 
     Starts from medians and moves to the mean and covariance of the closest
-    CORE_SHARE of the texts; each step can only shrink the determinant.
+    CORE_SHARE of the texts; each step can only shrink the determinant. The group of a
+    language, or of all, that small sources use rests on all texts of the language, or of
+    the table, not only on those of the small sources.
     """
-    rows = rows.where("not base_failed").select("group", *FEATURES)
+    used = materialize(rows.select("group").distinct(), "quality")
+    labels = F.array_distinct(F.array("group", F.to_json(F.array("lang")), F.lit("[]")))
+    rows = rows.where("not base_failed").select(F.explode(labels).alias("group"), *FEATURES).join(used, "group", "left_semi")
     start = rows.groupBy("group").agg(*[F.percentile_approx(x, [0.25, 0.5, 0.75], 1000).alias(x) for x in FEATURES])
     size = len(FEATURES)
     spread = [F.greatest((F.col(x)[2] - F.col(x)[0]) / 1.35, F.lit(LEAST_SPREAD)) for x in FEATURES]
@@ -166,7 +170,9 @@ def _core_estimates(rows: DataFrame) -> DataFrame:
     for _ in range(STEPS):
         estimates = materialize(estimates, "quality")
         measured = rows.join(estimates, "group").withColumn("distance", _distance())
-        limits = measured.groupBy("group").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
+        limits = materialize(  # stored, so known to be small: the texts of a large group are not sent to one task
+            measured.groupBy("group").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit")), "quality"
+        )
         core = measured.join(limits, "group").where("distance <= limit").groupBy("group").agg(
             F.array(*[F.avg(x) for x in FEATURES]).alias("centre"),
             F.array(*[F.avg(F.col(x) * F.col(y)) for x in FEATURES for y in FEATURES]).alias("products"),
@@ -174,7 +180,7 @@ def _core_estimates(rows: DataFrame) -> DataFrame:
         estimates = core.select("group", "centre", inverse("centre", "products").alias("precision"))
     estimates = materialize(estimates, "quality")
     scale = rows.join(estimates, "group").groupBy("group").agg((F.percentile_approx(_distance(), 0.5, 1000) / CHI2_MEDIAN).alias("scale"))
-    return estimates.join(scale, "group")
+    return materialize(estimates.join(scale, "group"), "quality")
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:

@@ -188,6 +188,15 @@ def test_quality_rules(spark, none):
     assert quality.judge_quality(none).count() == 0
 
 
+def test_small_sources_are_judged_by_their_language(spark):
+    rows = [(i, " ".join(_prose(i, 80)).capitalize() + ".", "en", "web") for i in range(300)]
+    rows += [(i, " ".join(_prose(i, 80)).capitalize() + ".", "en", "tiny") for i in (900,)]
+    rows += [(901, " ".join(w + "$$$" for w in _prose(1, 80)), "en", "tiny")]
+    rows += [(902, " ".join(w + "$$$" for w in _prose(2, 80)), "fr", "tiny")]  # the only text of its language
+    found = quality.judge_quality(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id for r in found if not r.kept} == {901, 902}
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(5)
     base = rng.standard_normal((40, 16))
