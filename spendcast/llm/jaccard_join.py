@@ -275,8 +275,13 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 def keep_one_per_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without the documents that are similar to one with a smaller doc_id, directly or through others.
 
-    Rows without a doc_id stay.
+    Of rows with the same doc_id and text one stays. Rows without a doc_id all stay.
     """
     groups = similar_groups(docs.select("doc_id", "text"), n, percent)
     gone = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    left = docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    ids = docs.where("doc_id is not null").groupBy(F.col("doc_id").alias("_repeated")).count().where("count > 1")
+    repeated = materialize(ids.select("_repeated"), "jaccard_join")
+    same = F.col("doc_id") == F.col("_repeated")
+    once = left.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return left.join(repeated, same, "left_anti").union(once)

@@ -92,18 +92,23 @@ def text_statistics(texts: list[str | None]) -> pd.DataFrame:
     })
 
 
+def _text_id() -> Column:
+    """Tells rows without a doc_id apart by what they are judged by; 0 for the others."""
+    return F.when(F.col("doc_id").isNull(), F.xxhash64("text", "lang", "source")).otherwise(F.lit(0))
+
+
 def _statistics(docs: DataFrame) -> DataFrame:
-    """doc_id, language and source of every row with its counts, limits and features."""
+    """doc_id, text_id, language and source of every row with its counts, limits and features."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in pieces(frames):
             found = text_statistics(frame["text"].tolist())
-            for name in ("doc_id", "lang", "source"):
+            for name in ("doc_id", "text_id", "lang", "source"):
                 found.insert(0, name, frame[name].to_numpy())
             yield found
 
-    rows = docs.select(F.col("doc_id").cast("string"), "text", F.col("lang").cast("string"), F.col("source").cast("string"))
-    schema = "source string, lang string, doc_id string, " + ", ".join(f"{c} long" for c in COUNTS)
+    rows = docs.select(F.col("doc_id").cast("string"), _text_id().alias("text_id"), "text", F.col("lang").cast("string"), F.col("source").cast("string"))
+    schema = "source string, lang string, text_id long, doc_id string, " + ", ".join(f"{c} long" for c in COUNTS)
     rows = rows.mapInPandas(count, schema).withColumn("doc_id", F.col("doc_id").cast("long"))
     chars = F.greatest("word_chars", F.lit(1))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
@@ -183,6 +188,15 @@ def _core_estimates(rows: DataFrame) -> DataFrame:
     return materialize(estimates.join(scale, "group"), "quality")
 
 
+def _judged(docs: DataFrame) -> DataFrame:
+    """Statistics of every row with ``distance`` and ``kept``, as ``judge_quality`` describes them."""
+    rows = materialize(_with_groups(materialize(_statistics(docs), "quality")), "quality")
+    judged = rows.join(_core_estimates(rows), "group", "left")
+    weight = F.col("n_words") / (F.col("n_words") + SHORT_WORDS)
+    distance = F.coalesce(_distance() / F.greatest("scale", F.lit(1.0)) * weight, F.lit(0.0))
+    return judged.withColumns({"distance": distance, "kept": ~F.col("base_failed") & (distance <= MAX_DISTANCE)})
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Statistics and verdict per row of ``docs`` (doc_id, text, lang, source).
 
@@ -192,16 +206,10 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     MAX_DISTANCE. A null text has no words and fails; null languages and
     sources are groups of their own. An empty table gives an empty one.
     """
-    rows = materialize(_with_groups(materialize(_statistics(docs), "quality")), "quality")
-    judged = rows.join(_core_estimates(rows), "group", "left")
-    weight = F.col("n_words") / (F.col("n_words") + SHORT_WORDS)
-    distance = F.coalesce(_distance() / F.greatest("scale", F.lit(1.0)) * weight, F.lit(0.0))
-    return judged.select(
-        "doc_id", *COUNTS[:5], "base_failed", (~F.col("base_failed") & (distance <= MAX_DISTANCE)).alias("kept"), distance.alias("distance")
-    )
+    return _judged(docs).select("doc_id", *COUNTS[:5], "base_failed", "kept", "distance")
 
 
 def keep_good_texts(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that ``judge_quality`` rejects; rows without a doc_id go too."""
-    kept = judge_quality(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["_kept"], "left_semi")
+    """``docs`` without the documents that ``judge_quality`` rejects; rows without a doc_id are judged by their text."""
+    kept = _judged(docs).where("kept").select(F.col("doc_id").alias("_kept"), F.col("text_id").alias("_text")).distinct()
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]) & (_text_id() == kept["_text"]), "left_semi")

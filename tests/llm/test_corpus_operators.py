@@ -197,6 +197,18 @@ def test_small_sources_are_judged_by_their_language(spark):
     assert {r.doc_id for r in found if not r.kept} == {901, 902}
 
 
+def test_repeated_rows_stay_once_and_rows_without_an_id_are_judged(spark):
+    text = [" ".join(_prose(i, 80)).capitalize() + "." for i in range(6)]
+    rows = [(i, text[i], "en", "web") for i in range(4)] + [(1, text[1], "en", "web")] * 3 + [(2, text[5], "en", "web")]
+    rows += [(None, text[4], "en", "web"), (None, "same words " * 40, "en", "web"), (None, None, None, None)]
+    good = quality.keep_good_texts(spark.createDataFrame(rows, DOCS))
+    assert sorted(r.text for r in good.where("doc_id is null").collect()) == [text[4]]
+    left = jaccard_join.keep_one_per_group(good).collect()
+    assert sorted((-1 if r.doc_id is None else r.doc_id, r.text) for r in left) == sorted(
+        [(-1, text[4]), (2, text[5]), *[(i, text[i]) for i in range(4)]]
+    )
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(5)
     base = rng.standard_normal((40, 16))
