@@ -1,12 +1,10 @@
 """Cuts passages that an earlier document already holds.
 
-The suffixes of all texts, word by word, form one tree. It is built in parts:
-suffixes are dealt by a prefix of variable length, which runs to the first word
-that is not frequent, so each part fits a task's memory. In a part's subtree the
-internal nodes at depth ``n`` words or deeper are the repeats. Whatever repeats
-below such a node repeats at its ancestor of depth ``n`` too, so the subtrees
-are cut at that depth: a node is then a distinct run of ``n`` words, and its
-smallest document keeps the passage.
+Every run of ``n`` words is hashed, and of the documents that hold a run the
+smallest keeps it. Runs are dealt to parts by a prefix of variable length, up to
+the first word that is not frequent, so each part fits a task's memory; there equal
+hashes are found by sorting. A longer repeat is a chain of repeated runs, so no
+suffix tree is needed to find it.
 """
 
 from __future__ import annotations
@@ -21,8 +19,8 @@ from pyspark.sql import functions as F
 from spendcast.llm.columns import packed, unpacked
 from spendcast.llm.texthash import mix, pieces, text_words, windows, word_spans
 
-#: Suffixes that one part of the tree is sized for.
-PART_SUFFIXES = 2_000_000
+#: Runs of words that one part is sized for.
+PART_RUNS = 2_000_000
 #: A word is frequent if it makes up this share of all words; fewer than 1 / share words can be.
 FREQUENT_SHARE = 0.0005
 
@@ -61,7 +59,7 @@ def frequent_words(docs: DataFrame, share: float = FREQUENT_SHARE) -> tuple[int,
 
 
 def prefix_part(words: np.ndarray, at: np.ndarray, frequent: np.ndarray, n: int, parts: int) -> np.ndarray:
-    """The part of each suffix: from its words up to the first that is not frequent, ``n`` at most."""
+    """The part of each run: from its words up to the first that is not frequent, ``n`` at most."""
     common = np.isin(words, frequent)
     key, going = words[at].copy(), common[at]
     for k in range(1, n):
@@ -81,7 +79,7 @@ def repeated_windows(docs: DataFrame, n: int) -> DataFrame:
     batch. What a part finds goes back in packs, one for each group of documents.
     """
     total, frequent = frequent_words(docs)
-    parts = max(1, -(-total // PART_SUFFIXES))
+    parts = max(1, -(-total // PART_RUNS))
 
     def rows(part: np.ndarray, doc: np.ndarray, run: np.ndarray, settled: bool) -> pd.DataFrame:
         order = np.lexsort((doc, part))
@@ -94,7 +92,7 @@ def repeated_windows(docs: DataFrame, n: int) -> DataFrame:
             out.append((int(part[a]), settled, doc[a:b][first].tobytes(), lengths.tobytes(), run[a:b].tobytes()))
         return pd.DataFrame(out, columns=["part", "settled", "docs", "lengths", "runs"])
 
-    def suffixes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def hashed_runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in pieces(frames):
             ids = frame["doc_id"].to_numpy(dtype=np.int64)
             words, bounds = text_words(frame["text"].tolist())
@@ -108,7 +106,7 @@ def repeated_windows(docs: DataFrame, n: int) -> DataFrame:
             later = later[_runs(run[later] ^ mix(doc[later].view(np.uint64)))] if len(later) else later
             yield rows(doc[later] % parts, doc[later], run[later], True)
 
-    def subtree(frame: pd.DataFrame) -> pd.DataFrame:
+    def repeated_runs(frame: pd.DataFrame) -> pd.DataFrame:
         settled = frame["settled"].to_numpy(dtype=bool)
         found_doc, found_run = [], []
         for done in (True, False):
@@ -141,7 +139,7 @@ def repeated_windows(docs: DataFrame, n: int) -> DataFrame:
 
     sent = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
     packs = "part long, settled boolean, docs binary, lengths binary, runs binary"
-    found = sent.mapInPandas(suffixes, packs).groupBy("part").applyInPandas(subtree, packs)
+    found = sent.mapInPandas(hashed_runs, packs).groupBy("part").applyInPandas(repeated_runs, packs)
     return found.groupBy("part").applyInPandas(gather, "doc_id long, windows binary")
 
 
