@@ -8,7 +8,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.llm import chat, jaccard_join, language_id, licences, mixing, packing, quality, substring_dedup, toxicity, vector_dedup
+from spendcast.llm import chat, importance, jaccard_join, language_id, licences, line_dedup, mixing, packing, quality
+from spendcast.llm import substring_dedup, toxicity, vector_codes, vector_dedup
 
 #: The ASCII white space that separates words.
 SPACES = " \t\n\x0b\f\r"
@@ -104,3 +105,25 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per embedding, how many others are near-equal to it and which one stands for its group."""
     return vector_dedup.link_vectors(_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"), threshold=0.9)
+
+
+def documents_like_the_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much every document looks like the benchmark's texts, and the twentieth drawn by that."""
+    docs, target = (_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    found = importance.rank_by_likeness(docs.select("doc_id", "text"), target.select("text"), percent=5, least_words=20, seed=42)
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as a code of 16 bytes, with its error and that of all vectors of its label."""
+    coded, books = vector_codes.compress_vectors(_table(spark, tables_dir, "embeddings").select("vec_id", "embedding", "label"))
+    found = vector_codes.with_label_errors(coded)
+    digest = F.lit(books.digest() if books else None).cast("string").alias("codebooks_sha256")
+    return found.select("vec_id", "code", "error", "label_error", digest)
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its lines, how many of them many documents repeat, and a digest of the text that stays."""
+    left = line_dedup.drop_repeated_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"), least_chars=40, least_docs=5)
+    kept = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256")
+    return left.select("doc_id", "n_lines", "n_dropped", kept)
