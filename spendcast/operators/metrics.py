@@ -20,9 +20,9 @@ def regression_metrics(
     scored: DataFrame,
     label: str = "label",
     prediction: str = "prediction",
-    group: str | None = None,
+    group: str | list[str] | None = None,
 ) -> DataFrame:
-    """n, MAE, RMSE, R2 over rows with both values present, per ``group`` if given.
+    """n, MAE, RMSE, R2 over rows with both values present, per ``group`` (one column or several) if given.
 
     An infinite prediction gives infinite MAE and RMSE and an R2 of minus
     infinity (0 for a constant label).
@@ -37,7 +37,8 @@ def regression_metrics(
         (F.var_pop(y) * F.count(F.lit(1))).alias("_sst"),
     ]
     used = scored.filter(y.isNotNull() & p.isNotNull())
-    stats = used.groupBy(group).agg(*aggs) if group else used.agg(*aggs)
+    groups = [group] if isinstance(group, str) else group or []
+    stats = used.groupBy(*groups).agg(*aggs) if groups else used.agg(*aggs)
     sse, sst = F.col("_sse"), F.col("_sst")
     r2 = (
         F.when(F.col("n") < 2, F.lit(None))
@@ -45,7 +46,7 @@ def regression_metrics(
         .when(F.isnan(sse) | F.isnan(sst), F.lit(float("nan")))
         .otherwise(F.lit(1.0) - sse / sst)
     )
-    cols = ([F.col(group)] if group else []) + [
+    cols = [F.col(g) for g in groups] + [
         F.col("n").cast("long").alias("n"),
         "MAE",
         "RMSE",

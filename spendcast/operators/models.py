@@ -37,7 +37,7 @@ def assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="error")
 
 
-def _stable(train: DataFrame, partitions: int, key: str = "CustomerID") -> DataFrame:
+def stable_order(train: DataFrame, partitions: int, key: str = "CustomerID") -> DataFrame:
     """Fixed partitioning and order, so that seeded sampling repeats exactly."""
     return train.repartition(partitions, key).sortWithinPartitions(key)
 
@@ -63,9 +63,13 @@ def fit_linear(train: DataFrame, label: str = LABEL) -> PipelineModel:
     return Pipeline(stages=[assembler(), lr]).fit(train)
 
 
-def forest_partitions(rows: int, rows_per_partition: int = 4_000, most: int = 4096) -> int:
-    """Partitions for fitting: a function of the row count, so a rerun on the same data repeats."""
-    return max(1, min(most, math.ceil(rows / rows_per_partition)))
+def forest_partitions(rows: int, fewest: int = 4_000, most: int = 250_000, partitions: int = 4096) -> int:
+    """Partitions for fitting: a function of the row count, so a rerun on the same data repeats.
+
+    Each holds ``fewest`` rows until there are ``partitions`` of them; they then fill
+    up to ``most`` rows, and beyond that their number grows again.
+    """
+    return max(1, min(partitions, math.ceil(rows / fewest)), math.ceil(rows / most))
 
 
 def fit_forest(
@@ -100,7 +104,7 @@ def fit_forest(
         impurity="variance",
         maxMemoryInMB=512,
     )
-    stable = _stable(train, partitions or forest_partitions(rows))
+    stable = stable_order(train, partitions or forest_partitions(rows))
     return Pipeline(stages=[assembler(), rf]).fit(stable)
 
 

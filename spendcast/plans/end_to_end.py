@@ -11,7 +11,8 @@ Every stage reads its input from what the previous stage wrote, so a stage
 can be rerun alone, a lost executor only costs the current stage, and the
 lineage of the models never reaches back to the invoice lines. Every run
 writes all its outputs to a new folder, so a rerun after a stop never mixes with
-what the stopped run left; the newest folder sorts last.
+what the stopped run left. Its last step marks the folder as complete;
+``spendcast.session.newest_run`` names the newest such folder.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendcast.operators import cleaning, features, metrics, models, split, tiers
-from spendcast.session import run_dir
+from spendcast.session import finish_run, run_dir
 from spendcast.sources import sinks, tables
 from spendcast.sources.schemas import TRAINING_TABLE
 
@@ -162,10 +163,16 @@ def _paths(spark: SparkSession, job: str, out_dir: str | None) -> RunPaths:
     return RunPaths(run_dir(spark, job, out_dir))
 
 
+def _finished(spark: SparkSession, paths: RunPaths, result: DataFrame) -> DataFrame:
+    """Marks the run as complete, so that readers find it as the newest one."""
+    finish_run(spark, paths.root)
+    return result
+
+
 def customer_value_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Customer training table from invoice lines, written with its anchors and retention report."""
     paths = _paths(spark, "customer_value_dataset", out_dir)
-    return build_dataset(spark, tables.invoice_lines(spark, tables_dir), paths)
+    return _finished(spark, paths, build_dataset(spark, tables.invoice_lines(spark, tables_dir), paths))
 
 
 def customer_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -173,14 +180,14 @@ def customer_export(spark: SparkSession, tables_dir: str, out_dir: str | None =
     paths = _paths(spark, "customer_export", out_dir)
     table = build_dataset(spark, tables.invoice_lines(spark, tables_dir), paths)
     sinks.write_csv(table, paths.training_csv)
-    return sinks.read_csv(spark, paths.training_csv, TRAINING_TABLE)
+    return _finished(spark, paths, sinks.read_csv(spark, paths.training_csv, TRAINING_TABLE))
 
 
 def train_and_compare_models(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Linear model and forest fitted on 80% of customers and compared on the other 20%."""
     paths = _paths(spark, "train_and_compare_models", out_dir)
     table = build_dataset(spark, tables.invoice_lines(spark, tables_dir), paths)
-    return train_models(spark, table, paths)
+    return _finished(spark, paths, train_models(spark, table, paths))
 
 
 def score_and_tier_customers(
@@ -198,7 +205,8 @@ def score_and_tier_customers(
     table = build_dataset(spark, tables.invoice_lines(spark, tables_dir), paths)
     if model_path is None:
         train_models(spark, table, paths)
-    return score_and_tier(spark, table, paths, duplicates, model_path).select("CustomerID", "PredictedCLV", "Segment")
+    scored = score_and_tier(spark, table, paths, duplicates, model_path)
+    return _finished(spark, paths, scored.select("CustomerID", "PredictedCLV", "Segment"))
 
 
 def clv_end_to_end(
@@ -208,4 +216,4 @@ def clv_end_to_end(
     paths = _paths(spark, "clv_end_to_end", out_dir)
     table = build_dataset(spark, tables.invoice_lines(spark, tables_dir), paths)
     train_models(spark, table, paths)
-    return score_and_tier(spark, table, paths, duplicates)
+    return _finished(spark, paths, score_and_tier(spark, table, paths, duplicates))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spendcast.operators import tiers
 from spendcast.plans.customer_tables import training_table
-from spendcast.session import run_dir
+from spendcast.session import finish_run, run_dir
 from spendcast.sources import sinks, tables
 from spendcast.sources.schemas import TIER_SUMMARY
 
@@ -82,6 +82,7 @@ def vip_action_list(spark: SparkSession, tables_dir: str, out_dir: str | None =
     )
     path = run_dir(spark, "vip_action_list", out_dir)
     sinks.write_csv(result, path)
+    finish_run(spark, path)
     return sinks.read_csv(spark, path, result.schema)
 
 
@@ -99,6 +100,7 @@ def scored_customer_table(spark: SparkSession, tables_dir: str, out_dir: str | N
     result = training_table(spark, tables_dir).join(tiered, "CustomerID", "left").select(*SCORED_COLUMNS)
     path = run_dir(spark, "scored_customer_table", out_dir)
     sinks.write_csv(result, path)
+    finish_run(spark, path)
     return sinks.read_csv(spark, path, result.schema)
 
 
@@ -108,4 +110,5 @@ def report_export(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     path = run_dir(spark, "report_export", out_dir)
     ranked = summary.withColumn("_rank", tiers.tier_rank(F.col("Segment")))
     sinks.write_single_csv(ranked, path, order_by=["_rank"], drop=["_rank"])
+    finish_run(spark, path)
     return sinks.read_csv(spark, path, TIER_SUMMARY)

@@ -37,14 +37,43 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def _parent(spark: SparkSession, job: str, out_dir: str | None) -> str:
+    return out_dir.rstrip("/") if out_dir else f"{shared_dir(spark)}/spendcast/{job}"
+
+
 def run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     """A fresh folder for one run of ``job``, in ``out_dir`` or else under the shared folder.
 
     Its name starts with the time in UTC, so the newest run sorts last. Earlier
     runs and anything else in ``out_dir`` stay untouched.
     """
-    parent = out_dir.rstrip("/") if out_dir else f"{shared_dir(spark)}/spendcast/{job}"
-    return f"{parent}/run-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
+    return f"{_parent(spark, job, out_dir)}/run-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
+
+
+#: An empty file in a run's folder which says that all its outputs are written.
+FINISHED = "_FINISHED"
+
+
+def _folder(spark: SparkSession, path: str):
+    """A path and its file system, as Hadoop objects."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def finish_run(spark: SparkSession, path: str) -> None:
+    """Marks the run folder ``path`` as complete, so that ``newest_run`` finds it."""
+    place, fs = _folder(spark, f"{path}/{FINISHED}")
+    fs.create(place, False).close()
+
+
+def newest_run(spark: SparkSession, job: str, out_dir: str | None = None) -> str | None:
+    """The folder of the last complete run of ``job``, in ``out_dir`` or else under the shared folder; None without one.
+
+    Readers that always ask here see a new run replace the one before as soon as it is complete.
+    """
+    place, fs = _folder(spark, f"{_parent(spark, job, out_dir)}/run-*/{FINISHED}")
+    found = fs.globStatus(place) or []
+    return max((str(f.getPath().getParent()) for f in found), default=None)
 
 
 def materialize(df: DataFrame, job: str = "steps") -> DataFrame:
@@ -70,7 +99,6 @@ def clean_up(spark: SparkSession) -> int:
     """
     removed = 0
     while _made:
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_made.pop())
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        path, fs = _folder(spark, _made.pop())
         removed += bool(fs.delete(path, True))
     return removed
