@@ -7,10 +7,13 @@ prefixes under both orders share a token and leave enough room for the others,
 and counts the overlap of the rest exactly. All orders put shingles that many documents hold last, which keeps
 the lists of documents per token short.
 
-Only groups are wanted, so not every pair is compared: documents with equal sets
-count as one, each document is first compared with the smallest id that shares
-two minimum hashes with it, and the prefix join then looks only for links between
-groups that these comparisons left apart.
+Copies of one text that were each edited a little would still meet in every
+list. So documents with equal sets count as one, and those that share most of
+their minimum hashes form a cluster. Within it a document is its difference from
+the cluster's centre, the shingles that most members hold. Two sets differ by
+exactly as much as their differences do, and these are small and mostly unique,
+so the prefixes of the differences rarely meet. The ordinary prefixes are only
+compared between clusters.
 """
 
 from __future__ import annotations
@@ -22,18 +25,20 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendcast.llm.bitmaps import listed
 from spendcast.llm.components import connected_components
 from spendcast.llm.texthash import mix, pieces, text_words, windows
 from spendcast.session import materialize
 
 #: At most so many common shingles are ordered by their counts; the rest count as rare, which changes no result.
 COMMON_SHINGLES = 200_000
-#: Bits of the filter that keeps texts without a candidate partner out of the shuffle (1 MB; full bits change no result).
-FILTER_BITS = 1 << 23
-#: Keys that find a first partner for each document; each joins the minimum hashes of two orders.
-KEYS = 4
+#: Minimum hashes of each document. Two of them make a key; documents that share one and SHARED_HASHES are clustered.
+HASHES = 16
+SHARED_HASHES = 9
+#: Members that settle a cluster's centre, about. Any centre gives the same groups; a typical one gives them sooner.
+CENTRE_MEMBERS = 9
 
-_SEEDS = mix(np.arange(1, 2 * KEYS + 3, dtype=np.uint64))
+_SEEDS = mix(np.arange(1, HASHES + 3, dtype=np.uint64))
 
 
 def shingle_sets(texts: list[str | None], n: int) -> list[np.ndarray]:
@@ -76,12 +81,21 @@ def _common_shingles(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
     return tokens[order], np.log2(top["times"].to_numpy(dtype=float) + 1).astype(np.uint64)[order]
 
 
-def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per document: set size, a fingerprint of the set, keys, and its prefixes under two orders.
+Common = tuple[np.ndarray, np.ndarray]
 
-    A prefix holds the places of its tokens in the order, which stand for the tokens.
-    """
-    common, heat = _common_shingles(docs, n)
+
+def _places(tokens: np.ndarray, hashed: np.ndarray, common: Common) -> np.ndarray:
+    """Each token's place in the order that ``hashed`` gives: rare ones first. Places stand for the tokens."""
+    shingles, heat = common
+    level = np.zeros(len(tokens), dtype=np.uint64)
+    if len(shingles) and len(tokens):
+        near = np.minimum(np.searchsorted(shingles, tokens), len(shingles) - 1)
+        level = np.where(shingles[near] == tokens, np.minimum(heat[near], np.uint64(31)), np.uint64(0))
+    return (hashed >> np.uint64(6)) | (level << np.uint64(58))  # below 2**63, so signed numbers keep the order
+
+
+def _signatures(docs: DataFrame, n: int, percent: int, common: Common) -> DataFrame:
+    """Per document: set size, a fingerprint of the set, minimum hashes, and its prefixes under two orders."""
 
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in pieces(frames):
@@ -93,21 +107,15 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
                     continue
                 same = np.array([tokens.sum(dtype=np.uint64), mix(tokens).sum(dtype=np.uint64)]).tobytes()
                 hashed = [mix(tokens ^ seed) for seed in _SEEDS]
-                mins = np.array([h.min() for h in hashed[2:]])
-                keys = mix(mins[::2] * np.uint64(3) + mins[1::2]).view(np.int64)
-                level = np.zeros(size, dtype=np.uint64)
-                if len(common):
-                    near = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
-                    level = np.where(common[near] == tokens, heat[near], np.uint64(0))
+                least = np.array([h.min() for h in hashed[2:]]).astype(np.uint32).view(np.int32)
                 length = size - -(-percent * size // 100) + 1
                 first, second = (
-                    np.sort(np.partition((h >> np.uint64(6)) | (level << np.uint64(58)), length - 1)[:length]).view(np.int64)
-                    for h in hashed[:2]
+                    np.sort(np.partition(_places(tokens, h, common), length - 1)[:length]).view(np.int64) for h in hashed[:2]
                 )
-                out.append((doc, size, same, keys, first, second))
-            yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "same", "keys", "first", "second"])
+                out.append((doc, size, same, least, first, second))
+            yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "same", "hashes", "first", "second"])
 
-    schema = "doc_id long, n_shingles long, same binary, keys array<long>, first array<long>, second array<long>"
+    schema = "doc_id long, n_shingles long, same binary, hashes array<int>, first array<long>, second array<long>"
     return docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInPandas(sign, schema)
 
 
@@ -130,32 +138,11 @@ def _sizes_allow(x: Column, y: Column, percent: int) -> Column:
     return F.least(x, y) * 100 >= F.greatest(x, y) * percent
 
 
-def _listed(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
-    """The rows whose ``column`` is among ``values`` (one column), and a few more.
-
-    A bitmap of fixed size stands for the values, so other rows need not be shuffled to find out.
-    """
-
-    def place(value: Column) -> Column:
-        return F.pmod(F.xxhash64(value), F.lit(FILTER_BITS))
-
-    maps = (
-        values.select(place(F.col(values.columns[0])).alias("at"))
-        .groupBy(F.bitmap_bucket_number("at").alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
-    )
-    placed = rows.withColumn("at", place(F.col(column)))
-    placed = placed.join(F.broadcast(maps), F.bitmap_bucket_number("at") == F.col("bucket"))  # FILTER_BITS in all
-    byte = "conv(hex(substring(bits, cast(bitmap_bit_position(at) div 8 as int) + 1, 1)), 16, 10)"
-    held = F.expr(f"shiftright(cast({byte} as int), cast(bitmap_bit_position(at) % 8 as int)) & 1 = 1")
-    return placed.where(held).select(*rows.columns)
-
-
 def _linked(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough: prefixes under both orders first, then the exact overlap."""
     pairs = materialize(pairs, "jaccard_join")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    side = _listed(signatures.select("doc_id", "n_shingles", "first", "second"), "doc_id", ids).dropDuplicates(["doc_id"])
+    side = listed(signatures.select("doc_id", "n_shingles", "first", "second"), "doc_id", ids).dropDuplicates(["doc_id"])
     left = side.select(F.col("doc_id").alias("a"), *[F.col(c).alias(f"a_{c}") for c in side.columns[1:]])
     right = side.select(F.col("doc_id").alias("b"), *[F.col(c).alias(f"b_{c}") for c in side.columns[1:]])
 
@@ -179,7 +166,7 @@ def _linked(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, n: int, pe
             yield pd.DataFrame({"doc_id": frame["doc_id"], "shingles": found})
 
     ids = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = _listed(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", ids)
+    texts = listed(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", ids)
     held = materialize(texts.mapInPandas(sets, "doc_id long, shingles binary"), "jaccard_join")
 
     @F.pandas_udf("boolean")
@@ -199,6 +186,98 @@ def _linked(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, n: int, pe
     )
 
 
+def _clusters(signed: DataFrame) -> DataFrame:
+    """(doc_id, cluster) for documents that share most minimum hashes with the smallest doc_id of one of their keys."""
+    pairs = [F.xxhash64(F.col("hashes")[i], F.col("hashes")[i + 1]) for i in range(0, HASHES, 2)]
+    keys = signed.select("doc_id", "hashes", F.posexplode(F.array(*pairs)).alias("k", "key"))
+    leaders = keys.groupBy("k", "key").agg(F.min(F.struct("doc_id", "hashes")).alias("lead"), F.count("*").alias("held"))
+    met = keys.join(leaders.where("held > 1"), ["k", "key"]).where("doc_id <> lead.doc_id")
+    shared = sum((F.col("hashes")[i] == F.col("lead.hashes")[i]).cast("int") for i in range(HASHES))
+    links = met.where(shared >= SHARED_HASHES).groupBy("doc_id").agg(F.min("lead.doc_id").alias("lead"))
+    return connected_components(links.select(F.col("lead").alias("a"), F.col("doc_id").alias("b"))).select(
+        F.col("id").alias("doc_id"), F.col("component").alias("cluster")
+    )
+
+
+def _differences(docs: DataFrame, clusters: DataFrame, n: int, common: Common) -> DataFrame:
+    """(cluster, doc_id, size, apart): each member's set as its difference from the cluster's centre.
+
+    ``apart`` starts with what the member has and the centre lacks, since few others have that too.
+    """
+
+    def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in pieces(frames):
+            found = shingle_sets(frame["text"].tolist(), n)
+            places = [np.sort(_places(s, mix(s ^ _SEEDS[0]), common)).view(np.int64) for s in found]
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "tokens": places})
+
+    texts = listed(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", clusters.select("doc_id"))
+    held = texts.mapInPandas(sets, "doc_id long, tokens array<long>").join(clusters, "doc_id").dropDuplicates(["doc_id"])
+    held = materialize(held, "jaccard_join")
+    sizes = held.groupBy("cluster").agg(F.count("*").alias("members"))
+    chosen = F.when(F.col("members") < 5, F.col("doc_id") == F.col("cluster")).otherwise(
+        F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("members") / CENTRE_MEMBERS)) == 0
+    )
+    some = materialize(held.join(sizes, "cluster").where(chosen).select("cluster", "tokens"), "jaccard_join")
+    asked = some.groupBy("cluster").agg(F.count("*").alias("asked"))
+    votes = some.select("cluster", F.explode("tokens").alias("token")).groupBy("cluster", "token").agg(F.count("*").alias("votes"))
+    centres = votes.join(asked, "cluster").where("2 * votes > asked").groupBy("cluster").agg(F.array_sort(F.collect_list("token")).alias("centre"))
+    centre = F.coalesce("centre", F.array().cast("array<long>"))
+    apart = F.concat(F.array_except("tokens", centre), F.array_except(centre, "tokens"))
+    met = held.join(materialize(centres, "jaccard_join"), "cluster", "left")
+    return met.select("cluster", "doc_id", F.size("tokens").cast("long").alias("size"), apart.alias("apart"))
+
+
+def _similar_by_difference(x: str, y: str, percent: int) -> Column:
+    """Whether the sets behind two differences from one centre are similar enough (columns size and apart of x and y)."""
+    sizes = F.col(f"{x}.size") + F.col(f"{y}.size")
+    both = F.size(F.array_intersect(f"{x}.apart", f"{y}.apart"))
+    unlike = F.size(f"{x}.apart") + F.size(f"{y}.apart") - 2 * both
+    return (100 - percent) * sizes >= (100 + percent) * unlike
+
+
+def _within_clusters(members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join all members of a cluster which are similar, directly or through others.
+
+    Let the best member be the one closest to the centre for its size. Two members so
+    close to it that their differences need not overlap are both similar to the best
+    one. All other similar pairs share a token of their differences' prefixes.
+    """
+    members = materialize(members, "jaccard_join")
+    rank = (100 + percent) * F.size("apart") - (100 - percent) * F.col("size")
+    best = members.groupBy("cluster").agg(F.min(F.struct(rank.alias("rank"), "doc_id", "size", "apart")).alias("best"))
+    marked = members.select("cluster", F.struct("doc_id", "size", "apart").alias("own")).join(materialize(best, "jaccard_join"), "cluster")
+    marked = marked.select("cluster", "own", F.col("best.doc_id").alias("best"), _similar_by_difference("own", "best", percent).alias("near"))
+    marked = materialize(marked, "jaccard_join")
+    stars = marked.where("near and own.doc_id <> best").select(F.col("best").alias("a"), F.col("own.doc_id").alias("b"))
+
+    # Among the near ones all is settled, so one of each pair is not near, and its difference has ``least`` tokens or more.
+    rest = marked.where("not near").groupBy("cluster").agg(F.min(F.size("own.apart")).alias("least"))
+    rows = marked.join(materialize(rest, "jaccard_join"), "cluster").select("cluster", "near", "least", "own.*", F.size("own.apart").alias("n"))
+    # Similar sets differ by ``most`` tokens at most, whatever the other one's size.
+    rows = rows.withColumn("most", F.floor(F.col("size") * (100 - percent) / percent))
+    other = {"small": F.greatest("n", F.when(F.col("near"), F.col("least")).otherwise(F.col("n"))), "large": F.col("n") - F.col("most")}
+    sides = []
+    for side, partner in other.items():  # the partner's difference is no smaller, or no larger, than the document's
+        shared = F.greatest(F.lit(1), F.ceil((F.col("n") + partner - F.col("most")) / 2))
+        prefix = F.slice("apart", 1, F.greatest(F.lit(0), F.col("n") - shared + 1).cast("int"))
+        part = rows.select("cluster", F.struct("doc_id", "size", "n", "near").alias(side), F.posexplode(prefix).alias(f"{side}_at", "token"))
+        sides.append(part)
+    small, large = F.col("small"), F.col("large")
+    room = F.least(small["n"] - F.col("small_at"), large["n"] - F.col("large_at"))
+    needed = (100 + percent) * (small["n"] + large["n"]) - (100 - percent) * (small["size"] + large["size"])
+    pairs = sides[0].join(sides[1], ["cluster", "token"]).where(
+        (F.struct(small["n"], small["doc_id"]) < F.struct(large["n"], large["doc_id"]))
+        & ~(small["near"] & large["near"])
+        & (2 * (100 + percent) * room >= needed)
+    )
+    pairs = materialize(pairs.select(F.col("small.doc_id").alias("a"), F.col("large.doc_id").alias("b")).distinct(), "jaccard_join")
+    sets = members.select("doc_id", F.struct("size", "apart").alias("set"))
+    met = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("set").alias("x")), "a")
+    met = met.join(sets.select(F.col("doc_id").alias("b"), F.col("set").alias("y")), "b")
+    return stars.union(met.where(_similar_by_difference("x", "y", percent)).select("a", "b"))
+
+
 def _between_groups(signatures: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of documents in different groups that share a prefix token under the first order.
 
@@ -210,7 +289,7 @@ def _between_groups(signatures: DataFrame, groups: DataFrame, percent: int) -> D
     rows = materialize(rows, "jaccard_join").select("doc_id", "n_shingles", "group", F.explode("first").alias("token"))
     several = rows.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     several = materialize(several.select("token"), "jaccard_join")
-    rows = materialize(_listed(rows, "token", several).join(several, "token"), "jaccard_join")
+    rows = materialize(listed(rows, "token", several).join(several, "token"), "jaccard_join")
     sizes = rows.groupBy("token", "group").agg(F.count("*").alias("members"))
     largest = sizes.groupBy("token").agg(F.max_by("group", F.struct("members", "group")).alias("largest"))
     minor = rows.join(largest, "token").where("group <> largest")
@@ -239,28 +318,21 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     doc_id are left out; repeated rows are all returned, in the same group. An
     empty table gives an empty one.
     """
-    signatures = materialize(_signatures(docs, n, percent), "jaccard_join")
+    common = _common_shingles(docs, n)
+    signatures = materialize(_signatures(docs, n, percent, common), "jaccard_join")
     classes = materialize(
         signatures.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("first_id")), "jaccard_join"
     )
     firsts = classes.select(F.col("same").alias("_same"), "first_id")
-    signed = signatures.select("doc_id", "n_shingles", "same", "keys").join(
+    signed = signatures.select("doc_id", "same", "hashes").join(
         firsts, (F.col("doc_id") == F.col("first_id")) & (F.col("same") == F.col("_same")), "left_semi"
     )
     signed = materialize(signed.drop("same").dropDuplicates(["doc_id"]), "jaccard_join")
 
-    keys = signed.select("doc_id", "n_shingles", F.posexplode("keys").alias("k", "key"))
-    leaders = keys.groupBy("k", "key").agg(
-        F.min(F.struct("doc_id", "n_shingles")).alias("lead"), F.count("*").alias("held")
-    )
-    stars = keys.join(leaders.where("held > 1"), ["k", "key"]).where("doc_id <> lead.doc_id")
-    stars = stars.where(_sizes_allow(F.col("n_shingles"), F.col("lead.n_shingles"), percent))
-    stars = stars.select(F.col("lead.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
-    near = materialize(_linked(stars, signatures, docs, n, percent), "jaccard_join")
-
-    grouped = connected_components(near).select(F.col("id").alias("doc_id"), "component")
-    groups = signed.select("doc_id").join(grouped, "doc_id", "left")
-    groups = materialize(groups.select("doc_id", F.coalesce("component", "doc_id").alias("group")), "jaccard_join")
+    clusters = materialize(_clusters(signed), "jaccard_join")
+    near = materialize(_within_clusters(_differences(docs, clusters, n, common), percent), "jaccard_join")
+    groups = signed.select("doc_id").join(clusters, "doc_id", "left")
+    groups = materialize(groups.select("doc_id", F.coalesce("cluster", "doc_id").alias("group")), "jaccard_join")
     apart = _between_groups(signatures, groups, percent)
     links = near.union(_linked(apart, signatures, docs, n, percent))
 
