@@ -38,7 +38,9 @@ SHARED_HASHES = 9
 #: Members that settle a cluster's centre, about. Any centre gives the same groups; a typical one gives them sooner.
 CENTRE_MEMBERS = 9
 
-_SEEDS = mix(np.arange(1, HASHES + 3, dtype=np.uint64))
+#: Two orders of the tokens for the prefixes, and factors that give the others for the minimum hashes.
+_SEEDS = mix(np.arange(1, 3, dtype=np.uint64))
+_FACTORS = mix(np.arange(3, HASHES + 3, dtype=np.uint64)) | np.uint64(1)
 
 
 def shingle_sets(texts: list[str | None], n: int) -> list[np.ndarray]:
@@ -106,11 +108,11 @@ def _signatures(docs: DataFrame, n: int, percent: int, common: Common) -> DataFr
                     out.append((doc, 0, None, [], [], []))
                     continue
                 same = np.array([tokens.sum(dtype=np.uint64), mix(tokens).sum(dtype=np.uint64)]).tobytes()
-                hashed = [mix(tokens ^ seed) for seed in _SEEDS]
-                least = np.array([h.min() for h in hashed[2:]]).astype(np.uint32).view(np.int32)
+                least = (tokens * _FACTORS[:, None]).min(axis=1).astype(np.uint32).view(np.int32)
                 length = size - -(-percent * size // 100) + 1
                 first, second = (
-                    np.sort(np.partition(_places(tokens, h, common), length - 1)[:length]).view(np.int64) for h in hashed[:2]
+                    np.sort(np.partition(_places(tokens, mix(tokens ^ seed), common), length - 1)[:length]).view(np.int64)
+                    for seed in _SEEDS
                 )
                 out.append((doc, size, same, least, first, second))
             yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "same", "hashes", "first", "second"])
