@@ -91,14 +91,21 @@ def materialize(df: DataFrame, job: str = "steps") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def clean_up(spark: SparkSession) -> int:
-    """Delete the tables that ``materialize`` wrote in this process; returns how many.
+def made_tables() -> list[str]:
+    """The tables that ``materialize`` wrote in this process and that are still there, in order."""
+    return list(_made)
+
+
+def clean_up(spark: SparkSession, tables: list[str] | None = None) -> int:
+    """Delete tables that ``materialize`` wrote in this process, by default all; returns how many.
 
     Call it once the results of the finished jobs have been written: a
     DataFrame that still reads such a table fails afterwards.
     """
     removed = 0
-    while _made:
-        path, fs = _folder(spark, _made.pop())
-        removed += bool(fs.delete(path, True))
+    for table in made_tables() if tables is None else tables:
+        if table in _made:
+            _made.remove(table)
+            path, fs = _folder(spark, table)
+            removed += bool(fs.delete(path, True))
     return removed
