@@ -99,12 +99,13 @@ def _cluster(rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
 def learn_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:
     """Learns from at most ``per_language`` texts of each language of ``labelled`` (text, lang); None without any.
 
-    The sample is drawn by a hash of the text; the driver gets its vectors, not its texts.
+    The sample is drawn by a hash of the text, and copies of a text count once; the driver gets its vectors, not its texts.
     """
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / float(1 << 40)
     known = labelled.where("lang is not null and text is not null").select("lang", "text", draw.alias("draw"))
-    sizes = known.groupBy("lang").count().select(F.col("lang").alias("_lang"), (2.0 * per_language / F.col("count")).alias("share"))
+    sizes = known.groupBy(F.col("lang").alias("_lang")).agg((2.0 * per_language / F.approx_count_distinct("draw")).alias("share"))
     some = known.join(F.broadcast(sizes), F.col("lang") == F.col("_lang")).where("draw < share")  # a row per language
+    some = some.groupBy("lang", "draw").agg(F.min("text").alias("text"))
     order = Window.partitionBy("lang").orderBy("draw")
     some = some.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
 

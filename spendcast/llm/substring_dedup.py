@@ -2,9 +2,14 @@
 
 Every run of ``n`` words is hashed, and of the documents that hold a run the
 smallest keeps it. Runs are dealt to parts by a prefix of variable length, up to
-the first word that is not frequent, so each part fits a task's memory; there equal
-hashes are found by sorting. A longer repeat is a chain of repeated runs, so no
-suffix tree is needed to find it.
+the first word that is not frequent. Such a word occurs fewer times than a task can
+hold runs, so no prefix outgrows one; a prefix of frequent words only is a whole
+run, sent once per batch. In each part equal hashes are found by sorting. A longer
+repeat is a chain of repeated runs, so no suffix tree is needed to find it.
+
+Runs count as equal if they agree in 64 bits of their hash and in their part. The
+number of parts grows with the text, so even among 10**13 runs less than one pair
+is expected to agree by chance.
 """
 
 from __future__ import annotations
@@ -16,13 +21,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendcast.llm.bitmaps import split_listed
 from spendcast.llm.columns import packed, unpacked
 from spendcast.llm.texthash import mix, pieces, text_words, windows, word_spans
+from spendcast.session import materialize
 
 #: Runs of words that one part is sized for.
 PART_RUNS = 2_000_000
-#: A word is frequent if it makes up this share of all words; fewer than 1 / share words can be.
-FREQUENT_SHARE = 0.0005
+#: A word is frequent if it occurs more often than this, or twice as often at most.
+FREQUENT = PART_RUNS // 8
 
 
 def _runs(sorted_values: np.ndarray) -> np.ndarray:
@@ -30,32 +37,30 @@ def _runs(sorted_values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate(([len(sorted_values) > 0], sorted_values[1:] != sorted_values[:-1])))
 
 
-def frequent_words(docs: DataFrame, share: float = FREQUENT_SHARE) -> tuple[int, np.ndarray]:
-    """Number of words in all texts, and the hashes of those that are at least ``share`` of them.
+def frequent_words(docs: DataFrame, often: int = FREQUENT) -> tuple[int, np.ndarray]:
+    """Number of words in all texts, and the hashes of those found ``often``: all that occur twice as often, none rarer.
 
-    A word with that share of all words has it in some batch too, so each
-    batch reports only its own frequent words.
+    Each batch reports the words that have their part of ``often`` there. What it leaves out adds up to less than ``often``.
     """
+    most = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 2  # words in all texts
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in pieces(frames):
             words = np.sort(text_words(frame["text"].tolist())[0])
             at = _runs(words)
             times = np.diff(np.append(at, len(words)))
-            often = times >= max(2, share * len(words))
+            told = times >= often * len(words) / most
             yield pd.DataFrame({
-                "word": np.append(words[at][often].view(np.int64), 0),
-                "times": np.append(times[often], 0),
-                "total": np.append(np.zeros(often.sum(), dtype=np.int64), len(words)),
+                "word": np.append(words[at][told].view(np.int64), 0),
+                "times": np.append(times[told], 0),
+                "total": np.append(np.zeros(told.sum(), dtype=np.int64), len(words)),
             })
 
     counts = docs.select("text").where("text is not null").mapInPandas(count, "word long, times long, total long")
     sums = counts.groupBy("word").agg(F.sum("times").alias("times"), F.sum("total").alias("total"))
-    # at most 1 / share rows pass in every batch, and the largest 1 / share sums hold all that pass overall
-    top = sums.orderBy(F.desc("total"), F.desc("times")).limit(int(1 / share) + 1).collect()
-    total = sum(r.total for r in top)
-    words = [r.word for r in top if r.times >= share * total and r.times]
-    return total, np.sort(np.array(words, dtype=np.int64).view(np.uint64))
+    found = sums.where((F.col("times") >= often) | (F.col("total") > 0)).toPandas()  # at most one word for each ``often`` words
+    words = found["word"][found["times"] >= often].to_numpy(dtype=np.int64)
+    return int(found["total"].sum()), np.sort(words.view(np.uint64))
 
 
 def prefix_part(words: np.ndarray, at: np.ndarray, frequent: np.ndarray, n: int, parts: int) -> np.ndarray:
@@ -176,7 +181,7 @@ def cut_repeated_passages(docs: DataFrame, n: int = 13) -> DataFrame:
     cut. Copies of one row (same doc_id) are cut alike. An empty table gives
     an empty one.
     """
-    found = repeated_windows(docs, n)
+    found = materialize(repeated_windows(docs, n), "substring_dedup")
 
     @F.pandas_udf("text string, n_words long, n_removed long")
     def cut(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
@@ -188,6 +193,8 @@ def cut_repeated_passages(docs: DataFrame, n: int = 13) -> DataFrame:
                 out.append(cut_words(text, np.frombuffer(runs, dtype=np.uint64), n))
         return pd.DataFrame(out, columns=["text", "n_words", "n_removed"])
 
-    rows = packed(docs).join(found, F.col("doc.doc_id") == found.doc_id, "left")
-    rows = rows.select("doc", cut("doc.text", "windows").alias("cut"))
+    rows = packed(docs).withColumn("id", F.col("doc.doc_id").cast("long"))
+    some, others = split_listed(rows, "id", found.select("doc_id"))  # texts without findings are not shuffled
+    some = some.join(found, F.col("id") == F.col("doc_id"), "left").select("doc", "windows")
+    rows = some.union(others.select("doc", F.lit(None).cast("binary"))).select("doc", cut("doc.text", "windows").alias("cut"))
     return unpacked(rows, docs.columns, {c: F.col("cut")[c] for c in ("text", "n_words", "n_removed")})

@@ -37,7 +37,9 @@ class Encoder:
     def __init__(self, model: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values() if token.content]
+        #: Texts that hold an added token are encoded in one go, too.
+        self.added = re.compile("|".join(added) or "(?!)")
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         #: Bytes of each token: byte-level tokenizers write every byte as one character.
         self.bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
@@ -90,7 +92,7 @@ class Encoder:
         for i, text in enumerate(texts):
             if not text:
                 continue
-            if _OTHER_SPACES.search(text):
+            if _OTHER_SPACES.search(text) or self.added.search(text):
                 out[i] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
                 continue
             raw = text.encode("utf-8", "surrogatepass")

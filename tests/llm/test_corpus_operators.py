@@ -235,6 +235,27 @@ def test_languages_held_out(spark):
     assert {r.doc_id: r.lang_pred for r in found.collect()} == {i: "und" if i >= 90 else k for i, _, k in asked}
 
 
+def test_languages_with_few_copied_texts_are_learned(spark):
+    texts = [(f"{chr(97 + 3 * k) * 3}{chr(98 + 3 * k)} {i} {chr(99 + 3 * k) * 4}", f"l{k}") for k in range(8) for i in range(3)]
+    known = spark.createDataFrame(texts * 700, "text string, lang string")
+    assert set(language_id.learn_languages(known).languages) == {f"l{k}" for k in range(8)}
+
+
+def test_a_frequent_word_splits_into_longer_prefixes(spark, monkeypatch):
+    """Half of all words are the same one, yet no part gets much more than it is sized for."""
+    monkeypatch.setattr(substring_dedup, "PART_RUNS", 800)
+    monkeypatch.setattr(substring_dedup.frequent_words, "__defaults__", (100,))
+    rng = random.Random(6)
+    rows = [(i, " ".join(w for _ in range(40) for w in ("the", f"w{rng.randrange(3000)}"))) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    total, frequent = substring_dedup.frequent_words(docs)
+    assert total == 16_000 and frequent.tolist() == texthash.text_words(["the"])[0].tolist()
+    words, bounds = texthash.text_words([t for _, t in rows])
+    at = texthash.windows(words, bounds, 13)[2]
+    parts = np.bincount(substring_dedup.prefix_part(words, at, frequent, 13, 20))
+    assert parts.sum() == 200 * 68 and parts.max() < 1.5 * 800
+
+
 def test_toxic_words_and_their_disguises(spark):
     # "grobnik" is a made-up insult.
     rows = [(i, " ".join(_prose(i, 30) + (["grobnik"] if i % 4 == 0 else [])), int(i % 4 == 0)) for i in range(200)]
@@ -285,8 +306,7 @@ def test_encoder_gives_the_tokenizers_ids_for_odd_texts():
     with open(default_tokenizer(), encoding="utf-8") as file:
         model = file.read()
     plain = Tokenizer.from_str(model)
-    plain.encode_special_tokens = True
-    texts = ["", " ", "\n", "a", "  b  ", "x\n\n y\t", "é  ü <|endoftext|> 漢字 z", "a b c", None, "it's  1234 \r\n\r\n end ", " ".join(_prose(5, 3000))]
+    texts = ["", " ", "\n", "a", "  b  ", "x\n\n y\t", "é  ü <|endoftext|> 漢字 z", "hello <|endoftext|> world", "<|endoftext|>", "a b c", None, "it's  1234 \r\n\r\n end ", " ".join(_prose(5, 3000))]
     encoder = Encoder(model)
     for _ in range(2):  # the second time all parts are known
         for text, ids in zip(texts, encoder.encode(texts)):
