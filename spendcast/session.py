@@ -54,7 +54,7 @@ def run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
 FINISHED = "_FINISHED"
 
 
-def _folder(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     """A path and its file system, as Hadoop objects."""
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -62,7 +62,7 @@ def _folder(spark: SparkSession, path: str):
 
 def finish_run(spark: SparkSession, path: str) -> None:
     """Marks the run folder ``path`` as complete, so that ``newest_run`` finds it."""
-    place, fs = _folder(spark, f"{path}/{FINISHED}")
+    place, fs = hadoop_path(spark, f"{path}/{FINISHED}")
     fs.create(place, False).close()
 
 
@@ -71,7 +71,7 @@ def newest_run(spark: SparkSession, job: str, out_dir: str | None = None) -> str
 
     Readers that always ask here see a new run replace the one before as soon as it is complete.
     """
-    place, fs = _folder(spark, f"{_parent(spark, job, out_dir)}/run-*/{FINISHED}")
+    place, fs = hadoop_path(spark, f"{_parent(spark, job, out_dir)}/run-*/{FINISHED}")
     found = fs.globStatus(place) or []
     return max((str(f.getPath().getParent()) for f in found), default=None)
 
@@ -106,6 +106,6 @@ def clean_up(spark: SparkSession, tables: list[str] | None = None) -> int:
     for table in made_tables() if tables is None else tables:
         if table in _made:
             _made.remove(table)
-            path, fs = _folder(spark, table)
+            path, fs = hadoop_path(spark, table)
             removed += bool(fs.delete(path, True))
     return removed

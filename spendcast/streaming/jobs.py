@@ -8,7 +8,8 @@ stopped job restarts where it left off and no line is lost or counted twice:
 - stateless outputs use the exactly-once file sink;
 - per-batch writes go to a folder named after the batch id with overwrite,
   so a batch replayed after a failure replaces its own output;
-- running totals live in Spark's state store and are emitted as updates.
+- running totals live in Spark's state store; each batch merges its changes into
+  a new version of the totals table, which has one row per key.
 
 Late lines (months after their invoice date) are never dropped: the totals
 keep state without a watermark, which is what exact totals over all history
@@ -25,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spendcast.functions import rules
 from spendcast.functions.timecalc import whole_days
 from spendcast.operators import cleaning, features, periods
+from spendcast.sources import versions
 from spendcast.sources.schemas import INVOICE_LINES, LINE_COLUMNS, TRAINING_TABLE
 
 
@@ -176,12 +178,22 @@ def daily_revenue(lines: DataFrame) -> DataFrame:
     )
 
 
-def start_updates(totals: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
-    """Emit changed rows each batch into a per-batch folder (a change log of the totals)."""
+def start_totals(totals: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
+    """Keep a table of the totals current, one row per key (their first column).
+
+    Each batch merges the rows that it changes into the table before it, so a
+    batch replayed after a failure gives the same table again. Read it with
+    ``versions.read_newest``.
+    """
     use_rocksdb_state(totals.sparkSession)
+    key, *values = totals.columns
+    made: list[int] = []
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
+        before = versions.read_newest(batch.sparkSession, out_dir, totals.schema, before=batch_id)
+        rows = before.withColumn("_new", F.lit(0)).unionByName(batch.withColumn("_new", F.lit(1)))
+        latest = rows.groupBy(key).agg(F.max_by(F.struct(*values), "_new").alias("_v")).select(key, "_v.*")
+        versions.write_version(latest, out_dir, batch_id, made)
 
     return (
         totals.writeStream.outputMode("update").foreachBatch(write_batch)
@@ -189,14 +201,6 @@ def start_updates(totals: DataFrame, out_dir: str, checkpoint: str) -> Streaming
     )
 
 
-def current_rows(spark: SparkSession, out_dir: str, key: str, schema) -> DataFrame:
-    """The latest version of every key in a change log written by ``start_updates``."""
-    log = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])).parquet(out_dir)
-    value_cols = [f.name for f in schema.fields if f.name not in (key, "batch_id")]
-    latest = log.groupBy(key).agg(F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("_v"))
-    return latest.select(key, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
-
-
 # Training table kept current
 
 
@@ -205,11 +209,11 @@ def start_training_table(lines: DataFrame, out_dir: str, checkpoint: str, horizo
 
     Each batch appends its invoice-level sums (replayable per batch id); the
     table is then rebuilt from those sums, which are far fewer than lines,
-    because a moving cutoff changes every customer's features. Each version
-    goes to its own folder, so readers never see a table being rewritten;
-    ``training_table_result`` reads the newest one.
+    because a moving cutoff changes every customer's features. Each table
+    replaces the one before; ``training_table_result`` reads the newest one.
     """
     parts_dir = f"{out_dir}/invoice_parts"
+    made: list[int] = []
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -218,23 +222,11 @@ def start_training_table(lines: DataFrame, out_dir: str, checkpoint: str, horizo
         parts = spark.read.parquet(parts_dir).drop("batch_id")
         anchors = periods.resolve_anchors(parts.filter(F.col("InvoiceDate").isNotNull()), horizon_months)
         table = features.training_table_from_invoices(parts, anchors)
-        table.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/table", batch_id))
+        versions.write_version(table, f"{out_dir}/table", batch_id, made)
 
     return lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).start()
 
 
-def latest_batch(spark: SparkSession, root: str) -> int | None:
-    """The newest batch id with a committed folder under ``root`` (from the file listing)."""
-    ids = [
-        int(part.split("=", 1)[1])
-        for path in spark.read.parquet(root).inputFiles()
-        for part in path.split("/")
-        if part.startswith("batch_id=")
-    ]
-    return max(ids) if ids else None
-
-
 def training_table_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest published training table."""
-    newest = latest_batch(spark, f"{out_dir}/table")
-    return spark.read.schema(TRAINING_TABLE).parquet(_batch_path(f"{out_dir}/table", newest))
+    return versions.read_newest(spark, f"{out_dir}/table", TRAINING_TABLE)
