@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.llm.bitmaps import listed
+from spendcast.llm.columns import packed
 from spendcast.llm.components import connected_components
 from spendcast.llm.texthash import mix, pieces, text_words, windows
 from spendcast.session import materialize
@@ -353,9 +354,10 @@ def keep_one_per_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFr
     """
     groups = similar_groups(docs.select("doc_id", "text"), n, percent)
     gone = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("_gone")).distinct()
-    left = docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
-    ids = docs.where("doc_id is not null").groupBy(F.col("doc_id").alias("_repeated")).count().where("count > 1")
-    repeated = materialize(ids.select("_repeated"), "jaccard_join")
-    same = F.col("doc_id") == F.col("_repeated")
-    once = left.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
-    return left.join(repeated, same, "left_anti").union(once)
+    own_id = F.col("doc.doc_id")
+    left = packed(docs).join(gone, own_id == F.col("_gone"), "left_anti")
+    ids = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    repeated = materialize(ids.select(F.col("doc_id").alias("_repeated")), "jaccard_join")
+    same = own_id == F.col("_repeated")
+    once = left.join(repeated, same, "left_semi").select("doc", own_id.alias("id"), "doc.text").dropDuplicates(["id", "text"])
+    return left.join(repeated, same, "left_anti").union(once.select("doc")).select("doc.*")

@@ -15,7 +15,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendcast.llm.columns import packed
 from spendcast.session import materialize
 
 #: Documents of a leaf that one task puts in order.
@@ -82,9 +81,10 @@ def mix_sources(
     """
     named = {name: F.coalesce(value.cast("string"), F.lit("unknown")) for name, value in levels.items()}
     keys = [f"_{name}" for name in levels]
-    rows = docs.withColumns({f"_{n}": v for n, v in named.items()} | {"_tokens": estimated_tokens(F.col("text"))})
-    rows = packed(rows.withColumn("_draw", F.xxhash64(F.lit(seed), *[F.col(c) for c in ("doc_id", "text")])))
-    rows = rows.select("doc", *[F.col("doc")[c].alias(c) for c in (*keys, "_tokens", "_draw")])
+    work = {f"_{name}": value for name, value in named.items()} | {
+        "_tokens": estimated_tokens(F.col("text")), "_draw": F.xxhash64(F.lit(seed), "doc_id", "text"),
+    }
+    rows = docs.select(F.struct("*").alias("doc"), *[value.alias(name) for name, value in work.items()])
 
     light = rows.select(*keys, "_tokens", "_draw")
     total = light.agg(F.count("*").alias("n"), F.sum("_tokens").alias("tokens")).first()

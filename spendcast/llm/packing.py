@@ -190,12 +190,14 @@ def pack_pieces(cut: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     """Adds sequence_id and offset to pieces (doc_id, piece, length from 1 to ``capacity``, and more).
 
     Sequences are filled from offset 0 without gaps. An empty table gives an
-    empty one; repeated rows are packed as pieces of their own.
+    empty one; repeated rows are packed as pieces of their own. Other columns stay.
     """
     spark = cut.sparkSession
     cut = materialize(cut, "packing")
     buckets = 1 + cut.count() // RANKED_TOGETHER
-    cut = cut.withColumn("_bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets)))
+    own = cut.columns
+    bucket = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets)).alias("_bucket")
+    cut = cut.select(F.struct("*").alias("row"), "length", bucket)
     counts = cut.groupBy("length", "_bucket").agg(F.count("*").alias("_n"))
     before = F.sum("_n").over(Window.partitionBy("length").orderBy("_bucket")) - F.col("_n")
     counts = counts.select(F.col("length").alias("_length"), F.col("_bucket").alias("_b"), before.alias("_before"), "_n")
@@ -203,7 +205,7 @@ def pack_pieces(cut: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     runs = plan_packing({r._length: r.n for r in histogram}, capacity)
     schema = "_run_length long, _first long, _end long, _sequence long, offset long"
     table = spark.createDataFrame(pd.DataFrame(runs, columns=["a", "b", "c", "d", "e"]).astype("int64"), schema) if runs else spark.createDataFrame([], schema)
-    within = F.row_number().over(Window.partitionBy("length", "_bucket").orderBy("doc_id", "piece")) - 1
+    within = F.row_number().over(Window.partitionBy("length", "_bucket").orderBy("row.doc_id", "row.piece")) - 1
     ranked = cut.withColumn("_within", within).join(
         counts, (F.col("length") == F.col("_length")) & (F.col("_bucket") == F.col("_b"))
     )
@@ -212,7 +214,7 @@ def pack_pieces(cut: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
         F.broadcast(table),  # the number of runs is bounded by the capacity
         (F.col("length") == F.col("_run_length")) & (F.col("_rank") >= F.col("_first")) & (F.col("_rank") < F.col("_end")),
     )
-    kept = [c for c in cut.columns if c != "_bucket"]
+    kept = [F.col("row")[c].alias(c) for c in own if c not in ("sequence_id", "offset")]
     return placed.select(*kept, (F.col("_sequence") + F.col("_rank") - F.col("_first")).alias("sequence_id"), "offset")
 
 
