@@ -42,7 +42,7 @@ SPACED_MARGIN = 6.0
 STANDS_FOR = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t",
-}
+}
 
 _SIGNS = "".join(STANDS_FOR)
 _DISGUISED = re.compile(rf"[{re.escape(_SIGNS)}]*[a-z][a-z{re.escape(_SIGNS)}]*")

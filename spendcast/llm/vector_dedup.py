@@ -68,7 +68,7 @@ def _codes(vectors: DataFrame, threshold: float, signs: int, tables: int) -> Dat
                         "vec_id": part["vec_id"], "size": size, "unit": [r.tobytes() for r in rows],
                         "code": [c.tobytes() for c in code], "factor": factor,
                         "q0": quick[:, 0], "q1": quick[:, 1], "keys": list(keys),
-                    })
+                    })
 
     schema = "vec_id long, size long, unit binary, code binary, factor double, q0 long, q1 long, keys array<long>"
     return vectors.mapInPandas(encode, schema)
