@@ -1,11 +1,16 @@
-"""Finds licence notices through an index of their rarest words.
+"""Finds licence notices and licence texts through an index of their rarest words.
 
 Each notice has a key phrase that must stand in the text word for word. The
 index holds, for every key phrase, its two words with the highest inverse
 document frequency and their places in it. A text is looked up by these words
 only; where both stand at the same distance as in the phrase, the whole phrase is
-compared. Every place of a phrase is found, since it holds both words. All of it
-is one expression per text, so texts are never shuffled.
+compared. Every place of a phrase is found, since it holds both words.
+
+Licences are often copied without their name. Their texts are indexed by several
+rare words each, any two of which, at the right distance, lead to the text's place.
+It counts if its key phrase is there and most of its other words stand around it,
+so that a few changed or added words do no harm. All of it is one expression per
+text, so texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -20,14 +25,24 @@ from pyspark.sql import functions as F
 WORD = "[0-9a-z\\x80-\\x{10FFFF}]+"
 
 
+#: Rare words by which a licence text is looked up, and the share of its distinct words that must be there.
+TEXT_ANCHORS = 6
+TEXT_SHARE = 0.75
+
+
 @dataclass(frozen=True)
 class Notice:
-    """A licence label, the phrase that must be there, and the usual sentence around it."""
+    """A licence label, the phrase that must be there, and the usual sentence around it.
+
+    With ``is_text``, the sentence is a passage of the licence itself: it is
+    looked up by its own rare words, and most of it must be there.
+    """
 
     label: str
     phrase: str
     sentence: str = ""
     base: bool = False
+    is_text: bool = False
 
 
 NOTICES = [
@@ -46,6 +61,62 @@ NOTICES = [
     Notice("public-domain", "public domain", "released into the public domain"),
 ]
 
+#: Passages that only the named licence has, in its own words, without punctuation.
+LICENCE_TEXTS = [
+    Notice(
+        "mit",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+        "documentation files the software to deal in the software without restriction including without limitation the "
+        "rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit "
+        "persons to whom the software is furnished to do so subject to the following conditions",
+        is_text=True,
+    ),
+    Notice(
+        "boost",
+        "obtaining a copy of the software and accompanying documentation covered by this license",
+        "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and "
+        "accompanying documentation covered by this license the software to use reproduce display distribute execute and "
+        "transmit the software and to prepare derivative works of the software",
+        is_text=True,
+    ),
+    Notice(
+        "isc",
+        "distribute this software for any purpose with or without fee is hereby granted",
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+        "provided that the above copyright notice and this permission notice appear in all copies",
+        is_text=True,
+    ),
+    Notice(
+        "bsd",
+        "redistributions in binary form must reproduce the above copyright notice",
+        "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following "
+        "disclaimer in the documentation and or other materials provided with the distribution",
+        is_text=True,
+    ),
+    Notice(
+        "apache",
+        "unless required by applicable law or agreed to in writing",
+        "unless required by applicable law or agreed to in writing software distributed under the license is distributed on "
+        "an as is basis without warranties or conditions of any kind either express or implied",
+        is_text=True,
+    ),
+    Notice(
+        "zlib",
+        "in no event will the authors be held liable for any damages",
+        "this software is provided as is without any express or implied warranty in no event will the authors be held liable "
+        "for any damages arising from the use of this software",
+        is_text=True,
+    ),
+    Notice(
+        "unlicense",
+        "free and unencumbered software",
+        "this is free and unencumbered software released into the public domain anyone is free to copy modify publish use "
+        "compile sell or distribute this software",
+        is_text=True,
+    ),
+]
+
 
 def words_of(text: Column) -> Column:
     """The words of a text with A-Z lower-cased: runs of ASCII letters and digits and of other characters."""
@@ -61,13 +132,28 @@ def word_rarity(docs: DataFrame, words: list[str]) -> dict[str, float]:
     return {w: math.log((1 + found.get("", 0)) / (1 + found.get(w, 0))) for w in words}
 
 
+def _indexed_words(notice: Notice) -> list[str]:
+    """The words by which a notice can be looked up: those of its key phrase, or of the whole licence text."""
+    return (notice.sentence if notice.is_text else notice.phrase).split()
+
+
+def _anchors(notice: Notice, rarity: dict[str, float]) -> list[tuple[int, str]]:
+    """The rarest of the indexed words, rarest first, each with its place relative to the key phrase."""
+    words = _indexed_words(notice)
+    rarest = sorted(range(len(words)), key=lambda i: (-rarity[words[i]], i))
+    if not notice.is_text:
+        return [(i, words[i]) for i in rarest[:2]]
+    return [(i - _lead(notice), words[i]) for i in rarest if words.count(words[i]) == 1][:TEXT_ANCHORS]
+
+
 def _index(notices: list[Notice], rarity: dict[str, float]) -> dict[str, list[tuple[int, int, str, int]]]:
-    """Rarest word: (notice, its place in the phrase, second rarest word, distance from the first to it)."""
+    """Rare word: (notice, its place from the key phrase's start, another rare word, distance from the first to it)."""
     index: dict[str, list[tuple[int, int, str, int]]] = {}
     for k, notice in enumerate(notices):
-        words = notice.phrase.split()
-        first, second = sorted(range(len(words)), key=lambda i: (-rarity[words[i]], i))[:2]
-        index.setdefault(words[first], []).append((k, first, words[second], second - first))
+        anchors = _anchors(notice, rarity)
+        following = anchors[1:] + anchors[:1] if notice.is_text else anchors[1:]
+        for (at, word), (other_at, other) in zip(anchors, following):
+            index.setdefault(word, []).append((k, at, other, other_at - at))
     return index
 
 
@@ -76,7 +162,10 @@ def _text_array(words: list[str]) -> Column:
 
 
 def _places(words: Column, notices: list[Notice], index: dict[str, list[tuple[int, int, str, int]]]) -> Column:
-    """All places of all key phrases in ``words``: array of (notice, start, score)."""
+    """All places of the notices in ``words``: array of (notice, start of the key phrase, score).
+
+    A licence text can be listed once for each pair of rare words that leads to it.
+    """
     anchors = [F.lit(w) for w in index]
     postings = F.create_map(*[
         x
@@ -92,6 +181,7 @@ def _places(words: Column, notices: list[Notice], index: dict[str, list[tuple[in
     phrases = F.array(*[_text_array(n.phrase.split()) for n in notices])
     sentences = F.array(*[_text_array((n.sentence or n.phrase).split()) for n in notices])
     leads = F.array(*[F.lit(_lead(n)) for n in notices])
+    is_text = F.array(*[F.lit(n.is_text) for n in notices])
 
     def candidates(at: Column) -> Column:
         near = F.filter(postings[words[at]], lambda e: F.get(words, at + e["distance"]) == e["word"])
@@ -104,11 +194,15 @@ def _places(words: Column, notices: list[Notice], index: dict[str, list[tuple[in
     def scored(place: Column) -> Column:
         sentence, begin = sentences[place["notice"]], place["start"] - leads[place["notice"]]
         there = F.transform(sentence, lambda w, i: (F.get(words, begin + i) == w) & (begin + i >= 0))
-        score = F.size(F.filter(there, lambda x: x)) / F.size(sentence)
+        in_place = F.size(F.filter(there, lambda x: x)) / F.size(sentence)
+        around = F.slice(words, F.greatest(begin, F.lit(0)) + 1, F.size(sentence) + F.floor(F.size(sentence) / 4).cast("int"))
+        known = F.size(F.array_intersect(sentence, around)) / F.size(F.array_distinct(sentence))
+        score = F.when(is_text[place["notice"]], known).otherwise(in_place)
         return F.struct(place["notice"].alias("notice"), place["start"].alias("start"), score.alias("score"))
 
     hits = F.filter(F.transform(words, lambda w, i: F.when(w.isin(*anchors), i)), lambda i: i.isNotNull())
-    return F.transform(F.filter(F.flatten(F.transform(hits, candidates)), holds_phrase), scored)
+    found = F.transform(F.filter(F.flatten(F.transform(hits, candidates)), holds_phrase), scored)
+    return F.filter(found, lambda place: ~is_text[place["notice"]] | (place["score"] >= TEXT_SHARE))
 
 
 def _lead(notice: Notice) -> int:
@@ -117,17 +211,17 @@ def _lead(notice: Notice) -> int:
     return next(i for i in range(len(words)) if words[i : i + len(phrase)] == phrase)
 
 
-def scan_licences(docs: DataFrame, notices: list[Notice] = NOTICES) -> DataFrame:
-    """Licence notices per row of ``docs`` (doc_id, text).
+def scan_licences(docs: DataFrame, notices: list[Notice] = NOTICES + LICENCE_TEXTS) -> DataFrame:
+    """Licence notices and licence texts per row of ``docs`` (doc_id, text).
 
     Returns doc_id, n_words; n_base, first_word and last_word (number of places
     of the base phrases, their smallest and largest start, words counted from 0;
     null without any); base_labels and labels (distinct, sorted, joined by
-    commas); score, the largest share of a notice's usual sentence that stands
-    around its phrase, 0 without a notice. A null text is empty. Repeated rows
+    commas); score, the largest share of a notice's usual sentence or text that
+    stands around its phrase, 0 without a notice. A null text is empty. Repeated rows
     are scanned each; an empty table gives an empty one.
     """
-    rarity = word_rarity(docs, sorted({w for n in notices for w in n.phrase.split()}))
+    rarity = word_rarity(docs, sorted({w for n in notices for w in _indexed_words(n)}))
     index = _index(notices, rarity)
     # The words are bound to a lambda's variable, so that they are taken from the text once.
     found = F.transform(

@@ -177,6 +177,20 @@ def test_licence_places(spark):
     assert licences.scan_licences(rows.limit(0)).count() == 0
 
 
+def test_licence_texts_are_known_without_their_name(spark):
+    grant = next(n.sentence for n in licences.LICENCE_TEXTS if n.label == "mit")
+    edited = grant.replace("merge publish", "merge, PUBLISH").replace("without restriction", "without any restriction")
+    key = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
+    rows = [(0, "Copyright X.\n" + grant), (1, edited), (2, key + " was all that the page said."), (3, grant[100:])]
+    rows += [(10 + k, f"a b {n.sentence} c") for k, n in enumerate(licences.LICENCE_TEXTS)]
+    rows += [(4, "the software is furnished to persons who merge, publish or sublicense copies " * 50)]
+    found = {r.doc_id: r for r in licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[k].labels for k in range(5)] == ["mit", "mit", "", "", ""]
+    assert found[0].score == 1.0 and found[0].n_base == 0 and found[1].score == 1.0
+    for k, notice in enumerate(licences.LICENCE_TEXTS):
+        assert notice.label in found[10 + k].labels.split(",")
+
+
 def test_quality_rules(spark, none):
     good = [(i, " ".join(_prose(i, 80)).capitalize() + ".", "en", "web") for i in range(300)]
     bad = [(900, " ".join(w + "$$$" for w in _prose(1, 80)), "en", "web"), (901, "same words " * 40, "en", "web"), (902, None, None, None)]
