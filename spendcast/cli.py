@@ -20,9 +20,9 @@ from pyspark.sql import SparkSession
 if __package__ in (None, ""):  # started as a file
     sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from spendcast.plans import baskets, customer_tables, end_to_end, forecasting, ingest, loyalty, modeling, segments
+from spendcast.plans import baskets, customer_tables, end_to_end, forecasting, ingest, loyalty, modeling, sales, segments
 
-MODULES = [customer_tables, modeling, segments, loyalty, baskets, forecasting, ingest, end_to_end]
+MODULES = [customer_tables, modeling, segments, loyalty, sales, baskets, forecasting, ingest, end_to_end]
 
 
 def jobs() -> dict:

@@ -8,7 +8,7 @@ import pytest
 from sqlcheck import assert_same_rows, data_dir, duck_for
 from spendcast.plans import customer_tables as ct
 from spendcast.plans import customer_tables_sql as cq
-from spendcast.plans import baskets, end_to_end, ingest, loyalty, modeling, segments
+from spendcast.plans import baskets, end_to_end, ingest, loyalty, modeling, sales, segments
 from spendcast.plans import ingest_sql as iq
 from spendcast.plans import segments_sql as sq
 
@@ -50,6 +50,10 @@ CASES = [
     ("purchase_gap_features", loyalty.purchase_gap_features, loyalty.PURCHASE_GAP_FEATURES_SQL),
     ("profit_based_value", loyalty.profit_based_value, loyalty.PROFIT_BASED_VALUE_SQL),
     ("bundle_suggestions", baskets.bundle_suggestions, baskets.BUNDLE_SUGGESTIONS_SQL),
+    ("match_returns", sales.match_returns, sales.MATCH_RETURNS_SQL),
+    ("merge_reexports", sales.merge_reexports, sales.MERGE_REEXPORTS_SQL),
+    ("rfm_scores", sales.rfm_scores, sales.RFM_SCORES_SQL),
+    ("dashboard_cube", sales.dashboard_cube, sales.DASHBOARD_CUBE_SQL),
     ("parse_invoice_dates", ingest.parse_invoice_dates, iq.PARSE_INVOICE_DATES_SQL),
     ("workbook_ingest", ingest.workbook_ingest, iq.WORKBOOK_INGEST_SQL),
     ("workbook_quarantine", ingest.workbook_quarantine, iq.WORKBOOK_QUARANTINE_SQL),
