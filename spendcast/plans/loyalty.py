@@ -5,11 +5,18 @@ Each function takes a session and the folder holding the ``*.parquet`` tables.
 
 from __future__ import annotations
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spendcast.operators import cleaning, loyalty
+from spendcast.functions.rules import exact_revenue, money
+from spendcast.operators import cleaning, lifetime, loyalty
+from spendcast.operators.metrics import regression_metrics
+from spendcast.operators.periods import Anchors, future_condition, past_condition
 from spendcast.plans.customer_tables import HORIZON_MONTHS, clean_and_anchor
-from spendcast.sources import tables
+from spendcast.session import finish_run, run_dir
+from spendcast.sources import sinks, tables
 
 
 def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,6 +35,31 @@ def profit_based_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loyalty.profit_value(clean, tables.read_table(spark, tables_dir, "product_costs"), anchors)
 
 
+def lifetime_value_forecast(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What each customer will spend in the next twelve months, and the chance that they are still active.
+
+    Writes the fitted ``parameters``, and as ``accuracy`` the errors of such a
+    forecast of the last three months, fitted on earlier lines only.
+    """
+    clean, anchors = clean_and_anchor(spark, tables_dir)
+    work = run_dir(spark, "lifetime_value_forecast", out_dir)
+    sinks.write_single_csv(forecast_errors(clean, anchors), f"{work}/accuracy")
+    values, model = lifetime.forecast_values(lifetime.purchase_histories(clean))
+    sinks.write_single_csv(spark.createDataFrame([astuple(model)], "r double, alpha double, a double, b double"), f"{work}/parameters")
+    sinks.write_parquet(values, f"{work}/customers")
+    finish_run(spark, work)
+    return spark.read.parquet(f"{work}/customers")
+
+
+def forecast_errors(clean: DataFrame, anchors: Anchors) -> DataFrame:
+    """MAE, RMSE and R2 of the spend forecast from the cutoff to the latest date, for customers known by the cutoff."""
+    days = max((anchors.latest - anchors.cutoff).days, 1)
+    values, _ = lifetime.forecast_values(lifetime.purchase_histories(clean.filter(past_condition(anchors))), days)
+    spent = clean.filter(future_condition(anchors)).groupBy("CustomerID").agg(money(F.sum(exact_revenue())).alias("spent"))
+    both = values.join(spent, "CustomerID", "left").withColumn("spent", F.coalesce("spent", F.lit(0.0)))
+    return regression_metrics(both, "spent", "ExpectedValue")
+
+
 _CLEAN = """
 clean AS (
     SELECT * FROM invoice_lines

@@ -50,6 +50,7 @@ CASES = [
     ("purchase_gap_features", loyalty.purchase_gap_features, loyalty.PURCHASE_GAP_FEATURES_SQL),
     ("profit_based_value", loyalty.profit_based_value, loyalty.PROFIT_BASED_VALUE_SQL),
     ("bundle_suggestions", baskets.bundle_suggestions, baskets.BUNDLE_SUGGESTIONS_SQL),
+    ("product_recommendations", baskets.product_recommendations, baskets.PRODUCT_RECOMMENDATIONS_SQL),
     ("match_returns", sales.match_returns, sales.MATCH_RETURNS_SQL),
     ("merge_reexports", sales.merge_reexports, sales.MERGE_REEXPORTS_SQL),
     ("rfm_scores", sales.rfm_scores, sales.RFM_SCORES_SQL),
