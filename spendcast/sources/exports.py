@@ -10,6 +10,7 @@ not match the declared one are not loaded and are listed as rejected.
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from spendcast.sources.schemas import INVOICE_LINES, LINE_COLUMNS
 
 LEDGER_SCHEMA = "export_file string, status string, detail string"
 
+#: Files whose schemas are read at the same time, each by a small Spark job.
+SCHEMAS_AT_ONCE = 32
+
 
 def _read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame | None:
     try:
@@ -47,6 +51,20 @@ def schema_problem(found: T.StructType, declared: T.StructType = INVOICE_LINES)
     return None
 
 
+def _schema_problems(spark: SparkSession, paths: list[str], schema: T.StructType) -> list[str | None]:
+    """``schema_problem`` of each file, in order."""
+    with ThreadPoolExecutor(SCHEMAS_AT_ONCE) as pool:
+        return list(pool.map(lambda path: schema_problem(spark.read.parquet(path).schema, schema), paths))
+
+
+def _loaded(spark: SparkSession, ledger: DataFrame | None, names: list[str]) -> set[str]:
+    """Those of ``names`` that the ledger lists as loaded; the rest of the ledger stays where it is."""
+    if ledger is None or not names:
+        return set()
+    asked = spark.createDataFrame([(name,) for name in names], "export_file string")
+    return {r["export_file"] for r in asked.join(ledger.filter("status = 'loaded'"), "export_file", "left_semi").collect()}
+
+
 def ingest_exports(
     spark: SparkSession,
     export_files: list[str],
@@ -55,16 +73,12 @@ def ingest_exports(
     schema: T.StructType = INVOICE_LINES,
 ) -> dict[str, list[str]]:
     """Load the export files not yet in the ledger; return the files loaded, skipped and rejected."""
-    ledger = _read_ledger(spark, ledger_path)
-    done = set()
-    if ledger is not None:
-        done = {r["export_file"] for r in ledger.filter(F.col("status") == "loaded").select("export_file").collect()}
     names = {path: file_identity(spark, path) for path in export_files}
+    done = _loaded(spark, _read_ledger(spark, ledger_path), list(names.values()))
     pending = [path for path in names if names[path] not in done]
-    accepted, rejected = [], []
-    for path in pending:
-        problem = schema_problem(spark.read.parquet(path).schema, schema)
-        (rejected if problem else accepted).append((path, problem))
+    checked = list(zip(pending, _schema_problems(spark, pending, schema)))
+    accepted = [(path, why) for path, why in checked if why is None]
+    rejected = [(path, why) for path, why in checked if why is not None]
     if accepted:
         lines = spark.read.schema(schema).parquet(*[p for p, _ in accepted]).select(
             *LINE_COLUMNS, F.regexp_replace("_metadata.file_path", "^file:/+", "/").alias("export_file")
