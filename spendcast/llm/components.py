@@ -14,7 +14,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every node hands its larger
     neighbours to its smallest one, then its smaller neighbours. Each step is
     a minimum per node and a join, so a node with very many neighbours is
-    pre-aggregated and its rows stay spread over tasks. The number of rounds
+    pre-aggregated and its rows stay spread over tasks. The joins are merge joins,
+    as links take far less room in files than in memory, where the driver would
+    have to hold them for a broadcast. The number of rounds
     grows with the logarithm of the longest chain. Rows with a null id and
     links of a node to itself are ignored; an empty table gives an empty one.
     """
@@ -30,9 +32,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = now
         both = edges.union(edges.select(F.col("v"), F.col("u")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = both.join(least.hint("merge"), "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u").select(
+        small = large.join(least.hint("merge"), "u").select(
             F.explode(F.array(F.struct("u", "m"), F.struct(F.col("v").alias("u"), F.col("m")))).alias("e")
         )
         edges = materialize(

@@ -6,6 +6,10 @@ estimate inner products: divided by a stored factor (how well the vector's own
 signs agree with it) the estimate is unbiased, and its error is known. Pairs whose
 upper confidence bound lies below the threshold are dropped; the cosines of all
 others are computed from the vectors themselves.
+
+Every table here has as many rows as there are vectors, keys or links, and takes far
+less room in its files than in memory. So all joins are merge joins: a broadcast,
+chosen by the size of the files, would bring such a table to the driver.
 """
 
 from __future__ import annotations
@@ -81,7 +85,7 @@ def _candidates(coded: DataFrame, threshold: float) -> DataFrame:
     differ = math.acos(threshold) / math.pi
     most = QUICK_SIGNS * differ + 6 * math.sqrt(QUICK_SIGNS * differ * (1 - differ))
     apart = F.bit_count(F.col("q0").bitwiseXOR(F.col("o_q0"))) + F.bit_count(F.col("q1").bitwiseXOR(F.col("o_q1")))
-    pairs = rows.join(other, ["size", "table", "key"]).where((F.col("vec_id") < F.col("o_vec_id")) & (apart <= most))
+    pairs = rows.join(other.hint("merge"), ["size", "table", "key"]).where((F.col("vec_id") < F.col("o_vec_id")) & (apart <= most))
     return pairs.select(F.col("vec_id").alias("a"), F.col("o_vec_id").alias("b")).distinct()
 
 
@@ -112,8 +116,9 @@ def _close(pairs: DataFrame, coded: DataFrame, threshold: float) -> DataFrame:
 
     left = coded.select(F.col("vec_id").alias("a"), F.col("unit").alias("x"), "size")
     right = coded.select(F.col("vec_id").alias("b"), "code", "factor")
-    kept = pairs.join(left, "a").join(right, "b").where(F.pandas_udf(likely, "boolean")("size", "x", "code", "factor"))
-    exact = kept.select("a", "b", "x").join(coded.select(F.col("vec_id").alias("b"), F.col("unit").alias("y")), "b")
+    joined = pairs.join(left.hint("merge"), "a").join(right.hint("merge"), "b")
+    kept = joined.where(F.pandas_udf(likely, "boolean")("size", "x", "code", "factor"))
+    exact = kept.select("a", "b", "x").join(coded.select(F.col("vec_id").alias("b"), F.col("unit").alias("y")).hint("merge"), "b")
     return exact.where(F.pandas_udf(near, "double")("x", "y") >= threshold).select("a", "b")
 
 
@@ -134,21 +139,21 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     named = materialize(rows.select("vec_id", same.alias("same")), "vector_dedup")
     classes = named.where("same is not null").groupBy("same").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     classes = materialize(classes, "vector_dedup")
-    first = rows.join(classes.select(F.col("first_id").alias("vec_id")), "vec_id", "left_semi").where(usable)
+    first = rows.join(classes.select(F.col("first_id").alias("vec_id")).hint("merge"), "vec_id", "left_semi").where(usable)
     coded = materialize(_codes(first.dropDuplicates(["vec_id"]), threshold, *table_shape(classes.count(), threshold)), "vector_dedup")
     links = materialize(_close(_candidates(coded, threshold), coded, threshold), "vector_dedup")
 
     both = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("l"))
     others = both.select(F.col("l.a").alias("first_id"), F.col("l.b").alias("other"))
     sizes = classes.select(F.col("first_id").alias("other"), "copies")
-    linked = others.join(sizes, "other").groupBy("first_id").agg(F.sum("copies").alias("near"))
+    linked = others.join(sizes.hint("merge"), "other").groupBy("first_id").agg(F.sum("copies").alias("near"))
     groups = connected_components(links).select(F.col("id").alias("first_id"), "component")
-    summed = classes.join(linked, "first_id", "left").join(groups, "first_id", "left").select(
+    summed = classes.join(linked.hint("merge"), "first_id", "left").join(groups.hint("merge"), "first_id", "left").select(
         "same",
         (F.coalesce("near", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "first_id").alias("component"),
     )
-    found = named.join(summed, "same", "left")
+    found = named.join(summed.hint("merge"), "same", "left")
     component = F.coalesce("component", "vec_id")
     return found.select(
         "vec_id",

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from spendcast.llm import jaccard_join
+from spendcast.llm import jaccard_join, vector_dedup
 
 
 def _copies(number: int, most_edits: int) -> list[tuple[int, str]]:
@@ -56,3 +56,10 @@ def test_groups_of_many_near_copies(spark, monkeypatch, n, percent):
     assert found == dict(enumerate(group.tolist()))
     assert 100 < len(set(found.values())) < 530 and links.sum() > 10_000
     assert max(sizes) < 10_000  # not all pairs of copies, of which there are 125,000
+
+
+def test_vector_links_send_no_table_to_the_driver(spark):
+    rows = [(i, [1.0, i % 5 / 10, i % 7 / 10]) for i in range(60)]
+    found = vector_dedup.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
