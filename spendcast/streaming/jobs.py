@@ -38,12 +38,15 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
     The running totals keep one entry per (customer, invoice) and per
     customer for all history, which outgrows executor memory on large data.
-    The setting applies to queries started afterwards and is recorded in
-    their checkpoints.
+    Each batch saves only its changes to the state; Spark saves the whole of
+    it from time to time. The settings apply to queries started afterwards.
     """
     key = "spark.sql.streaming.stateStore.providerClass"
     if not spark.conf.get(key, None):
         spark.conf.set(key, ROCKSDB_PROVIDER)
+    changes = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+    if not spark.conf.get(changes, None):
+        spark.conf.set(changes, "true")
 
 
 def line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 8) -> DataFrame:
