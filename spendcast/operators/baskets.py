@@ -1,19 +1,23 @@
 """Which products are bought together more often than chance would have it.
 
-Pairs are counted basket by basket. A basket of n products has n * n / 2 pairs, so
-a very large one is cut into blocks and each pair of blocks is worked on by
-itself: no task gets more than BLOCK * BLOCK pairs of one basket at once.
+Products are dealt into blocks, and baskets are cut by them. For two blocks, a task
+counts the pairs of many baskets in one table of the blocks' products. So only counts
+leave a task, never the pairs themselves, of which a basket of n products has n * n / 2.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendcast.session import materialize
 
-BLOCK = 200
-PAIRS_PER_TASK = 2_000_000
+BLOCK = 2000
+#: Pairs that a task counts, and how many of them take as long as handling one more basket.
+PAIRS_PER_TASK = 500_000_000
+PAIRS_PER_BASKET = 3000
 
 
 def basket_items(clean: DataFrame) -> DataFrame:
@@ -22,19 +26,35 @@ def basket_items(clean: DataFrame) -> DataFrame:
     return clean.filter(known).select("InvoiceNo", "StockCode").distinct()
 
 
+def _count_pairs(baskets: pd.DataFrame) -> pd.DataFrame:
+    """Baskets that hold product a of one block and b of another or the same, for each such pair."""
+    block, other = int(baskets["block"].iloc[0]), int(baskets["other"].iloc[0])
+    together = np.zeros([1 + max(x.max() for x in baskets[c]) for c in "xy"], dtype=np.int32)
+    for x, y in zip(baskets["x"], baskets["y"]):
+        together[x[:, None], y] += 1
+    a, b = np.nonzero(np.triu(together, 1) if block == other else together)
+    return pd.DataFrame({"a": (block << 16) + a, "b": (other << 16) + b, "together": together[a, b]})
+
+
 def pair_counts(items: DataFrame, block: int = BLOCK, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """(a, b, together): baskets that hold both products, for each pair a < b that shares one."""
-    sizes = items.groupBy("InvoiceNo").agg(F.ceil(F.count("*") / F.lit(block)).alias("blocks"))
-    placed = items.join(sizes, "InvoiceNo").withColumn("block", F.pmod(F.xxhash64("StockCode"), F.col("blocks")))
-    blocks = placed.groupBy("InvoiceNo", "blocks", "block").agg(F.collect_list("StockCode").alias("x"))
-    blocks = materialize(blocks, "baskets")
-    small = blocks.filter("blocks = 1").select("InvoiceNo", "block", F.col("block").alias("other"), "x", F.col("x").alias("y"))
-    large = blocks.filter("blocks > 1").select("InvoiceNo", "block", "x")
-    met = large.join(large.select("InvoiceNo", F.col("block").alias("other"), F.col("x").alias("y")), "InvoiceNo")
-    number = blocks.agg(F.sum(F.size("x") * F.size("x") * F.col("blocks"))).first()[0] or 0
-    spread = small.unionByName(met).repartition(1 + number // pairs_per_task, "InvoiceNo", "block", "other")
-    pairs = spread.select(F.explode("x").alias("a"), "y").select("a", F.explode("y").alias("b")).filter("a < b")
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("together"))
+    products = items.select("StockCode").distinct()
+    blocks = 1 + products.count() // block
+    place = F.row_number().over(Window.partitionBy("block").orderBy("StockCode")) - 1
+    products = products.withColumn("block", F.pmod(F.xxhash64("StockCode"), F.lit(blocks))).withColumn("place", place.cast("short"))
+    products = materialize(products, "baskets")
+    held = items.join(products, "StockCode").groupBy("InvoiceNo", "block").agg(F.collect_list("place").alias("x"))
+    held = materialize(held, "baskets")
+    met = held.join(held.select("InvoiceNo", F.col("block").alias("other"), F.col("x").alias("y")), "InvoiceNo").filter("block <= other")
+    work = met.agg(F.sum(F.size("x").cast("long") * F.size("y") + PAIRS_PER_BASKET)).first()[0] or 0
+    parts = 1 + work // (pairs_per_task * blocks * (blocks + 1) // 2)
+    dealt = met.withColumn("part", F.pmod(F.xxhash64("InvoiceNo"), F.lit(parts))).drop("InvoiceNo")
+    counted = dealt.groupBy("block", "other", "part").applyInPandas(_count_pairs, "a long, b long, together long")
+    pairs = counted.groupBy("a", "b").agg(F.sum("together").alias("together"))
+    number = F.shiftleft("block", 16) + F.col("place")
+    names = [products.select(number.alias(c), F.col("StockCode").alias(f"_{c}")) for c in "ab"]
+    named = pairs.join(names[0], "a").join(names[1], "b")
+    return named.select(F.least("_a", "_b").alias("a"), F.greatest("_a", "_b").alias("b"), "together")
 
 
 def companions(clean: DataFrame, most: int = 5, block: int = BLOCK) -> DataFrame:

@@ -24,8 +24,9 @@ from spendcast.session import materialize
 #: Stock codes of charges rather than goods.
 CHARGES = ["POSTAGE", "MANUAL", "DISCOUNT", "FEE", "ADJUST"]
 
-SIMILARITIES_PER_BLOCK = 1_000_000
-PURCHASES_PER_BLOCK = 1_000_000
+#: Each block of one matrix is copied for every block of the other, so blocks are as large as a task can hold.
+SIMILARITIES_PER_BLOCK = 5_000_000
+PURCHASES_PER_BLOCK = 5_000_000
 
 
 def products_bought(clean: DataFrame) -> DataFrame:
@@ -49,24 +50,38 @@ def similarities(bought: DataFrame, products: DataFrame) -> DataFrame:
 def _best_of_block(most: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     def best(bought: pd.DataFrame, similar: pd.DataFrame) -> pd.DataFrame:
         """The best products of one block for each customer of one block."""
-        others, other = np.unique(similar["other"].to_numpy(), return_inverse=True)
-        order = np.argsort(similar["known"].to_numpy(), kind="stable")
-        known, other = similar["known"].to_numpy()[order], other[order]
-        weight = similar["similarity"].to_numpy()[order]
-        bought = bought.sort_values(["CustomerID", "product"])
-        out = []
-        for customer, products in bought.groupby("CustomerID")["product"]:
-            products = products.to_numpy()
-            starts, ends = np.searchsorted(known, products), np.searchsorted(known, products, side="right")
-            scores = np.zeros(len(others))
-            for start, end in zip(starts, ends):  # a product meets each other one once
-                scores[other[start:end]] += weight[start:end]
+        if similar.empty or bought.empty:
+            return pd.DataFrame({"CustomerID": [], "product": [], "score": []})
+        similar = similar.sort_values("known")
+        others, other = np.unique(np.concatenate(similar["others"].to_list()), return_inverse=True)
+        weight = np.concatenate(similar["similarities"].to_list())
+        known = similar["known"].to_numpy()
+        sizes = similar["others"].str.len().to_numpy()
+        edges = np.concatenate(([0], np.cumsum(sizes)))
+        table = None
+        if len(known) * len(others) <= 4 * len(weight):  # well filled, and faster to add up as whole rows
+            table = np.zeros((len(known), len(others)))
+            table[np.repeat(np.arange(len(known)), sizes), other] = weight
+        chosen, best_scores = [], []
+        for products in bought["products"]:
+            products = np.sort(products)
+            rows = np.flatnonzero(np.isin(known, products))
+            if table is None:
+                scores = np.zeros(len(others))
+                for row in rows:  # a product meets each other one once
+                    scores[other[edges[row] : edges[row + 1]]] += weight[edges[row] : edges[row + 1]]
+            else:
+                scores = table[rows].sum(axis=0)
             scores[np.isin(others, products)] = 0
             scores = np.floor(scores * 1e6 + 0.5) / 1e6
-            first = np.argsort(-scores, kind="stable")[:most]
-            first = first[scores[first] > 0]
-            out.append(pd.DataFrame({"CustomerID": customer, "product": others[first], "score": scores[first]}))
-        return pd.concat(out) if out else pd.DataFrame({"CustomerID": [], "product": [], "score": []})
+            first = np.flatnonzero(scores > 0)
+            if len(first) > most:
+                first = first[scores[first] >= np.partition(scores, -most)[-most]]
+            first = first[np.argsort(-scores[first], kind="stable")[:most]]
+            chosen.append(others[first])
+            best_scores.append(scores[first])
+        customers = np.repeat(bought["CustomerID"].to_numpy(), [len(x) for x in chosen])
+        return pd.DataFrame({"CustomerID": customers, "product": np.concatenate(chosen), "score": np.concatenate(best_scores)})
 
     return best
 
@@ -94,8 +109,13 @@ def recommend(
     def every(blocks: int):
         return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
-    left = bought.withColumn("c", F.pmod(F.xxhash64("CustomerID"), F.lit(customer_blocks)).cast("int")).withColumn("p", every(product_blocks))
-    right = similar.withColumn("p", F.pmod(F.xxhash64("other"), F.lit(product_blocks)).cast("int")).withColumn("c", every(customer_blocks))
+    # Lists take a fraction of the room of single purchases and similarities, which counts as they are copied.
+    left = bought.groupBy("CustomerID").agg(F.collect_list("product").alias("products"))
+    left = left.withColumn("c", F.pmod(F.xxhash64("CustomerID"), F.lit(customer_blocks)).cast("int")).withColumn("p", every(product_blocks))
+    right = similar.withColumn("p", F.pmod(F.xxhash64("other"), F.lit(product_blocks)).cast("int")).groupBy("known", "p")
+    pair = F.collect_list(F.struct("other", "similarity"))
+    right = right.agg(pair.alias("x")).select("known", "p", F.col("x.other").alias("others"), F.col("x.similarity").alias("similarities"))
+    right = right.withColumn("c", every(customer_blocks))
     tasks = left.groupBy("c", "p").cogroup(right.groupBy("c", "p"))
     chosen = tasks.applyInPandas(_best_of_block(most), "CustomerID long, product long, score double")
     best = Window.partitionBy("CustomerID").orderBy(F.desc("score"), "product")

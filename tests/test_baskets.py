@@ -45,3 +45,10 @@ def test_pairs_of_a_large_basket_are_spread(spark):
     assert found == {(a, b) for a, b in permutations([f"P{i:03}" for i in range(300)], 2) if a < b}
     assert baskets.companions(items).count() == 0  # with one basket, nothing exceeds chance
     assert baskets.companions(items.limit(0)).count() == 0
+
+
+def test_pairs_are_counted_before_they_are_shuffled(spark):
+    items = spark.range(400).selectExpr("cast(id div 20 as string) InvoiceNo", "concat('P', id % 20) StockCode")
+    counts = baskets.pair_counts(items)
+    assert {r.together for r in counts.collect()} == {20} and counts.count() == 190
+    assert "Generate" not in counts._jdf.queryExecution().executedPlan().toString()
