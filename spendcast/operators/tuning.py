@@ -20,6 +20,10 @@ from spendcast.operators.split import split_key
 
 FOLDS = 3
 
+#: Tuning fits hundreds of trees, each in several passes, and every task of a pass reports to the driver.
+#: So partitions are larger here than for a single forest.
+ROWS_PER_PARTITION = 100_000
+
 
 @dataclass
 class Family:
@@ -61,7 +65,7 @@ def families(trees: int = 100, seed: int = 42) -> list[Family]:
 def with_folds(train: DataFrame, folds: int = FOLDS, seed: int = 42) -> DataFrame:
     """Adds ``fold`` from 0, by a hash of the seed and the customer, and fixes the rows' order."""
     fold = F.pmod(split_key(F.col("CustomerID"), seed + 1), F.lit(folds)).cast("int")
-    return stable_order(train.withColumn("fold", fold), forest_partitions(train.count()))
+    return stable_order(train.withColumn("fold", fold), forest_partitions(train.count(), fewest=ROWS_PER_PARTITION))
 
 
 def tune(train: DataFrame, family: Family, folds: int = FOLDS, parallel: int = 4) -> Tuned:

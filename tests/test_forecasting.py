@@ -173,3 +173,8 @@ def test_tier_moves_cover_all_customers(spark):
         pair = [r for r in rows if r.to_cutoff == after]
         assert sum(r.customers for r in pair) == held[after]
         assert sum(r.customers for r in pair if r.from_tier != "New") == held[before]
+
+
+def test_tuning_cuts_customers_into_few_partitions(spark):
+    train = spark.range(30_000).withColumnRenamed("id", "CustomerID")
+    assert tuning.with_folds(train).rdd.getNumPartitions() == 1
