@@ -49,13 +49,15 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(changes, "true")
 
 
-def line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 8) -> DataFrame:
-    """Export files landing in ``landing_dir`` as a stream of invoice lines."""
-    return (
-        spark.readStream.schema(INVOICE_LINES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+def line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 8, bytes_per_batch: int | None = None) -> DataFrame:
+    """Export files landing in ``landing_dir`` as a stream of invoice lines.
+
+    With ``bytes_per_batch`` the size of the files bounds a batch instead of
+    their number. Each batch has a fixed cost, so many small files are then
+    no slower than a few large ones.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if bytes_per_batch is None else ("maxBytesPerTrigger", bytes_per_batch)
+    return spark.readStream.schema(INVOICE_LINES).option(*limit).parquet(landing_dir)
 
 
 def _batch_path(root: str, batch_id: int) -> str:
